@@ -64,8 +64,8 @@ def score_change_inputs(value_spans: DataFrame, calendar_end: date) -> DataFrame
 def hindsight_bias(years_and_balances: DataFrame, settings: Settings) -> DataFrame:
     """Each month's honest score beside the one that every fact's final value would give."""
     needed = (*FACT, "ticker", "period_grain", "value", "valid_from", "valid_to", "is_scale_error")
-    final_value = F.max_by("value", "valid_from").over(Window.partitionBy(*FACT))
-    honest = materialize(years_and_balances.select("version_id", *needed, final_value.alias("final")))
+    final = F.max_by("value", "valid_from").over(Window.partitionBy(*FACT)).alias("final")
+    honest = materialize(years_and_balances.select("version_id", *needed, final))
     hindsight = honest.withColumns({"value": F.col("final"), "is_scale_error": F.lit(False)})
 
     def scored(fundamentals: DataFrame) -> DataFrame:

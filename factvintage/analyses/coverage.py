@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from factvintage.functions.logic import first_label
 from factvintage.functions.numbers import differs
 from factvintage.functions.periods import YEAR_DAYS, days_apart
+from factvintage.models.annual import metric_columns
 from factvintage.models.derived import flows, trailing_years
 from factvintage.models.mapping import FACT
 from factvintage.session import materialize
@@ -38,8 +39,8 @@ def latest_year_coverage(fundamentals: DataFrame, companies: DataFrame) -> DataF
             *(F.bool_or(metric == name).alias(name) for name in CORE_METRICS),
         )
     )
-    year_end = F.when(F.col("ends_year"), F.col("period_end"))
-    dated = statements.withColumn("fiscal_year_end", F.max(year_end).over(Window.partitionBy("cik")))
+    last_year_end = F.max(F.when(F.col("ends_year"), F.col("period_end")))
+    dated = statements.withColumn("fiscal_year_end", last_year_end.over(Window.partitionBy("cik")))
     latest = materialize(dated.where(F.col("period_end") == F.col("fiscal_year_end")))
     present = latest.groupBy("ticker").agg(*(F.bool_or(name).alias(name) for name in CORE_METRICS))
     verdicts = (F.when(F.col(name), "ok").otherwise("MISSING").alias(name) for name in CORE_METRICS)
@@ -53,16 +54,13 @@ def latest_year_coverage(fundamentals: DataFrame, companies: DataFrame) -> DataF
 
 def commercial_paper_patterns(fundamentals: DataFrame) -> DataFrame:
     """Per company, how its balance sheets relate commercial paper to short-term borrowings."""
-    metric = F.col("metric")
-    amounts = (F.max(F.when(metric == name, F.col("value"))) for name in SHORT_TERM_DEBT_METRICS)
     sheets = (
         fundamentals.where(F.col("is_current") & (F.col("period_grain") == "instant"))
-        .where(metric.isin(*SHORT_TERM_DEBT_METRICS))
+        .where(F.col("metric").isin(*SHORT_TERM_DEBT_METRICS))
         .groupBy("ticker", "period_end")
-        .agg(*amounts)
-        .toDF("ticker", "period_end", "borrowings", "paper")
+        .agg(*metric_columns(SHORT_TERM_DEBT_METRICS))
     )
-    borrowings, paper = F.col("borrowings"), F.col("paper")
+    borrowings, paper = map(F.col, SHORT_TERM_DEBT_METRICS)
     pattern = first_label(
         {
             "borrowings only": paper.isNull(),

@@ -94,7 +94,8 @@ def _layouts(values: DataFrame, tolerance: float) -> DataFrame:
             F.sort_array(F.flatten(F.collect_list("pairs"))).alias("agreeing"),
         )
     )
-    layouts = statements.groupBy("cik", "concepts", "agreeing").agg(F.count("*").alias("statements"))
+    alike = statements.groupBy("cik", "concepts", "agreeing")
+    layouts = alike.agg(F.count("*").alias("statements"))
     return layouts.withColumn("layout", F.monotonically_increasing_id())
 
 
@@ -106,7 +107,7 @@ def _mapped_pairs(concept_map: DataFrame) -> DataFrame:
 
 
 def _from_rarer_tag(pairs: DataFrame, frequency: DataFrame) -> DataFrame:
-    """Name each pair's rarer tag ``concept`` and the other ``partner``: the cheaper way to search."""
+    """Name each pair's rarer tag ``concept`` and the other ``partner``, for a cheaper search."""
     a, b = map(F.col, _PAIR)
     a_is_rarer = F.col("count_a") <= F.col("count_b")
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from factvintage.functions.identifiers import surrogate_key
 from factvintage.functions.logic import first_label
 from factvintage.functions.validity import valid_on
+from factvintage.models.annual import metric_columns
 from factvintage.models.derived import trusted
 from factvintage.models.mapping import FACT
 from factvintage.operators.as_of import as_of_join
@@ -65,15 +66,14 @@ def daily_headlines(
     fundamentals: DataFrame, metrics: Sequence[str], settings: Settings
 ) -> DataFrame:
     """One row per company and day, with the latest annual value or balance of each metric."""
-    metric = F.col("metric")
     usable = trusted(fundamentals).where(
-        F.col("period_grain").isin("annual", "instant") & metric.isin(*metrics)
+        F.col("period_grain").isin("annual", "instant") & F.col("metric").isin(*metrics)
     )
     latest = latest_over_time(usable, ["cik", "metric"], "period_end", ties=[F.desc("value")])
     spans = (
         split_at_changes(latest, ["cik"])
         .groupBy("cik", "valid_from", "valid_to")
-        .agg(*(F.max(F.when(metric == name, F.col("value"))).alias(name) for name in metrics))
+        .agg(*metric_columns(metrics))
     )
     days = each_day(spans, settings.calendar_start, settings.calendar_end)
     return days.select("cik", "date_day", *metrics)

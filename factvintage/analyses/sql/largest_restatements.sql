@@ -1,14 +1,13 @@
 SELECT
     metric_fact_id, ticker, metric, period_end, filed_date, form, previous_value, value,
     abs(move) AS relative_change,
-    format('{:.1f}M -> {:.1f}M ({:+.1f}%)', shown[1], shown[2], shown[3]) AS revision
+    shown[1] || 'M -> ' || shown[2] || 'M (' || if(move > 0, '+', '') || shown[3] || '%)' AS revision
 FROM (
     SELECT
         *,
         (value - previous_value) / nullif(abs(previous_value), 0) AS move,
-        -- Nudged outwards, so that decimal halves round away from zero.
         [
-            if(x = 0, x, nextafter(x, 2 * x))
+            if(signbit(x), '-', '') || round(abs(x)::VARCHAR::DECIMAL(38, 18), 1)
             FOR x IN [previous_value / 1e6, value / 1e6, move * 100]
         ] AS shown
     FROM @report_sequence

@@ -1,23 +1,26 @@
-WITH openings AS (
+WITH days AS MATERIALIZED @daily_reports, history AS MATERIALIZED @fact_versions, classes AS (
+    SELECT metric, fact_key, 'same_day_replaced' AS report_class
+    FROM (
+        SELECT metric, fact_key, accession_number FROM @mapped_facts
+        EXCEPT
+        SELECT metric, fact_key, accession_number FROM days
+    )
+    UNION ALL
+    SELECT metric, fact_key, if(value = previous_report_value, 'unchanged', 'rounding_noise')
+    FROM days
+    WHERE NOT starts_version
+    UNION ALL
     SELECT
-        fact_key, accession_number, is_tag_switch,
-        lag(is_scale_error) OVER (PARTITION BY fact_key ORDER BY valid_from) AS corrects
-    FROM @fact_versions
+        metric, fact_key,
+        CASE
+            WHEN version_number = 1 THEN 'first'
+            WHEN lag(is_scale_error) OVER (PARTITION BY fact_key ORDER BY valid_from)
+                THEN 'scale_correction'
+            WHEN is_tag_switch THEN 'tag_switch'
+            ELSE 'genuine_revision'
+        END
+    FROM history
 )
-SELECT
-    m.metric,
-    CASE
-        WHEN d.value IS NULL THEN 'same_day_replaced'
-        WHEN previous_report_value IS NULL THEN 'first'
-        WHEN previous_report_value = d.value THEN 'unchanged'
-        WHEN NOT starts_version THEN 'rounding_noise'
-        WHEN corrects THEN 'scale_correction'
-        WHEN is_tag_switch THEN 'tag_switch'
-        ELSE 'genuine_revision'
-    END AS report_class,
-    count(*) AS reports,
-    count(DISTINCT fact_key) AS facts
-FROM @mapped_facts m
-LEFT JOIN @daily_reports d USING (fact_key, accession_number)
-LEFT JOIN openings USING (fact_key, accession_number)
+SELECT metric, report_class, count(*) AS reports, count(DISTINCT fact_key) AS facts
+FROM classes
 GROUP BY ALL

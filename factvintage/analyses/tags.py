@@ -79,9 +79,9 @@ def draft_impact(lineage: Lineage, drafts: DataFrame) -> DataFrame:
     maps = drafts.unionByName(lineage.lists["concept_map"], allowMissingColumns=True)
     recipes = materialize(_recipes(maps))
     recipe_map = (
-        recipes.select(F.col("recipe").alias("metric"), F.posexplode("tags").alias("priority", "tag"))
+        recipes.select("recipe", F.posexplode("tags").alias("priority", "tag"))
         .distinct()
-        .select("metric", "priority", "tag.*")
+        .select(F.col("recipe").alias("metric"), "priority", "tag.*")
     )
     versions = replace(lineage, lists={"concept_map": recipe_map}).fact_versions
     counts = counts_by_metric(versions).select(F.col("metric").alias("recipe"), *figures)
@@ -97,7 +97,7 @@ def draft_impact(lineage: Lineage, drafts: DataFrame) -> DataFrame:
 
 
 def _recipes(maps: DataFrame) -> DataFrame:
-    """Per map and metric, its ``tags`` in order and an id for that list. Maps are curated by hand."""
+    """Per map and metric, its ``tags`` in order and a ``recipe`` id for that list."""
     tags = (
         maps.dropna(subset=["source_concept", "metric", "priority", "unit"])
         .groupBy("draft", "metric", "source_concept", "unit")

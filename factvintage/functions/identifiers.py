@@ -9,11 +9,10 @@ CIK_WIDTH = 10
 PERIODIC_FORMS = ("10-K", "10-K/A", "10-Q", "10-Q/A")
 
 
-def surrogate_key(*parts: Column | str) -> Column:
-    """Hex MD5 of the parts joined by '|'. A null part is empty, so that it keeps its place."""
-    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
-    empty = F.lit("")
-    return F.md5(F.concat_ws("|", *(F.coalesce(part.cast("string"), empty) for part in columns)))
+def surrogate_key(*columns: str) -> Column:
+    """Hex MD5 of the columns joined by '|'. A null counts as empty, so that it keeps its place."""
+    texts = ", ".join(f"coalesce(cast({name} AS string), '')" for name in columns)
+    return F.expr(f"md5(concat_ws('|', {texts}))")
 
 
 def padded_cik(cik: Column) -> Column:

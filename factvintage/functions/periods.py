@@ -23,7 +23,7 @@ def is_exact_date(text: Column) -> Column:
 
 def period_days() -> Column:
     """Days from ``period_start`` to ``period_end``, both counted; null for an instant."""
-    return F.datediff("period_end", "period_start") + 1
+    return F.expr("datediff(period_end, period_start) + 1")
 
 
 def lasts(band: tuple[int, int]) -> Column:

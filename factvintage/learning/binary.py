@@ -41,7 +41,8 @@ def fit_and_score(
     if not _is_mixed(test_share):
         return Scored(scored, None)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    return Scored(scored, evaluator.evaluate(scored.withColumn("label", is_positive.cast("double"))))
+    labelled = scored.withColumn("label", is_positive.cast("double"))
+    return Scored(scored, evaluator.evaluate(labelled))
 
 
 def _is_mixed(positive_share: float | None) -> bool:

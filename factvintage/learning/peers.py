@@ -18,7 +18,8 @@ def cluster_peers(month: DataFrame, clusters: int) -> DataFrame:
     Companies that lack one of the ratios are left out.
     """
     points = materialize(_percentile_points(month))
-    if clusters == 1 or points.isEmpty():
+    clusters = min(clusters, points.select(*PEER_RATIOS).distinct().count())
+    if clusters <= 1:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=PEER_RATIOS, outputCol="features").transform(points)
@@ -36,6 +37,5 @@ def _percentile_points(month: DataFrame) -> DataFrame:
     complete = month.dropna(subset=PEER_RATIOS)
     values = complete.unpivot(["cik", "ticker"], list(PEER_RATIOS), "ratio", "value")
     ranked = values.join(value_distribution(values, ["ratio"]), ["ratio", "value"])
-    return ranked.groupBy("cik", "ticker").agg(
-        *(F.max(F.when(F.col("ratio") == name, share_at_most())).alias(name) for name in PEER_RATIOS)
-    )
+    by_ratio = ranked.groupBy("cik", "ticker").pivot("ratio", list(PEER_RATIOS))
+    return by_ratio.agg(F.max(share_at_most()))

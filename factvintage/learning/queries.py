@@ -64,5 +64,6 @@ def earnings_persistence(
     """Estimate per sector how cash earnings and accruals carry over into next year's return."""
     inputs = Inputs(spark, data_dir)
     spans = Lineage.of(inputs, settings).screen_spans
-    examples = persistence.yearly_examples(spans.where(F.col("valid_from") <= settings.calendar_end))
+    screened = spans.where(F.col("valid_from") <= settings.calendar_end)
+    examples = persistence.yearly_examples(screened)
     return persistence.fit_by_sector(screen.with_sector(examples, inputs["company_universe"]))

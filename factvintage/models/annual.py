@@ -5,7 +5,9 @@ change a few times and then stand for good, so computing per span and expanding
 does a small fraction of the work of computing per month.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.logic import first_label
@@ -46,6 +48,12 @@ _FALLBACK_COLUMNS = (
 )
 
 
+def metric_columns(metrics: Sequence[str]) -> list[Column]:
+    """Aggregates that pivot ``value`` into one column per metric, keeping the greatest."""
+    metric, value = F.col("metric"), F.col("value")
+    return [F.max(F.when(metric == name, value)).alias(name) for name in metrics]
+
+
 def value_spans(fundamentals: DataFrame, settings: Settings) -> DataFrame:
     """The span of each annual value, and of each balance that falls on a fiscal year end."""
     grain = F.col("period_grain")
@@ -72,12 +80,10 @@ def value_spans(fundamentals: DataFrame, settings: Settings) -> DataFrame:
 def year_spans(values: DataFrame) -> DataFrame:
     """One wide row per company, fiscal year and span in which none of its values changed."""
     year = ("cik", "fiscal_year_end")
-    metric, value = F.col("metric"), F.col("value")
-    columns = (F.max(F.when(metric == name, value)).alias(name) for name in METRICS)
     wide = (
         split_at_changes(values, year)
         .groupBy(*year, "valid_from", "valid_to")
-        .agg(F.min("ticker").alias("ticker"), *columns)
+        .agg(F.min("ticker").alias("ticker"), *metric_columns(METRICS))
     )
     return _with_fallbacks(wide)
 

@@ -33,12 +33,12 @@ def fourth_quarters(versions: DataFrame, concept_map: DataFrame) -> DataFrame:
     quarters = (
         _unreported_quarters(versions, concept_map, is_annual, lasts(NINE_MONTH_DAYS))
         .withColumn("version_id", surrogate_key("long_version_id", "short_version_id"))
-        .withColumn("period_grain", F.lit("quarter"))
+        .withColumns({"period_grain": F.lit("quarter"), "derivation": F.lit("q4")})
     )
     history = Window.partitionBy("cik", "metric", "period_end").orderBy("valid_from", "version_id")
     return quarters.withColumn("version_number", F.row_number().over(history)).select(
         "version_id",
-        surrogate_key(*FACT, F.lit("q4")).alias("fact_key"),
+        surrogate_key(*FACT, "derivation").alias("fact_key"),
         "version_number",
         *FIGURE,
         F.col("long_version_id").alias("annual_version_id"),

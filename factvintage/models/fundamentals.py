@@ -24,13 +24,13 @@ VERSION_COLUMNS = (
 def reported_fundamentals(versions: DataFrame) -> DataFrame:
     """The part of the fact table that companies reported. It has every year and balance."""
     comparable = versions.where(F.col("period_grain").isin(*FUNDAMENTAL_GRAINS))
-    return comparable.select(*VERSION_COLUMNS, F.lit(False).alias("is_derived"))
+    return comparable.selectExpr(*VERSION_COLUMNS, "false AS is_derived")
 
 
 def build_fundamentals(versions: DataFrame, fourth_quarters: DataFrame) -> DataFrame:
     """Reported versions and derived fourth quarters in one table. Scale errors stay, flagged."""
     unflagged = {"is_tag_switch": F.lit(False), "is_scale_error": F.lit(False)}
-    derived = fourth_quarters.withColumns(unflagged).select(
-        *VERSION_COLUMNS, F.lit(True).alias("is_derived")
+    derived = fourth_quarters.withColumns(unflagged)
+    return reported_fundamentals(versions).unionByName(
+        derived.selectExpr(*VERSION_COLUMNS, "true AS is_derived")
     )
-    return reported_fundamentals(versions).unionByName(derived)

@@ -146,7 +146,7 @@ class Lineage:
     @cached_property
     def reusable_versions(self) -> DataFrame:
         """The main columns of the versions, computed now, for plans that read them repeatedly."""
-        return materialize(self.fact_versions.select(*VERSION_COLUMNS))
+        return materialize(self.fact_versions.selectExpr(*VERSION_COLUMNS))
 
     @cached_property
     def q4_derived_versions(self) -> DataFrame:

@@ -12,17 +12,15 @@ from factvintage.operators.skew import flag_groups
 # A fact is one company's metric for one period. Filings report it again and again.
 FACT = ("cik", "metric", "period_start", "period_end")
 
-_TAG = ["concept", "unit"]
-
 
 def with_metric(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The facts whose tag is mapped, with its ``metric`` and ``concept_priority``."""
-    return facts.join(_tags(concept_map), _TAG).select(*facts.columns, "metric", "concept_priority")
+    return _join_map(facts, concept_map, "inner")
 
 
 def only_mapped(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The facts whose tag is mapped, unchanged."""
-    return facts.join(_tags(concept_map), _TAG, "semi")
+    return _join_map(facts, concept_map, "semi")
 
 
 def flow_tags(concept_map: DataFrame) -> DataFrame:
@@ -43,19 +41,21 @@ def map_concepts(staged: DataFrame, concept_map: DataFrame, hot: bool = False) -
         spread_by=["accession_number"] if hot else [],
     )
     filing = [*FACT, "accession_number"]
-    return keep_first(flagged, filing, ["concept_priority", *_TAG]).select(
+    best = keep_first(flagged, filing, ["concept_priority", "concept", "unit"])
+    return best.select(
         surrogate_key(*filing).alias("metric_fact_id"),
         surrogate_key(*FACT).alias("fact_key"),
-        *staged.columns,
-        "metric",
-        "concept_priority",
+        "*",
         _period_grain(F.col("in_annual_report")).alias("period_grain"),
-    )
+    ).drop("in_annual_report")
 
 
-def _tags(concept_map: DataFrame) -> DataFrame:
-    columns = concept_map.select("source_concept", "unit", "metric", "priority")
-    return columns.toDF(*_TAG, "metric", "concept_priority")
+def _join_map(facts: DataFrame, concept_map: DataFrame, how: str) -> DataFrame:
+    tags = concept_map.selectExpr(
+        "source_concept", "unit AS source_unit", "metric", "priority AS concept_priority"
+    )
+    same_tag = F.expr("concept = source_concept AND unit = source_unit")
+    return facts.join(tags, same_tag, how).drop("source_concept", "source_unit")
 
 
 def _period_grain(in_annual_report: Column) -> Column:

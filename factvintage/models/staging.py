@@ -1,6 +1,6 @@
 """From raw facts to staged facts: one company key, and one copy of each reported value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.identifiers import is_amendment, surrogate_key
@@ -45,12 +45,11 @@ def resolve_registrants(counts: DataFrame, predecessors: DataFrame) -> DataFrame
     history stays in one piece when it reorganizes. Where only predecessors have filed, each
     keeps its own number.
     """
-    current = (
-        counts.join(predecessor_pairs(predecessors).toDF(*REGISTRANT), list(REGISTRANT), "anti")
-        .groupBy("ticker")
-        .agg(F.min("filer_cik").alias("cik"))
-    )
-    return counts.join(current, "ticker", "left").withColumn("cik", F.coalesce("cik", "filer_cik"))
+    listed = predecessor_pairs(predecessors).toDF(*REGISTRANT).distinct()
+    flagged = counts.join(listed.withColumn("is_former", F.lit(True)), list(REGISTRANT), "left")
+    own_cik = F.when(F.col("is_former").isNull(), F.col("filer_cik"))
+    current = F.min(own_cik).over(Window.partitionBy("ticker"))
+    return flagged.withColumn("cik", F.coalesce(current, "filer_cik")).drop("is_former")
 
 
 def key_to_company(raw: DataFrame, registrants: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def key_to_company(raw: DataFrame, registrants: DataFrame) -> DataFrame:
     return (
         lookup_join(facts, rekeyed, REGISTRANT, spread_by=("accession_number", "concept"))
         .withColumn("cik", F.coalesce("cik", "filer_cik"))
-        .select(*_KEYED_COLUMNS)
+        .selectExpr(*_KEYED_COLUMNS)
     )
 
 
@@ -80,11 +79,11 @@ def stage(keyed: DataFrame) -> DataFrame:
     the choice never depends on the order of the input.
     """
     preference = dict.fromkeys(("frame", "value", *_KEYED_COLUMNS))
-    order = [F.asc_nulls_last(name) for name in preference if name not in REPORTED_VALUE]
+    order = [keyed[name].asc_nulls_last() for name in preference if name not in REPORTED_VALUE]
     period_type = F.when(F.col("period_start").isNull(), "instant").otherwise("duration")
     return keep_first(keyed, REPORTED_VALUE, order).select(
         surrogate_key(*REPORTED_VALUE).alias("fact_id"),
-        *_KEYED_COLUMNS,
+        "*",
         period_type.alias("period_type"),
         period_days().alias("duration_days"),
         is_amendment(F.col("form")).alias("is_amendment"),

@@ -45,9 +45,11 @@ def split_at_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.slice(cuts, first, last - first + 1).alias("valid_from"),
         F.slice(cuts, first + 1, last - first + 1).alias("valid_to"),
     )
-    others = [name for name in rows.columns if name not in ("valid_from", "valid_to")]
-    with_cuts = rows.withColumn("_cuts", F.sort_array(F.array_union(*edges)))
-    return with_cuts.select(*others, F.inline(pieces))
+    return (
+        rows.withColumn("_cuts", F.sort_array(F.array_union(*edges)))
+        .withColumn("_piece", F.explode(pieces))
+        .selectExpr("* EXCEPT (valid_from, valid_to, _cuts, _piece)", "_piece.*")
+    )
 
 
 def latest_over_time(

@@ -97,17 +97,20 @@ def mark_anchored_changes(
     folded in order. It holds one report a day at most, which bounds the array.
     """
 
-    def extend(anchors: Column, report: Column) -> Column:
-        moved = differs(report["value"], F.element_at(anchors, -1)["value"], tolerance)
-        return F.when(moved, F.array_append(anchors, report)).otherwise(anchors)
+    # The decisions are kept as a string of digits, which is far cheaper to extend than an array.
+    def progress(anchor: Column, decisions: Column) -> Column:
+        return F.struct(anchor.alias("anchor"), decisions.alias("decisions"))
+
+    def decide(so_far: Column, report: Column) -> Column:
+        starts = F.coalesce(differs(report["value"], so_far["anchor"], tolerance), F.lit(True))
+        return progress(
+            F.when(starts, report["value"]).otherwise(so_far["anchor"]),
+            F.concat(so_far["decisions"], F.when(starts, "1").otherwise("0")),
+        )
 
     reports = F.sort_array(F.collect_list(F.struct(day, "value")))
-    series = daily.groupBy(*keys).agg(reports.alias("_reports"))
-    anchored = series.withColumn(
-        "_anchors", F.aggregate("_reports", F.slice("_reports", 1, 1), extend)
-    )
-    by_role = F.create_map(
-        F.lit(True), F.col("_anchors"), F.lit(False), F.array_except("_reports", "_anchors")
-    )
-    roles = anchored.select(*keys, F.explode(by_role).alias("starts_version", "_reports"))
-    return roles.select(*keys, F.inline("_reports"), "starts_version")
+    folded = F.aggregate(reports, progress(F.lit(None).cast("double"), F.lit("")), decide)
+    decisions = F.split(folded["decisions"], "").cast("array<boolean>")
+    judged = F.arrays_zip(reports.alias("report"), decisions.alias("starts_version"))
+    series = daily.groupBy(*keys).agg(judged.alias("judged"))
+    return series.select(*keys, F.inline("judged")).select(*keys, "report.*", "starts_version")

@@ -2,10 +2,12 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,16 @@ from factvintage.models.fundamentals import build_fundamentals
 from factvintage.models.lineage import Lineage, map_placed, place, version_placed
 from factvintage.operators.joins import broadcast_if_small
 from factvintage.plans.exports import publish_all
-from factvintage.quality.suite import Outcome, has_violations, run_tests
+from factvintage.quality.rules import Rule
+from factvintage.quality.suite import (
+    Outcome,
+    TableCheck,
+    check_table,
+    record_checks,
+    run_tests,
+    table_rules,
+)
+from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.commits import new_label
 from factvintage.sources.ingestion import load_documents
@@ -98,51 +109,88 @@ def build_from_documents(
 
 
 class _Build:
-    """One run. Each table is made from stored ones, so a run can resume at any of them."""
+    """One run. Each table is made from stored ones, so a run can resume at any of them.
+
+    Every table and its tests have a thread that waits for what it needs, so Spark works on
+    independent tables at the same time.
+    """
 
     def __init__(self, inputs: TableSource, warehouse: Warehouse, options: BuildOptions):
         self.inputs = inputs
         self.warehouse = warehouse
-        self.options = options
         self.settings = options.settings
-        self.tables: dict[str, DataFrame] = {}
-        self.failed: list[str] = []
-        self.skipped: list[str] = []
+        self.label = options.label
+        self.stop_on_failure = options.stop_on_failure
+        self.tables: dict[str, Future[DataFrame | None]] = {}
+        self.checks: dict[str, Future[TableCheck | None]] = {}
+
+    def steps(self) -> list[tuple]:
+        """Each table's name, its function, and the tables that this takes; in dependency order."""
+        return [
+            *((name, partial(self.inputs.__getitem__, name)) for name in LIST_KEYS),
+            ("staged_facts", self._staged_facts, "predecessor_ciks"),
+            ("mapped_facts", self._mapped_facts, "staged_facts", "concept_map"),
+            ("fact_versions", self._fact_versions, "mapped_facts"),
+            ("q4_derived_versions", derived.fourth_quarters, "fact_versions", "concept_map"),
+            ("dim_date", self._dim_date),
+            ("dim_company", self._dim_company, "staged_facts", "company_universe"),
+            ("fundamentals", build_fundamentals, "fact_versions", "q4_derived_versions"),
+            ("annual_fundamentals_monthly", self._annual_monthly, "fundamentals"),
+            ("screening_monthly", self._screening_monthly, "fundamentals", "dim_company"),
+        ]
 
     def run(self) -> BuildResult:
-        quarantine = self.warehouse.table("rejected_facts")
-        if not quarantine.holds(self.options.label):
-            quarantine.replace(rejected(self.inputs["raw_facts"]), self.options.label)
-        for name in LIST_KEYS:
-            self._store(name, lambda name=name: self.inputs[name])
-        self._store("staged_facts", self._staged_facts, "predecessor_ciks")
-        self._store("mapped_facts", self._mapped_facts, "staged_facts", "concept_map")
-        self._store("fact_versions", self._fact_versions, "mapped_facts")
-        self._store("q4_derived_versions", derived.fourth_quarters, "fact_versions", "concept_map")
-        self._store("dim_date", self._dim_date)
-        self._store("dim_company", self._dim_company, "staged_facts", "company_universe")
-        self._store("fundamentals", build_fundamentals, "fact_versions", "q4_derived_versions")
-        self._store("annual_fundamentals_monthly", self._annual_monthly, "fundamentals")
-        self._store("screening_monthly", self._screening_monthly, "fundamentals", "dim_company")
-        tests = run_tests(self.warehouse, self.tables, self.settings)
-        return BuildResult(self.tables, tuple(self.skipped), tests)
-
-    def _store(self, name: str, build: Callable[..., DataFrame], *needs: str) -> None:
-        if any(need in self.failed or need in self.skipped for need in needs):
+        steps, rules = self.steps(), table_rules(self.settings)
+        with ThreadPoolExecutor(2 * len(steps)) as pool:
+
+            def start(work: Callable, *arguments: object) -> Future:
+                in_callers_job_group = inheritable_thread_target(self.warehouse.spark)
+                return pool.submit(in_callers_job_group(work), *arguments)
+
+            quarantine = start(self._store, "rejected_facts", self._rejected_facts)
+            for name, *recipe in steps:
+                self.tables[name] = start(self._store, name, *recipe)
+                if name in rules:
+                    self.checks[name] = start(self._check, name, rules[name])
+        quarantine.result()
+        built = self._finished(self.tables)
+        checks = [check.result() for name, check in self.checks.items() if name in built]
+        skipped = tuple(name for name in self.tables if name not in built)
+        return BuildResult(built, skipped, record_checks(self.warehouse, checks))
+
+    def _store(self, name: str, build: Callable[..., DataFrame], *needs: str) -> DataFrame | None:
+        if any(self._blocks(need) for need in needs):
             log.warning("Skipping %s: it depends on a table that failed a test", name)
-            self.skipped.append(name)
-            return
-        table, label = self.warehouse.table(name), self.options.label
-        if table.holds(label):
-            self.tables[name] = table.read()
-        else:
-            self.tables[name] = table.replace(build(*(self.tables[need] for need in needs)), label)
-        if self.options.stop_on_failure and has_violations(name, self.tables, self.settings):
-            self.failed.append(name)
+            return None
+        table = self.warehouse.table(name)
+        if table.holds(self.label):
+            return table.read()
+        return table.replace(build(*self._finished(needs).values()), self.label)
+
+    def _check(self, name: str, rules: Sequence[Rule]) -> TableCheck | None:
+        rows = self.tables[name].result()
+        if rows is None:
+            return None
+        parents = self._finished(rule.parent for rule in rules if rule.parent)
+        checked, violations = check_table(name, rows, rules, parents)
+        return TableCheck(checked, materialize(violations))
+
+    def _blocks(self, name: str) -> bool:
+        if self.tables[name].result() is None:
+            return True
+        is_gated = self.stop_on_failure and name in self.checks
+        return is_gated and not self.checks[name].result().violations.isEmpty()
+
+    def _finished(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Wait for some tables, and return those that were not skipped."""
+        return {name: rows for name in names if (rows := self.tables[name].result()) is not None}
 
     @cached_property
     def _lineage(self) -> Lineage:
-        return Lineage.of({**self.tables, "raw_facts": self.inputs["raw_facts"]}, self.settings)
+        return Lineage.of(self.inputs, self.settings)
+
+    def _rejected_facts(self) -> DataFrame:
+        return rejected(self.inputs["raw_facts"])
 
     def _staged_facts(self, _predecessors: DataFrame) -> DataFrame:
         return self._lineage.staged_facts

@@ -60,9 +60,9 @@ def documents_to_screen(
     options: BuildOptions | None = None,
 ) -> DataFrame:
     """Go from downloaded documents to a tested warehouse and its exports; return the screen."""
-    inputs = Inputs(spark, data_dir)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     options = options or BuildOptions(Settings(calendar_end=EXTENDED_CALENDAR_END))
-    built = build_from_documents(inputs["filer_documents"], inputs, Warehouse(spark, output), options)
+    built = build_from_documents(inputs["filer_documents"], inputs, warehouse, options)
     return built.tables["screening_monthly"]
 
 

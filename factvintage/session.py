@@ -17,8 +17,11 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Facts compress to a few bytes a row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # One build generates more classes than the default cache of 100 holds.
+    # A small shuffle of spans can still expand into many rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs share most of their stages, but generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The feed has no bound on lateness, so stream state must not live on the heap.
