@@ -103,6 +103,16 @@ def changes_between(versions: DataFrame, earlier: date, later: date) -> DataFram
     )
 
 
+def news_by_day(versions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each day of the calendar with the number of new and restated figures first known on it."""
+    news = versions.groupBy(F.col("valid_from").alias("date_day")).agg(
+        F.count_if(~F.col("is_restatement")).alias("new_facts"),
+        F.count_if("is_restatement").alias("restatements"),
+        F.count_distinct("cik").alias("companies"),
+    )
+    return calendar.join(news, "date_day", "left").fillna(0)
+
+
 def retroactive_changes(fundamentals: DataFrame, replayed: DataFrame, day: date) -> DataFrame:
     """Where reading the history as of a day differs from a fact table built on that day.
 

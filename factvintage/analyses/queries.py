@@ -19,6 +19,7 @@ from factvintage.analyses import (
 from factvintage.analyses.named import find_analysis, run_analysis
 from factvintage.functions.periods import YEAR_DAYS, lasts
 from factvintage.models import screen
+from factvintage.models.dimensions import date_dimension
 from factvintage.models.lineage import Lineage
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.documents import parse_documents
@@ -77,6 +78,14 @@ def knowledge_diff(
     return lookups.changes_between(Lineage.read(spark, data_dir).fact_versions, earlier, later)
 
 
+def knowledge_calendar(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how much became known on each day, to choose the days on which to rebalance."""
+    versions = Lineage.read(spark, data_dir, settings).fact_versions
+    return lookups.news_by_day(versions, date_dimension(spark, settings))
+
+
 def retroactive_knowledge_audit(
     spark: SparkSession, data_dir: str, as_of_date: date = lookups.DEFAULT_AS_OF_DATE
 ) -> DataFrame:

@@ -118,7 +118,7 @@ def _discover_tags(spark: SparkSession, options: Namespace) -> None:
     """Search JSON documents for tags, and show their latest annual values."""
     found = matching_tags(
         documents.parse_documents(documents.read_document_folder(spark, options.documents)),
-        Warehouse(spark, options.warehouse)["concept_map"],
+        read_reference_lists(spark, options.lists)["concept_map"],
         options.pattern,
         options.since,
         [ticker.upper() for ticker in options.tickers],
@@ -210,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     add("test", _test, "--warehouse", *settings)
     add("merge", _merge, "--table", "--batch", "--warehouse", "--inputs", *settings)
     add("export", _export, "--warehouse")
-    add("discover-tags", _discover_tags, "--documents", "--warehouse", *searching)
+    add("discover-tags", _discover_tags, "--documents", "--lists", *searching)
     analysis = add("analysis", _analysis, "--warehouse", "--parameters", "--rows")
     analysis.add_argument("name", choices=ANALYSES)
     query = add("query", _query, "--parameters", "--rows", "--save")

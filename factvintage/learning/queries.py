@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from factvintage.learning import peers, persistence, revision_risk, tag_suggestions
 from factvintage.models import screen
 from factvintage.models.lineage import Lineage
-from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs
 
@@ -53,9 +52,8 @@ def peer_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 8, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group the companies of the latest screen into sets with similar margins and accruals."""
-    monthly = Lineage.read(spark, data_dir, settings).monthly_scores
-    ratios = materialize(monthly.select("as_of_date", "cik", "ticker", *peers.PEER_RATIOS))
-    return peers.cluster_peers(screen.latest_month(ratios), clusters)
+    spans = screen.last_month_only(Lineage.read(spark, data_dir, settings).screen_spans, settings)
+    return peers.cluster_peers(screen.monthly_scores(spans, settings), clusters)
 
 
 def earnings_persistence(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factvintage.analyses.restatements import SHARE_COUNT_METRIC
 from factvintage.functions.numbers import is_scale_shift
 from factvintage.functions.periods import period_days
 from factvintage.learning.binary import Scored, fit_and_score
@@ -17,9 +18,9 @@ RESTATEMENT_HORIZON_DAYS = 730
 _PRIOR_RESTATEMENTS, _PRIOR_FACTS = 5, 100
 
 
-def yearly_magnitude() -> Column:
-    """The decimal logarithm of |value|, with flows of money scaled up to a full year."""
-    years = F.coalesce(F.when(period_days() > 0, period_days() / 365), F.lit(1.0))
+def yearly_magnitude(is_money: Column) -> Column:
+    """The decimal logarithm of |value|, with flows of money scaled to a full year."""
+    years = F.when(is_money & (period_days() > 0), period_days() / 365).otherwise(1.0)
     return F.log10(F.abs("value")) - F.log10(years)
 
 
@@ -72,7 +73,8 @@ def scale_suspicion(versions: DataFrame, train_before: date) -> Scored:
     jumped = is_scale_shift(
         F.col("previous_version_value"), F.col("value"), DEFAULTS.scale_log_tolerance
     )
-    sized = versions.where(F.col("value") != 0).withColumn("magnitude", yearly_magnitude())
+    magnitude = yearly_magnitude(is_money=F.col("metric") != SHARE_COUNT_METRIC)
+    sized = versions.where(F.col("value") != 0).withColumn("magnitude", magnitude)
     shown = ["version_id", "metric", "first_filed_date", "is_scale_error"]
     features = {
         "distance": F.round(F.least(F.abs(F.col("magnitude") - usual), F.lit(3.0)), 1),

@@ -45,14 +45,14 @@ def _profiles(staged: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
 
+    size, is_money = F.col("size"), F.col("unit") == "USD"
     series = staged.groupBy(*_SERIES).agg(
         F.count("*").alias("values"),
-        F.avg(yearly_magnitude()).alias("size"),
+        F.avg(yearly_magnitude(is_money)).alias("size"),
         share(F.col("period_start").isNull()).alias("instants"),
         share(lasts(QUARTER_DAYS)).alias("quarters"),
         share(F.col("value") < 0).alias("negatives"),
     )
-    size, is_money = F.col("size"), F.col("unit") == "USD"
     is_balance = F.col("instants") > 0.5
     company = Window.partitionBy("cik")
     alike = Window.partitionBy("cik", "unit", is_balance).orderBy(size.desc())

@@ -31,8 +31,8 @@ from factvintage.sources.inputs import Inputs, TableSource
 
 
 def hot_companies(registrants: DataFrame) -> list[str]:
-    """The ciks with so many rows that their facts cannot be assumed to fit a task."""
-    return hot_keys(registrants, F.col("cik"), weight=F.col("raw_rows"))
+    """The ciks that have more rows for a single period end than one task should take."""
+    return hot_keys(registrants, F.col("cik"), weight="raw_rows", peak="peak_rows")
 
 
 def place(facts: DataFrame, hot_ciks: Sequence[str]) -> SkewSplit:
@@ -73,7 +73,7 @@ class Lineage:
 
     @classmethod
     def of(cls, inputs: TableSource, settings: Settings = DEFAULTS) -> Lineage:
-        """Start from raw facts. This scans their ticker and cik to identify the companies."""
+        """Start from raw facts. This scans three of their columns to size up the companies."""
         raw = inputs["raw_facts"]
         registrants = materialize(
             staging.resolve_registrants(staging.count_registrants(raw), inputs["predecessor_ciks"])
@@ -125,7 +125,7 @@ class Lineage:
     @cached_property
     def reports(self) -> SkewSplit:
         """The mapped facts in place, for jobs that walk all the reports of a fact."""
-        staged = self._stage(mapping.only_mapped(self.facts, self.concept_map))
+        staged = self._stage(mapping.prune_unmapped(self.facts, self.concept_map))
         return map_placed(staged, self.concept_map)
 
     @cached_property

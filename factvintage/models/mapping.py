@@ -12,15 +12,24 @@ from factvintage.operators.skew import flag_groups
 # A fact is one company's metric for one period. Filings report it again and again.
 FACT = ("cik", "metric", "period_start", "period_end")
 
+_MAX_PUSHED_TAGS = 1000
+
 
 def with_metric(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """The facts whose tag is mapped, with its ``metric`` and ``concept_priority``."""
-    return _join_map(facts, concept_map, "inner")
+    """The facts whose tag and unit are mapped, with their ``metric`` and ``concept_priority``."""
+    tags = concept_map.selectExpr(
+        "source_concept", "unit AS source_unit", "metric", "priority AS concept_priority"
+    )
+    same_tag = F.expr("concept = source_concept AND unit = source_unit")
+    return facts.join(tags, same_tag).drop("source_concept", "source_unit")
 
 
-def only_mapped(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """The facts whose tag is mapped, unchanged."""
-    return _join_map(facts, concept_map, "semi")
+def prune_unmapped(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
+    """Drop the unmapped tags in the scan already, if the map is short enough to be a filter."""
+    tags = concept_map.select("source_concept").dropna().take(_MAX_PUSHED_TAGS + 1)
+    if len(tags) > _MAX_PUSHED_TAGS:
+        return facts
+    return facts.where(F.col("concept").isin(sorted({tag.source_concept for tag in tags})))
 
 
 def flow_tags(concept_map: DataFrame) -> DataFrame:
@@ -50,14 +59,6 @@ def map_concepts(staged: DataFrame, concept_map: DataFrame, hot: bool = False) -
     ).drop("in_annual_report")
 
 
-def _join_map(facts: DataFrame, concept_map: DataFrame, how: str) -> DataFrame:
-    tags = concept_map.selectExpr(
-        "source_concept", "unit AS source_unit", "metric", "priority AS concept_priority"
-    )
-    same_tag = F.expr("concept = source_concept AND unit = source_unit")
-    return facts.join(tags, same_tag, how).drop("source_concept", "source_unit")
-
-
 def _period_grain(in_annual_report: Column) -> Column:
     """Twelve months are a fiscal year only if some 10-K reports them; 10-Qs show trailing years."""
     return first_label(

@@ -6,15 +6,24 @@ tested, and returned as stored. The others are returned as plans.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factvintage.models import annual, derived, versions
+from factvintage.models import annual, derived, staging, versions
 from factvintage.models.lineage import Lineage
 from factvintage.models.screen import SCORE_COLUMNS
 from factvintage.operators.intervals import each_month_end
 from factvintage.quality.suite import run_tests
 from factvintage.settings import DEFAULTS, Settings
+from factvintage.sources.inputs import Inputs
 from factvintage.sources.warehouse import Warehouse
 
 
+def company_registrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show under which cik each registrant's filings are kept, and how many rows it has."""
+    inputs = Inputs(spark, data_dir)
+    counts = staging.count_registrants(inputs["raw_facts"])
+    registrants = staging.resolve_registrants(counts, inputs["predecessor_ciks"])
+    return registrants.select(*staging.REGISTRANT, "cik", "raw_rows")
+
+
 def staged_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the raw facts, key them to the company's current registrant, and drop copies."""
     return _store_tested(Lineage.read(spark, data_dir), "staged_facts", Warehouse(spark, output))

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.periods import YEAR_DAYS, days_apart
-from factvintage.operators.intervals import each_month_end, split_at_changes
+from factvintage.operators.intervals import (
+    each_month_end,
+    last_month_end,
+    snap_to_month_ends,
+    split_at_changes,
+)
+from factvintage.session import materialize
 from factvintage.settings import Settings
 
 SIGNALS = (
@@ -78,9 +84,12 @@ def monthly_screen(spans: DataFrame, companies: DataFrame, settings: Settings) -
     return monthly_scores(named, settings).select(*SCREEN_COLUMNS)
 
 
-def latest_month(monthly: DataFrame) -> DataFrame:
-    """The rows of the last month-end. The input is read twice, so it should be stored."""
-    return monthly.where(F.col("as_of_date") == monthly.select(F.max("as_of_date")).scalar())
+def last_month_only(spans: DataFrame, settings: Settings) -> DataFrame:
+    """Cut the spans to the screen's last month-end, so that no earlier month is expanded."""
+    end = settings.calendar_end
+    screened = materialize(spans.where(F.col("valid_from") <= end))
+    last_month = screened.agg(F.max(last_month_end(end))).first()[0]
+    return snap_to_month_ends(screened, last_month or end)
 
 
 def with_sector(spans: DataFrame, universe: DataFrame) -> DataFrame:

@@ -33,9 +33,14 @@ _KEYED_COLUMNS = (
 
 
 def count_registrants(raw: DataFrame) -> DataFrame:
-    """The number of ``raw_rows``, valid or not, per ``ticker`` and ``filer_cik``."""
-    filers = raw.withColumnRenamed("cik", "filer_cik").groupBy(*REGISTRANT)
-    return filers.agg(F.count("*").alias("raw_rows"))
+    """Per ``ticker`` and ``filer_cik``, its ``raw_rows``, valid or not, and its ``peak_rows``.
+
+    The peak is the greatest number of rows that share a period end.
+    """
+    periods = raw.withColumnRenamed("cik", "filer_cik").groupBy(*REGISTRANT, "period_end").count()
+    return periods.groupBy(*REGISTRANT).agg(
+        F.sum("count").alias("raw_rows"), F.max("count").alias("peak_rows")
+    )
 
 
 def resolve_registrants(counts: DataFrame, predecessors: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from factvintage.functions.validity import ends_after
 from factvintage.operators.joins import join_null_safe
 
+_PROBE_SALTS = 64
+
 
 def as_of_join(
     probes: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str]
@@ -18,10 +20,13 @@ def as_of_join(
     an answer stays, with nulls.
 
     Probes are never compared with every version of their key. The distinct days asked about
-    are merged into the key's timeline, where each takes the last version before it. However
-    often a key is asked about, its timeline holds at most two rows a day.
+    are merged into the key's timeline, where each takes the last version before it. A question
+    is answered once per salt, so one that is asked very often neither swells the timeline nor
+    ends up in a single task.
     """
-    questions = probes.select(*keys, day).where(F.col(day).isNotNull()).distinct()
+    question = [*keys, day, "_salt"]
+    salted = probes.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(_PROBE_SALTS)))
+    questions = salted.select(*question).where(F.col(day).isNotNull()).distinct()
     starts = versions.select(
         *keys, F.col("valid_from").alias(day), F.struct("valid_to", *columns).alias("_version")
     )
@@ -35,8 +40,8 @@ def as_of_join(
         starts.unionByName(questions, allowMissingColumns=True)
         .withColumn("_latest", F.last("_version", ignorenulls=True).over(so_far))
         .where(is_question)
-        .select(*keys, day, "_latest.*")
+        .select(*question, "_latest.*")
         .where(ends_after(F.col(day)))
         .drop("valid_to")
     )
-    return join_null_safe(probes, answers, [*keys, day], "left")
+    return join_null_safe(salted, answers, question, "left").drop("_salt")

@@ -21,24 +21,30 @@ DEFAULT_HOT_ROWS = 250_000
 _GROUP_SALTS = 4096
 
 
-def hot_keys(rows: DataFrame, key: Column, weight: Column | None = None) -> list:
+def hot_keys(
+    rows: DataFrame, key: Column, weight: str | None = None, peak: str | None = None
+) -> list:
     """The values of ``key`` whose groups are hot. This runs a job.
 
     A group is hot if it outweighs an average shuffle partition and has more rows than
     ``spark.factvintage.hotGroupRows``. So there are fewer hot groups than shuffle partitions.
-    Pass ``weight`` where each row stands for several.
+
+    Where each row summarizes several, ``weight`` names the column that counts them, and ``peak``
+    the one that says how many of them, at most, have to meet in one task.
     """
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     floor = int(conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    weighted = rows.select(key.alias("key"), (F.lit(1) if weight is None else weight).alias("size"))
-    sizes = weighted.rollup("key").agg(F.sum("size").alias("size"), F.grouping_id().alias("total"))
-    largest = sizes.orderBy(F.desc("total"), F.desc("size")).take(partitions + 1)
-    if not largest:
-        return []
-    total, *groups = largest
-    threshold = max(floor, total.size / partitions)
-    return [group.key for group in groups if group.size > threshold]
+    size = F.sum(weight) if weight else F.count("*")
+    groups = rows.withColumn("_key", key).rollup("_key")
+    sizes = groups.agg(
+        F.grouping_id().alias("is_total"),
+        size.alias("size"),
+        (F.sum(peak) if peak else size).alias("peak"),
+    )
+    large = sizes.where(F.col("peak") > floor).orderBy(F.desc("is_total"), F.desc("peak"))
+    largest = large.take(partitions + 1)
+    return [group["_key"] for group in largest[1:] if group.peak > largest[0].size / partitions]
 
 
 @dataclass(frozen=True)

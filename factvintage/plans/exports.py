@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from factvintage.analyses.restatements import counts_by_metric
 from factvintage.functions.logic import first_label
 from factvintage.functions.numbers import BILLION
-from factvintage.models.screen import NO_SECTOR, SIGNALS, latest_month
+from factvintage.models.screen import NO_SECTOR, SIGNALS
 from factvintage.operators.selection import in_order
 from factvintage.sources.commits import list_commits, new_label, write_commit
 from factvintage.sources.csv_files import csv_writer, read_csv
@@ -57,8 +57,9 @@ class Edition(NamedTuple):
 
 
 def screen_latest(screen: DataFrame) -> DataFrame:
-    """The screen at its last month-end, best score first."""
-    return in_order(latest_month(screen).select(*_screen_columns()), F.desc("f_score"), "ticker")
+    """The screen at its last month-end, best score first. The screen is read twice."""
+    latest = screen.where(F.col("as_of_date") == screen.select(F.max("as_of_date")).scalar())
+    return in_order(latest.select(*_screen_columns()), F.desc("f_score"), "ticker")
 
 
 def screen_history(screen: DataFrame) -> DataFrame:

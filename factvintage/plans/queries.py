@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factvintage.models.lineage import Lineage
+from factvintage.models.screen import last_month_only, monthly_screen
 from factvintage.plans import exports
 from factvintage.plans.build import BuildOptions, build_from_documents, build_warehouse
 from factvintage.plans.incremental import (
@@ -70,8 +71,9 @@ def export_screen_latest(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the screen at its last month-end as CSV."""
-    screen = materialize(Lineage.read(spark, data_dir, settings).screening_monthly)
-    rows = exports.screen_latest(screen)
+    lineage = Lineage.read(spark, data_dir, settings)
+    spans = last_month_only(lineage.screen_spans, settings)
+    rows = exports.screen_latest(materialize(monthly_screen(spans, lineage.dim_company, settings)))
     exports.publish(rows, Warehouse(spark, output), "screen_latest")
     return rows
 

@@ -56,7 +56,7 @@ def refresh_registrants(
     raw = warehouse.table("raw_facts")
     if not raw.holds(label):
         parsed = materialize(parse_documents(documents))
-        warehouse.table("unreadable_documents").append(unreadable_documents(parsed), label)
+        warehouse.table("unreadable_documents").upsert(unreadable_documents(parsed), label)
         raw.upsert(_stamped_facts(parsed, concept_map), label)
 
     def counted(rows: DataFrame, name: str) -> DataFrame:

@@ -32,6 +32,7 @@ LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables
 # The tables that jobs merge into, with the columns that a change is addressed to.
 MERGE_KEYS = {
     "raw_facts": ("ticker", "cik"),
+    "unreadable_documents": ("file_name", "fetched_at"),
     "staged_facts": ("fact_id",),
     "fact_versions": ("version_id",),
     "screening_monthly": ("cik", "as_of_date"),

@@ -56,6 +56,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     chance = random.Random(seed)
     raw = _facts(chance, _FILERS, range(2018, 2024))
     raw += [fact(5e6, "2024-12-31", ticker="QUIET", cik=f"{60:010d}", concept="net_income")]
+    raw += _refilings(chance, len(raw) // 2)
     feed = _facts(chance, _FEED_FILERS, range(2022, 2026)) + chance.sample(raw, 200)
     feed = [row for row in feed if row["ticker"] != "QUIET"]
     feed += [fact(None, ticker="HEIR", cik=f"{29:010d}")]
@@ -123,6 +124,21 @@ def _facts(chance: random.Random, filers: tuple, years: range) -> list[dict]:
     return rows
 
 
+def _refilings(chance: random.Random, count: int) -> list[dict]:
+    """Reports of one single fact, many on the same day and many of them copies."""
+    return [
+        fact(
+            3e7 * chance.choice(_MOVES),
+            str(day(1120 + chance.choice((0, chance.randrange(300))))),
+            ticker="HOT",
+            cik=f"{1:010d}",
+            concept=chance.choice(("revenue", "sales")),
+            accession_number=f"refiling-{chance.choice((0, number, number))}",
+        )
+        for number in range(count)
+    ]
+
+
 def _periods(chance: random.Random, year: int) -> list[tuple[str, str, str]]:
     usual = [("01-01", "12-31"), ("01-01", "09-30"), ("01-01", "03-31"), ("04-01", "06-30")]
     occasional = [

@@ -171,8 +171,9 @@ def test_exports_are_published_anew(built):
     assert first.isdisjoint(current_export(built, name) for name in EXPORTS)
 
 
-def test_tags_are_searched_in_a_folder(built, folder, capsys):
-    command(built, "discover-tags", "--documents", folder, "--pattern", "PAY", "--tickers", "acme")
+def test_tags_are_searched_in_a_folder(spark, folder, capsys):
+    files = ["--documents", folder, "--lists", folder]
+    main(["discover-tags", *files, "--pattern", "PAY", "--tickers", "acme"])
     assert "payables" in capsys.readouterr().out
 
 
