@@ -13,22 +13,24 @@ YEAR_DAYS = (350, 380)
 FUNDAMENTAL_GRAINS = ("annual", "quarter", "instant")
 ALL_GRAINS = (*FUNDAMENTAL_GRAINS, "year_to_date", "trailing_twelve_months")
 
+_PERIOD_DAYS = "datediff(period_end, period_start) + 1"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
-def is_exact_date(text: Column) -> Column:
-    """Whether the text is a real date written yyyy-MM-dd. A cast alone also takes '2019-1'."""
-    return text.rlike(_ISO_DATE) & text.try_cast("date").isNotNull()
+def is_exact_date(column: str) -> Column:
+    """Whether a text is a real date written yyyy-MM-dd. A cast alone also takes '2019-1'."""
+    return F.rlike(column, F.lit(_ISO_DATE)) & F.expr(f"try_cast({column} AS date) IS NOT NULL")
 
 
 def period_days() -> Column:
     """Days from ``period_start`` to ``period_end``, both counted; null for an instant."""
-    return F.expr("datediff(period_end, period_start) + 1")
+    return F.expr(_PERIOD_DAYS)
 
 
 def lasts(band: tuple[int, int]) -> Column:
     """Whether the row's period has a length within the band."""
-    return period_days().between(*band)
+    shortest, longest = band
+    return F.expr(f"{_PERIOD_DAYS} >= {shortest} AND {_PERIOD_DAYS} <= {longest}")
 
 
 def days_apart(earlier: Column | str, later: Column | str, band: tuple[int, int]) -> Column:

@@ -63,8 +63,8 @@ def restatement_risk(versions: DataFrame, train_before: date, test: tuple[date,
 def scale_suspicion(versions: DataFrame, train_before: date) -> Scored:
     """The ``suspicion`` that a version filed from ``train_before`` on is a scale error.
 
-    It rests on how far the value lies from what the company filed for that metric on earlier
-    days or, failing that, on the same day.
+    It rests on the metric, and on how far the value lies from what the company filed for it on
+    earlier days or, failing that, on the same day.
     """
     filed = F.col("first_filed_date")
     series = Window.partitionBy("cik", "metric").orderBy(F.unix_date(filed))
@@ -82,7 +82,6 @@ def scale_suspicion(versions: DataFrame, train_before: date) -> Scored:
         "jumped": jumped,
     }
     examples = sized.withColumns(features).select(*shown, *features)
-    rows, quality = fit_and_score(
-        examples, list(features), "is_scale_error", filed < train_before, filed >= train_before
-    )
+    train = filed < train_before
+    rows, quality = fit_and_score(examples, ["metric", *features], "is_scale_error", train, ~train)
     return Scored(rows.select(*shown, F.col("probability").alias("suspicion")), quality)

@@ -5,13 +5,13 @@ change a few times and then stand for good, so computing per span and expanding
 does a small fraction of the work of computing per month.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factvintage.functions.logic import first_label
 from factvintage.models.derived import trusted
+from factvintage.operators.formulas import with_formulas
 from factvintage.operators.intervals import each_month_end, snap_to_month_ends, split_at_changes
 from factvintage.settings import Settings
 
@@ -39,13 +39,18 @@ METRICS = (
     "shareholders_equity",
     "total_equity",
 )
-_FALLBACK_COLUMNS = (
-    "short_term_debt",
-    "net_income_used",
-    "net_income_basis",
-    "total_debt",
-    "total_debt_source",
-)
+
+# Commercial paper is often part of short-term borrowings, so the two are never added.
+_SHORT_TERM = "coalesce(short_term_borrowings, commercial_paper, 0)"
+
+# The ways to arrive at net income and total debt by their labels, the preferred one first.
+_INCOME_SOURCES = {"net_income": "net_income", "net_income_incl_nci": "net_income_incl_nci"}
+_DEBT_SOURCES = {
+    "long_term_debt_incl_current": f"long_term_debt_incl_current + {_SHORT_TERM}",
+    "noncurrent_plus_current": f"long_term_debt + nvl(long_term_debt_current, 0) + {_SHORT_TERM}",
+    "company_reported_total": "total_debt_reported",
+    "incl_finance_leases": f"long_term_debt_incl_leases + {_SHORT_TERM}",
+}
 
 
 def metric_columns(metrics: Sequence[str]) -> list[Column]:
@@ -63,12 +68,12 @@ def value_spans(fundamentals: DataFrame, settings: Settings) -> DataFrame:
         .where(grain.isin("annual", "instant"))
         .withColumn("ends_year", ends_year)
         .where("ends_year")
-        .select(
+        .selectExpr(
             "version_id",
             "cik",
             "ticker",
             "metric",
-            F.col("period_end").alias("fiscal_year_end"),
+            "period_end AS fiscal_year_end",
             "value",
             "valid_from",
             "valid_to",
@@ -85,36 +90,28 @@ def year_spans(values: DataFrame) -> DataFrame:
         .groupBy(*year, "valid_from", "valid_to")
         .agg(F.min("ticker").alias("ticker"), *metric_columns(METRICS))
     )
-    return _with_fallbacks(wide)
+    return with_formulas(wide, _fallbacks())
 
 
 def monthly_years(years: DataFrame, settings: Settings) -> DataFrame:
     """One wide row per company, month-end and fiscal year known by then."""
-    return each_month_end(years, settings.calendar_end).select(
-        "cik", "ticker", "as_of_date", "fiscal_year_end", *METRICS, *_FALLBACK_COLUMNS
+    return each_month_end(years, settings.calendar_end).selectExpr(
+        "cik", "ticker", "as_of_date", "fiscal_year_end", *METRICS, *_fallbacks()
     )
 
 
-def _with_fallbacks(wide: DataFrame) -> DataFrame:
-    """Add net income and total debt from the best available source, and name that source.
-
-    Commercial paper is often part of short-term borrowings, so the two are never added.
-    """
-    zero = F.lit(0.0)
-    short_term = F.coalesce("short_term_borrowings", "commercial_paper", zero)
-    maturing = F.coalesce("long_term_debt_current", zero)
-    income_sources = {name: F.col(name) for name in ("net_income", "net_income_incl_nci")}
-    debt_sources = {
-        "long_term_debt_incl_current": F.col("long_term_debt_incl_current") + short_term,
-        "noncurrent_plus_current": F.col("long_term_debt") + maturing + short_term,
-        "company_reported_total": F.col("total_debt_reported"),
-        "incl_finance_leases": F.col("long_term_debt_incl_leases") + short_term,
+def _fallbacks() -> dict[str, str]:
+    return {
+        "short_term_debt": _SHORT_TERM,
+        **_first_known("net_income_used", "net_income_basis", _INCOME_SOURCES),
+        **_first_known("total_debt", "total_debt_source", _DEBT_SOURCES),
+    }
+
+
+def _first_known(amount: str, origin: str, sources: Mapping[str, str]) -> dict[str, str]:
+    """Formulas for the first of the sources that is not null, and for its label."""
+    labels = (f"nvl2({formula}, '{label}', NULL)" for label, formula in sources.items())
+    return {
+        amount: f"coalesce({', '.join(sources.values())})",
+        origin: f"coalesce({', '.join(labels)})",
     }
-    columns = {"short_term_debt": short_term}
-    for amount, origin, sources in (
-        ("net_income_used", "net_income_basis", income_sources),
-        ("total_debt", "total_debt_source", debt_sources),
-    ):
-        columns[amount] = F.coalesce(*sources.values())
-        columns[origin] = first_label({name: each.isNotNull() for name, each in sources.items()})
-    return wide.withColumns(columns)

@@ -23,12 +23,13 @@ from factvintage.models.fundamentals import (
     build_fundamentals,
     reported_fundamentals,
 )
-from factvintage.operators.joins import broadcast_if_small
 from factvintage.operators.skew import SkewSplit, hot_keys
 from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs, TableSource
 
+_SHORT_MAP_ROWS = 2000
+
 
 def hot_companies(registrants: DataFrame) -> list[str]:
     """The ciks that have more rows for a single period end than one task should take."""
@@ -111,11 +112,8 @@ class Lineage:
 
     @cached_property
     def concept_map(self) -> DataFrame:
-        """The tag map for the metrics in question, marked for broadcast if it is small."""
-        tags = self.lists["concept_map"]
-        if self.metrics is not None:
-            tags = tags.where(F.col("metric").isin(*self.metrics))
-        return broadcast_if_small(tags)
+        """The tag map for the metrics in question, marked for broadcast if it is short."""
+        return self._tag_map if self._mapped_tags is None else F.broadcast(self._tag_map)
 
     @cached_property
     def staged_facts(self) -> DataFrame:
@@ -125,8 +123,10 @@ class Lineage:
     @cached_property
     def reports(self) -> SkewSplit:
         """The mapped facts in place, for jobs that walk all the reports of a fact."""
-        staged = self._stage(mapping.prune_unmapped(self.facts, self.concept_map))
-        return map_placed(staged, self.concept_map)
+        facts = self.facts
+        if self._mapped_tags is not None:
+            facts = facts.where(F.col("concept").isin(self._mapped_tags))
+        return map_placed(self._stage(facts), self.concept_map)
 
     @cached_property
     def mapped_facts(self) -> DataFrame:
@@ -198,6 +198,17 @@ class Lineage:
         """The monthly screen."""
         return screen.monthly_screen(self.screen_spans, self.dim_company, self.settings)
 
+    @cached_property
+    def _tag_map(self) -> DataFrame:
+        tags = self.lists["concept_map"]
+        return tags if self.metrics is None else tags.where(F.col("metric").isin(*self.metrics))
+
+    @cached_property
+    def _mapped_tags(self) -> list[str] | None:
+        """The map's tags, if they are few enough to filter the scan by; otherwise None."""
+        rows = self._tag_map.select("source_concept").take(_SHORT_MAP_ROWS + 1)
+        return [tag for (tag,) in rows] if len(rows) <= _SHORT_MAP_ROWS else None
+
     def _stage(self, facts: DataFrame) -> SkewSplit:
         staged = place(facts, self.hot_ciks).apply(staging.stage)
         if self.filed_before is None:

@@ -12,8 +12,6 @@ from factvintage.operators.skew import flag_groups
 # A fact is one company's metric for one period. Filings report it again and again.
 FACT = ("cik", "metric", "period_start", "period_end")
 
-_MAX_PUSHED_TAGS = 1000
-
 
 def with_metric(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The facts whose tag and unit are mapped, with their ``metric`` and ``concept_priority``."""
@@ -24,14 +22,6 @@ def with_metric(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     return facts.join(tags, same_tag).drop("source_concept", "source_unit")
 
 
-def prune_unmapped(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """Drop the unmapped tags in the scan already, if the map is short enough to be a filter."""
-    tags = concept_map.select("source_concept").dropna().take(_MAX_PUSHED_TAGS + 1)
-    if len(tags) > _MAX_PUSHED_TAGS:
-        return facts
-    return facts.where(F.col("concept").isin(sorted({tag.source_concept for tag in tags})))
-
-
 def flow_tags(concept_map: DataFrame) -> DataFrame:
     """The part of the map for amounts of money over a period, which alone add up across periods."""
     return concept_map.where((F.col("unit") == "USD") & (F.col("balance_type") == "duration"))

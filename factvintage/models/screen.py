@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.periods import YEAR_DAYS, days_apart
+from factvintage.operators.formulas import with_formulas
 from factvintage.operators.intervals import (
     each_month_end,
     last_month_end,
@@ -17,26 +18,44 @@ from factvintage.operators.intervals import (
 from factvintage.session import materialize
 from factvintage.settings import Settings
 
-SIGNALS = (
-    "f_roa_positive",
-    "f_cfo_positive",
-    "f_roa_improving",
-    "f_cash_exceeds_earnings",
-    "f_leverage_falling",
-    "f_liquidity_improving",
-    "f_no_dilution",
-    "f_margin_improving",
-    "f_turnover_improving",
-)
-SCORE_COLUMNS = (*SIGNALS, "f_score", "f_score_signals_available")
-SCREEN_RATIOS = (
-    "gross_margin",
-    "operating_margin",
-    "net_margin",
-    "free_cash_flow_margin",
-    "debt_to_equity",
-    "accruals_ratio",
-)
+_AVERAGE_ASSETS = "(total_assets + opening_assets) / 2"
+
+# The ratios that the signals compare, worked out for every known fiscal year.
+_YEARLY_RATIOS = {
+    "roa": "try_divide(net_income_used, opening_assets)",
+    "cfo_to_assets": "try_divide(operating_cash_flow, opening_assets)",
+    "leverage": f"try_divide(total_debt, {_AVERAGE_ASSETS})",
+    "current_ratio": "try_divide(current_assets, current_liabilities)",
+    "gross_margin": "try_divide(coalesce(gross_profit, revenue - cost_of_revenue), revenue)",
+    "asset_turnover": "try_divide(revenue, opening_assets)",
+}
+# The further ratios that the screen shows for the latest year.
+_LATEST_RATIOS = {
+    "operating_margin": "try_divide(operating_income, revenue)",
+    "net_margin": "try_divide(net_income_used, revenue)",
+    "free_cash_flow_margin": "try_divide(operating_cash_flow - capex, revenue)",
+    "debt_to_equity": "try_divide(total_debt, shareholders_equity)",
+    "accruals_ratio": f"try_divide(net_income_used - operating_cash_flow, {_AVERAGE_ASSETS})",
+}
+# Each signal is 1 if its comparison holds, 0 if not, and null if either side is unknown.
+SIGNALS = {
+    "f_roa_positive": "roa > 0",
+    "f_cfo_positive": "operating_cash_flow > 0",
+    "f_roa_improving": "roa > prior_roa",
+    "f_cash_exceeds_earnings": "cfo_to_assets > roa",
+    "f_leverage_falling": "leverage < prior_leverage",
+    "f_liquidity_improving": "current_ratio > prior_current_ratio",
+    "f_no_dilution": "diluted_shares <= prior_diluted_shares",
+    "f_margin_improving": "gross_margin > prior_gross_margin",
+    "f_turnover_improving": "asset_turnover > prior_asset_turnover",
+}
+_SCORES = {
+    "f_score": " + ".join(f"coalesce({name}, 0)" for name in SIGNALS),
+    "f_score_signals_available": " + ".join(f"int({name} IS NOT NULL)" for name in SIGNALS),
+}
+
+SCORE_COLUMNS = (*SIGNALS, *_SCORES)
+SCREEN_RATIOS = ("gross_margin", *_LATEST_RATIOS)
 SCREEN_COLUMNS = (
     "as_of_date",
     "ticker",
@@ -66,9 +85,11 @@ def screen_spans(years: DataFrame) -> DataFrame:
     A row has the figures of the latest known fiscal year, its ratios, last year's as
     ``prior_<ratio>``, the signals and the score.
     """
-    reporting = years.where(F.col("revenue").isNotNull() | F.col("net_income_used").isNotNull())
+    reporting = years.where("coalesce(revenue, net_income_used) IS NOT NULL")
     latest = _latest_with_prior(split_at_changes(reporting, ["cik"]))
-    return _with_score(_with_margins(latest)).withColumn("net_income", F.col("net_income_used"))
+    signals = {name: f"int({comparison})" for name, comparison in SIGNALS.items()}
+    scored = with_formulas(with_formulas(latest, _LATEST_RATIOS | signals), _SCORES)
+    return scored.withColumn("net_income", F.col("net_income_used"))
 
 
 def monthly_scores(spans: DataFrame, settings: Settings) -> DataFrame:
@@ -81,7 +102,7 @@ def monthly_scores(spans: DataFrame, settings: Settings) -> DataFrame:
 def monthly_screen(spans: DataFrame, companies: DataFrame, settings: Settings) -> DataFrame:
     """The screen as published: one row per company and month-end, with name and sector."""
     named = spans.join(companies.select("ticker", "company_name", "sector"), "ticker", "left")
-    return monthly_scores(named, settings).select(*SCREEN_COLUMNS)
+    return monthly_scores(named, settings).selectExpr(*SCREEN_COLUMNS)
 
 
 def last_month_only(spans: DataFrame, settings: Settings) -> DataFrame:
@@ -118,15 +139,6 @@ def _latest_with_prior(known_years: DataFrame) -> DataFrame:
         "prior_fiscal_year_end": prior("fiscal_year_end"),
         "opening_assets": prior("total_assets"),
     }
-    gross_profit = F.coalesce("gross_profit", F.col("revenue") - F.col("cost_of_revenue"))
-    ratios = {
-        "roa": F.try_divide("net_income_used", "opening_assets"),
-        "cfo_to_assets": F.try_divide("operating_cash_flow", "opening_assets"),
-        "leverage": F.try_divide("total_debt", _average_assets()),
-        "current_ratio": F.try_divide("current_assets", "current_liabilities"),
-        "gross_margin": F.try_divide(gross_profit, "revenue"),
-        "asset_turnover": F.try_divide("revenue", "opening_assets"),
-    }
     last_year = {
         "years_back": F.row_number().over(newest_first) - 1,
         "two_back_fiscal_year_end": prior("prior_fiscal_year_end"),
@@ -137,44 +149,5 @@ def _latest_with_prior(known_years: DataFrame) -> DataFrame:
         "prior_asset_turnover": prior("asset_turnover"),
         "prior_diluted_shares": prior("diluted_shares"),
     }
-    compared = known_years.withColumns(opening).withColumns(ratios).withColumns(last_year)
-    return compared.where(F.col("years_back") == 0).drop("years_back")
-
-
-def _average_assets() -> Column:
-    return (F.col("total_assets") + F.col("opening_assets")) / 2
-
-
-def _with_margins(latest: DataFrame) -> DataFrame:
-    income, cash_flow = F.col("net_income_used"), F.col("operating_cash_flow")
-    return latest.withColumns(
-        {
-            "operating_margin": F.try_divide("operating_income", "revenue"),
-            "net_margin": F.try_divide(income, "revenue"),
-            "free_cash_flow_margin": F.try_divide(cash_flow - F.col("capex"), "revenue"),
-            "debt_to_equity": F.try_divide("total_debt", "shareholders_equity"),
-            "accruals_ratio": F.try_divide(income - cash_flow, _average_assets()),
-        }
-    )
-
-
-def _with_score(latest: DataFrame) -> DataFrame:
-    """SQL comparisons are three-valued already: cast to int they give 1, 0 or null."""
-    roa = F.col("roa")
-    tests = {
-        "f_roa_positive": roa > 0,
-        "f_cfo_positive": F.col("operating_cash_flow") > 0,
-        "f_roa_improving": roa > F.col("prior_roa"),
-        "f_cash_exceeds_earnings": F.col("cfo_to_assets") > roa,
-        "f_leverage_falling": F.col("leverage") < F.col("prior_leverage"),
-        "f_liquidity_improving": F.col("current_ratio") > F.col("prior_current_ratio"),
-        "f_no_dilution": F.col("diluted_shares") <= F.col("prior_diluted_shares"),
-        "f_margin_improving": F.col("gross_margin") > F.col("prior_gross_margin"),
-        "f_turnover_improving": F.col("asset_turnover") > F.col("prior_asset_turnover"),
-    }
-    totals = {
-        "f_score": sum(F.coalesce(name, F.lit(0)) for name in SIGNALS),
-        "f_score_signals_available": sum(F.col(name).isNotNull().cast("int") for name in SIGNALS),
-    }
-    signals = {name: tests[name].cast("int") for name in SIGNALS}
-    return latest.withColumns(signals).withColumns(totals)
+    measured = with_formulas(known_years.withColumns(opening), _YEARLY_RATIOS)
+    return measured.withColumns(last_year).where("years_back = 0").drop("years_back")

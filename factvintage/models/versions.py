@@ -24,7 +24,7 @@ def settle_days(mapped: DataFrame, settings: Settings) -> DataFrame:
 
     Of a day's filings, the one with the greatest accession number is taken as the last word.
     """
-    reports = mapped.select("filed_date", *FIGURE, "concept", "form", "accession_number")
+    reports = mapped.selectExpr("filed_date", *FIGURE, "concept", "form", "accession_number")
     daily = keep_first(reports, [*FACT, "filed_date"], [F.desc("accession_number")])
     marked = mark_changes(daily, FACT, "filed_date", settings.tolerance)
     return marked.select(surrogate_key(*FACT).alias("fact_key"), "*")

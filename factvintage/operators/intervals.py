@@ -37,18 +37,12 @@ def split_at_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     group = Window.partitionBy(*keys)
     edges = (F.collect_set(edge).over(group) for edge in ("valid_from", "valid_to"))
-    cuts = F.col("_cuts")
-    first = F.array_position(cuts, F.col("valid_from"))
-    last = F.coalesce(F.array_position(cuts, F.col("valid_to")) - 1, F.size(cuts))
+    first = "array_position(_cuts, valid_from)"
+    count = f"coalesce(array_position(_cuts, valid_to), size(_cuts) + 1) - {first}"
     # Slice before exploding, so that the pieces do not each carry all of the group's cuts.
-    pieces = F.arrays_zip(
-        F.slice(cuts, first, last - first + 1).alias("valid_from"),
-        F.slice(cuts, first + 1, last - first + 1).alias("valid_to"),
-    )
-    return (
-        rows.withColumn("_cuts", F.sort_array(F.array_union(*edges)))
-        .withColumn("_piece", F.explode(pieces))
-        .selectExpr("* EXCEPT (valid_from, valid_to, _cuts, _piece)", "_piece.*")
+    pieces = f"arrays_zip(slice(_cuts, {first}, {count}), slice(_cuts, {first} + 1, {count}))"
+    return rows.withColumn("_cuts", F.sort_array(F.array_union(*edges))).selectExpr(
+        "* EXCEPT (valid_from, valid_to, _cuts)", f"inline({pieces}) AS (valid_from, valid_to)"
     )
 
 

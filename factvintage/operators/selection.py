@@ -18,7 +18,7 @@ def keep_top(rows: DataFrame, keys: Sequence[str], order: Ordering, count: int)
     task sends only ``count`` of its rows.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn("position", position).where(f"position <= {count:d}")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:

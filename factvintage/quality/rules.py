@@ -36,7 +36,7 @@ Rule = RowRule | TableRule
 
 def not_null(column: str) -> Rule:
     """Broken by each row in which the column is null."""
-    return RowRule("not_null", F.col(column).isNull(), (column,))
+    return RowRule("not_null", F.isnull(column), (column,))
 
 
 def unique(columns: str | Sequence[str]) -> Rule:

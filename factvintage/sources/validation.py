@@ -17,13 +17,11 @@ _DATE_COLUMNS = ("period_start", "period_end", "filed_date")
 
 def _requirements() -> dict[str, Column]:
     """Never-null conditions by the reason given for breaking them, in order of precedence."""
-    form = F.col("form")
-    start, end, filed = (F.col(name) for name in _DATE_COLUMNS)
-    usable_start = start.isNull() | is_exact_date(start)
+    usable_start = F.isnull("period_start") | is_exact_date("period_start")
     return {
-        "missing_key": all_of(F.col(name).isNotNull() for name in _KEY_COLUMNS),
-        "bad_form": form.isNotNull() & form.isin(*PERIODIC_FORMS),
-        "bad_date": usable_start & is_exact_date(end) & is_exact_date(filed),
+        "missing_key": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _KEY_COLUMNS)),
+        "bad_form": F.isnotnull("form") & F.col("form").isin(*PERIODIC_FORMS),
+        "bad_date": usable_start & is_exact_date("period_end") & is_exact_date("filed_date"),
         "bad_value": is_finite(F.col("value")),
     }
 
@@ -35,7 +33,7 @@ def is_acceptable() -> Column:
 
 def accepted(raw: DataFrame) -> DataFrame:
     """The raw facts that meet every rule, with their dates typed."""
-    dates = {name: F.col(name).try_cast("date") for name in _DATE_COLUMNS}
+    dates = {name: F.expr(f"try_cast({name} AS date)") for name in _DATE_COLUMNS}
     return raw.where(is_acceptable()).withColumns(dates)
 
 

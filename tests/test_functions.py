@@ -20,7 +20,7 @@ def test_only_real_dates_in_the_exact_format_pass(spark):
     lenient = ("2019", "2019-1-05", " 2019-01-05", "2019-01-05\n", "2019-01-5T", "２０１９-01-05")
     impossible = ("2019-02-29", "2019-13-01", "0000-01-01", "", None)
     cases = {"2020-02-29": True, "1582-10-10": True} | dict.fromkeys(lenient + impossible, False)
-    assert evaluate(spark, "text string", cases, is_exact_date(F.col("text"))) == cases
+    assert evaluate(spark, "text string", cases, is_exact_date("text")) == cases
 
 
 def test_padding_never_cuts_a_cik(spark):
