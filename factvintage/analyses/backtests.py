@@ -17,6 +17,7 @@ from factvintage.operators.distributions import (
     value_distribution,
 )
 from factvintage.operators.intervals import each_month_end, join_overlapping
+from factvintage.operators.joins import lookup_join
 from factvintage.operators.selection import keep_top
 from factvintage.session import materialize
 from factvintage.settings import Settings
@@ -106,10 +107,10 @@ def ranks_in_sector(monthly: DataFrame) -> DataFrame:
         *peers, F.col("value").alias("accruals_ratio"), share_at_most().alias("accruals_percentile")
     )
     median_margin = F.col("median").alias("median_gross_margin")
+    summary = materialize(ranks.join(medians(distribution("gross_margin"), peers), peers, "left"))
     return (
-        rows.join(percentiles, [*peers, "accruals_ratio"], "left")
-        .join(ranks, [*peers, "f_score"])
-        .join(medians(distribution("gross_margin"), peers), peers, "left")
+        lookup_join(rows, summary, [*peers, "f_score"], spread_by=["cik"])
+        .join(percentiles, [*peers, "accruals_ratio"], "left")
         .select(*own, "peers", "score_rank", "accruals_percentile", median_margin)
     )
 

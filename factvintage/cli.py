@@ -10,6 +10,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from factvintage.analyses.named import ANALYSES, run_analysis
 from factvintage.analyses.tags import matching_tags
 from factvintage.catalog import QUERIES
 from factvintage.plans import build, exports, incremental
-from factvintage.quality.suite import Outcome, run_tests
+from factvintage.quality.known_answers import KnownAnswer, wrong_answers
+from factvintage.quality.suite import DataTestError, run_tests
 from factvintage.session import build_session
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources import documents, ingestion
@@ -28,6 +30,8 @@ from factvintage.sources.warehouse import Warehouse
 from factvintage.streaming.intake import ingest_documents
 from factvintage.streaming.sink import Sink
 
+log = logging.getLogger(__name__)
+
 _MERGES = {job.table_name: job for job in incremental.FeedMerge.__subclasses__()}
 
 
@@ -36,13 +40,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    outcome = options.command(build_session(config=dict(options.conf)), options)
-    return 0 if outcome is None or outcome.passed else 1
+    try:
+        options.command(build_session(config=dict(options.conf)), options)
+    except DataTestError as failure:
+        log.error("%s", failure)
+        return 1
+    return 0
 
 
-def _load_lists(spark: SparkSession, options: Namespace) -> Outcome:
+def _load_lists(spark: SparkSession, options: Namespace) -> None:
     """Load and test the three CSV reference lists."""
-    return build.load_reference_lists(options.lists, Warehouse(spark, options.warehouse))
+    build.load_reference_lists(options.lists, Warehouse(spark, options.warehouse)).require_pass()
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -64,16 +72,16 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     ingest_documents(arrivals, sink.warehouse["concept_map"], sink).awaitTermination()
 
 
-def _build(spark: SparkSession, options: Namespace) -> Outcome:
+def _build(spark: SparkSession, options: Namespace) -> None:
     """Build and test all tables from raw facts and reference lists."""
     warehouse = Warehouse(spark, options.warehouse)
     inputs = Inputs(spark, options.inputs) if options.inputs else warehouse
     result = build.build_warehouse(inputs, warehouse, _build_options(options))
     result.row_counts().show(truncate=False)
-    return result.tests
+    result.tests.require_pass()
 
 
-def _run(spark: SparkSession, options: Namespace) -> Outcome:
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Go from JSON documents and CSV lists to a tested warehouse and its exports."""
     result = build.build_from_documents(
         documents.read_document_folder(spark, options.documents),
@@ -82,14 +90,22 @@ def _run(spark: SparkSession, options: Namespace) -> Outcome:
         _build_options(options),
     )
     result.row_counts().show(truncate=False)
-    return result.tests
+    result.tests.require_pass()
 
 
-def _test(spark: SparkSession, options: Namespace) -> Outcome:
+def _test(spark: SparkSession, options: Namespace) -> None:
     """Run the data tests on the stored tables."""
     outcome = run_tests(Warehouse(spark, options.warehouse), settings=_settings(options))
     outcome.results.orderBy("table_name", "rule").show(outcome.results.count(), truncate=False)
-    return outcome
+    outcome.require_pass()
+
+
+def _verify(spark: SparkSession, options: Namespace) -> None:
+    """Compare the stored tables with answers that were worked out by hand."""
+    answers = [KnownAnswer(**entry) for entry in json.loads(options.answers.read_text())]
+    wrong = wrong_answers(Warehouse(spark, options.warehouse), answers).collect()
+    if wrong:
+        raise DataTestError(f"Wrong answers: {[row.asDict() for row in wrong]}")
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
@@ -169,6 +185,7 @@ _OPTIONS = {
     "--stop-on-failure": {"action": "store_true", "help": "skip what depends on a failed test"},
     "--keep-others": {"action": "store_true", "help": "replace only the documents' registrants"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--answers": {"required": True, "type": Path, "help": "JSON file of a list of known answers"},
     "--table": {"required": True, "choices": _MERGES},
     "--batch": {"required": True, "help": "Parquet file or folder of newly arrived facts"},
     "--pattern": {"required": True, "help": "regular expression to find in tag names"},
@@ -208,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     add("watch", _watch, "--documents", "--warehouse", "--interval")
     add("build", _build, "--warehouse", "--inputs", *building)
     add("test", _test, "--warehouse", *settings)
+    add("verify", _verify, "--answers", "--warehouse")
     add("merge", _merge, "--table", "--batch", "--warehouse", "--inputs", *settings)
     add("export", _export, "--warehouse")
     add("discover-tags", _discover_tags, "--documents", "--lists", *searching)

@@ -1,5 +1,7 @@
 """Dates and the lengths of reporting periods."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,8 @@ def days_apart(earlier: Column | str, later: Column | str, band: tuple[int, int]
 def shift_month_end(day: Column | str, months: Column | int) -> Column:
     """The end of the month that lies ``months`` after the month of ``day``."""
     return F.last_day(F.add_months(day, months))
+
+
+def wall_time(moment: datetime) -> Column:
+    """A timestamp constant without zone. ``lit`` would shift it by the session's time zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

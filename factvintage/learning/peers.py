@@ -29,7 +29,8 @@ def cluster_peers(month: DataFrame, clusters: int) -> DataFrame:
         *(F.avg(name).alias(f"mean_{name}") for name in PEER_RATIOS)
     )
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in PEER_RATIOS))
-    placed = assigned.join(centres, "cluster_id")
+    # There is one centre per cluster, whatever the number of companies.
+    placed = assigned.join(F.broadcast(centres), "cluster_id")
     return placed.select("cik", "ticker", "cluster_id", distance.alias("distance"))
 
 

@@ -79,8 +79,15 @@ class Lineage:
         registrants = materialize(
             staging.resolve_registrants(staging.count_registrants(raw), inputs["predecessor_ciks"])
         )
+        return cls.keyed(raw, registrants, inputs, settings)
+
+    @classmethod
+    def keyed(
+        cls, raw: DataFrame, registrants: DataFrame, lists: TableSource, settings: Settings
+    ) -> Lineage:
+        """Start from raw facts whose registrants are already resolved and materialized."""
         facts = staging.key_to_company(raw, registrants)
-        return cls(facts, hot_companies(registrants), inputs, settings)
+        return cls(facts, hot_companies(registrants), lists, settings)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Lineage:

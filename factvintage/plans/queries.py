@@ -16,6 +16,7 @@ from factvintage.plans import exports
 from factvintage.plans.build import BuildOptions, build_from_documents, build_warehouse
 from factvintage.plans.incremental import (
     FactVersionsMerge,
+    FundamentalsMerge,
     ScreenRefresh,
     StagedFactsMerge,
     arrival_batches,
@@ -44,12 +45,16 @@ def warehouse_tests(
     data_dir: str,
     output: str | None = None,
     options: BuildOptions | None = None,
+    must_pass: bool = False,
 ) -> DataFrame:
     """Build the warehouse and count the violations of its integrity tests.
 
     The column tests run as well. All results and violating rows are kept in the audit layer.
+    With ``must_pass``, any violation raises ``DataTestError``.
     """
     tests = build_warehouse(Inputs(spark, data_dir), Warehouse(spark, output), options).tests
+    if must_pass:
+        tests.require_pass()
     integrity = tests.results.where(F.col("column_name") == "")
     return integrity.select(F.col("rule").alias("test_name"), "rows_checked", "violations")
 
@@ -117,6 +122,16 @@ def merge_fact_versions(
     return job.with_actions(job.apply(inputs["fact_feed"]))
 
 
+def merge_fundamentals(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge the feed into the stored fact table, derived fourth quarters included."""
+    inputs = Inputs(spark, data_dir)
+    job = FundamentalsMerge(inputs, Warehouse(spark, output), settings)
+    job.apply(inputs["fact_feed"])
+    return job.table.read()
+
+
 def refresh_screen(
     spark: SparkSession,
     data_dir: str,

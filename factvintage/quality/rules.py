@@ -3,11 +3,14 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.functions.logic import all_of, any_of
+from factvintage.operators.joins import broadcast_if_small
+from factvintage.session import materialize
 from factvintage.sources.inputs import TableSource
 
 
@@ -18,7 +21,7 @@ class RowRule:
     name: str
     broken: Column
     columns: tuple[str, ...] = ()
-    parent: None = None
+    parent: ClassVar[None] = None
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,10 @@ def relationships(column: str, parent: str, parent_column: str | None = None) ->
     """Broken by each row whose non-null value does not occur in the parent table."""
 
     def find(rows: DataFrame, parent_rows: DataFrame) -> DataFrame:
-        known = parent_rows.select(F.col(parent_column or column).alias(column)).distinct()
-        return rows.where(F.col(column).isNotNull()).join(known, column, "anti")
+        # Compare distinct values, so that the rows themselves need no shuffle.
+        known = parent_rows.select(parent_column or column)
+        orphans = materialize(rows.select(column).distinct().exceptAll(known))
+        return rows.join(broadcast_if_small(orphans), column, "semi")
 
     return TableRule("relationships", find, (column,), parent)
 

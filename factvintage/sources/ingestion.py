@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.functions.logic import first_label
+from factvintage.functions.periods import wall_time
 from factvintage.session import materialize
 from factvintage.sources.documents import (
     FILE_SUFFIX,
@@ -76,5 +77,4 @@ def refresh_registrants(
 
 def _stamped_facts(parsed: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Raw facts whose ``loaded_at`` is a constant, so that a retried task stamps the same time."""
-    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    return document_facts(parsed, concept_map, now).drop("file_name")
+    return document_facts(parsed, concept_map, wall_time(datetime.now(UTC))).drop("file_name")

@@ -35,6 +35,7 @@ MERGE_KEYS = {
     "unreadable_documents": ("file_name", "fetched_at"),
     "staged_facts": ("fact_id",),
     "fact_versions": ("version_id",),
+    "fundamentals": ("version_id",),
     "screening_monthly": ("cik", "as_of_date"),
     "live_versions": ("ticker", "metric", "period_start", "period_end", "version_number"),
     "current_values": ("ticker", "metric", "period_start", "period_end"),

@@ -15,7 +15,7 @@ from factvintage.operators.skew import hot_keys
 from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.stored_table import StoredTable
-from factvintage.streaming.serving import LIVE_FACT, mapped_reports
+from factvintage.streaming.serving import LIVE_FACT, REPORT, mapped_reports
 from factvintage.streaming.sink import Sink
 
 _LIVE_VERSION_COLUMNS = (
@@ -97,10 +97,10 @@ def _contradictions(reports: DataFrame, current: DataFrame, settings: Settings)
         },
         "revision",
     )
+    arrived = reports.select(*LIVE_FACT, *REPORT).distinct().withColumnRenamed("value", "new_value")
     return (
-        join_null_safe(reports.withColumnRenamed("value", "new_value"), current, LIVE_FACT, "inner")
+        join_null_safe(arrived, current, LIVE_FACT, "inner")
         .where(F.col("filed_date") > F.col("last_confirmed_date"))
         .where(differs(old, new, settings.tolerance))
         .select(*_ALERT, "ticker", "metric", "period_end", old, kind.alias("kind"))
-        .distinct()
     )

@@ -148,6 +148,13 @@ def test_only_the_wrong_ones_among_known_answers_are_reported(built):
     ]
 
 
+@pytest.mark.parametrize("expected, exit_code", [("2022-12-31", 0), ("2022-09-30", 1)])
+def test_known_answers_can_come_from_a_file(built, tmp_path, expected, exit_code):
+    answer = {"name": "q4", "table": "fundamentals", "where": "is_derived", "column": "period_end"}
+    (tmp_path / "answers.json").write_text(json.dumps([{**answer, "expected": expected}]))
+    assert command(built, "verify", "--answers", str(tmp_path / "answers.json")) == exit_code
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_every_analysis_runs_on_the_stored_warehouse(built, name):
     assert command(built, "analysis", name, "--rows", "2") == 0
