@@ -161,7 +161,7 @@ def split_restatement_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which metrics are missing from each company's latest fiscal year."""
-    lineage = Lineage.read(spark, data_dir)
+    lineage = Lineage.read(spark, data_dir).with_companies()
     tables = {"fundamentals": lineage.years_and_balances, "dim_company": lineage.dim_company}
     return run_analysis("coverage_by_company", tables)
 

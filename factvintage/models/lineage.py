@@ -42,27 +42,34 @@ def place(facts: DataFrame, hot_ciks: Sequence[str]) -> SkewSplit:
     return SkewSplit(split.ordinary.repartition("cik", "period_end"), split.hot)
 
 
-def map_placed(staged: SkewSplit, concept_map: DataFrame) -> SkewSplit:
-    """Map both parts of the staged facts, each by the plan that suits it."""
-    return staged.apply(
+def map_placed(facts: SkewSplit, concept_map: DataFrame) -> SkewSplit:
+    """Map both parts of the facts, each by the plan that suits it."""
+    return facts.apply(
         lambda rows: mapping.map_concepts(rows, concept_map),
-        lambda rows: mapping.map_concepts(rows, concept_map, hot=True),
+        lambda rows: mapping.map_hot_concepts(rows, concept_map),
     )
 
 
-def version_placed(mapped: SkewSplit, settings: Settings) -> SkewSplit:
-    """Version both parts of the mapped facts."""
+def settle_placed(mapped: SkewSplit, settings: Settings) -> SkewSplit:
+    """Cut both parts of the mapped facts to daily reports."""
     return mapped.apply(
-        lambda rows: versions.build_versions(versions.settle_days(rows, settings), settings)
+        lambda rows: versions.settle_days(rows, settings),
+        lambda rows: versions.settle_days(versions.last_of_each_day(rows), settings),
     )
 
 
+def version_placed(mapped: SkewSplit, settings: Settings) -> SkewSplit:
+    """Version both parts of the mapped facts."""
+    daily = settle_placed(mapped, settings)
+    return daily.apply(lambda rows: versions.build_versions(rows, settings))
+
+
 @dataclass(frozen=True)
 class Lineage:
     """The warehouse's tables as plans over one set of facts. ``lineage[name]`` gives one.
 
     Narrow a lineage to the metrics and periods that a job needs, and the other facts are dropped
-    before the shuffle.
+    before the shuffle. That affects the mapped facts and all that is built on them.
     """
 
     facts: DataFrame
@@ -70,7 +77,10 @@ class Lineage:
     lists: TableSource
     settings: Settings = DEFAULTS
     metrics: Sequence[str] | None = None
+    periods: Column | None = None
+    grains: Sequence[str] | None = None
     filed_before: date | None = None
+    narrow_early: bool = True
 
     @classmethod
     def of(cls, inputs: TableSource, settings: Settings = DEFAULTS) -> Lineage:
@@ -100,15 +110,24 @@ class Lineage:
 
     def for_periods(self, condition: Column) -> Lineage:
         """Narrow by a condition on ``period_start`` and ``period_end``."""
-        return replace(self, facts=self.facts.where(condition))
+        return replace(self, periods=condition)
 
     def for_flows(self) -> Lineage:
         """Narrow to figures over a period, leaving out the balances."""
         return self.for_periods(F.col("period_start").isNotNull())
 
     def for_years_and_balances(self) -> Lineage:
-        """Narrow to twelve-month periods and instants."""
-        return self.for_periods(F.col("period_start").isNull() | lasts(YEAR_DAYS))
+        """Narrow to fiscal years and instants."""
+        periods = F.col("period_start").isNull() | lasts(YEAR_DAYS)
+        return replace(self, periods=periods, grains=("annual", "instant"))
+
+    def with_companies(self) -> Lineage:
+        """For one plan that also has the company dimension, which needs all facts shuffled.
+
+        Narrowing after that shuffle lets Spark reuse it, where narrowing before would take a
+        second scan and a second shuffle.
+        """
+        return replace(self, narrow_early=False)
 
     def known_before(self, day: date) -> Lineage:
         """The warehouse as it would be built from the staged facts filed before a day."""
@@ -125,15 +144,20 @@ class Lineage:
     @cached_property
     def staged_facts(self) -> DataFrame:
         """One copy of each reported value, mapped or not."""
-        return self._stage(self.facts).union()
+        return self._place(self.facts).apply(staging.stage).union()
 
     @cached_property
     def reports(self) -> SkewSplit:
         """The mapped facts in place, for jobs that walk all the reports of a fact."""
         facts = self.facts
-        if self._mapped_tags is not None:
+        if self.narrow_early and self._mapped_tags is not None:
             facts = facts.where(F.col("concept").isin(self._mapped_tags))
-        return map_placed(self._stage(facts), self.concept_map)
+        if self.narrow_early and self.periods is not None:
+            facts = facts.where(self.periods)
+        mapped = map_placed(self._place(facts), self.concept_map)
+        if self.grains is None:
+            return mapped
+        return mapped.apply(lambda rows: rows.where(F.col("period_grain").isin(*self.grains)))
 
     @cached_property
     def mapped_facts(self) -> DataFrame:
@@ -200,10 +224,16 @@ class Lineage:
         """The screen with all its intermediate columns, but without names and sectors."""
         return screen.monthly_scores(self.screen_spans, self.settings)
 
+    @cached_property
+    def named_spans(self) -> DataFrame:
+        """The score spans with each company's name and sector."""
+        shared = self.with_companies()
+        return screen.with_company(shared.screen_spans, shared.dim_company)
+
     @cached_property
     def screening_monthly(self) -> DataFrame:
         """The monthly screen."""
-        return screen.monthly_screen(self.screen_spans, self.dim_company, self.settings)
+        return screen.monthly_screen(self.named_spans, self.settings)
 
     @cached_property
     def _tag_map(self) -> DataFrame:
@@ -216,8 +246,9 @@ class Lineage:
         rows = self._tag_map.select("source_concept").take(_SHORT_MAP_ROWS + 1)
         return [tag for (tag,) in rows] if len(rows) <= _SHORT_MAP_ROWS else None
 
-    def _stage(self, facts: DataFrame) -> SkewSplit:
-        staged = place(facts, self.hot_ciks).apply(staging.stage)
+    def _place(self, facts: DataFrame) -> SkewSplit:
+        placed = place(facts, self.hot_ciks)
         if self.filed_before is None:
-            return staged
-        return staged.apply(lambda rows: rows.where(F.col("filed_date") < self.filed_before))
+            return placed
+        was_known = F.col("filed_date") < self.filed_before
+        return placed.apply(lambda rows: staging.drop_copies(rows).where(was_known))

@@ -1,17 +1,20 @@
 """From the tags that companies use to standard metrics."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.identifiers import is_annual_report, surrogate_key
-from factvintage.functions.logic import first_label
+from factvintage.functions.logic import any_of, first_label
 from factvintage.functions.periods import QUARTER_DAYS, YEAR_DAYS, lasts
+from factvintage.models import staging
 from factvintage.operators.selection import keep_first
 from factvintage.operators.skew import flag_groups
 
 # A fact is one company's metric for one period. Filings report it again and again.
 FACT = ("cik", "metric", "period_start", "period_end")
 
+_TAG_PREFERENCE = ("concept_priority", "concept", "unit")
+
 
 def with_metric(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """The facts whose tag and unit are mapped, with their ``metric`` and ``concept_priority``."""
@@ -27,26 +30,40 @@ def flow_tags(concept_map: DataFrame) -> DataFrame:
     return concept_map.where((F.col("unit") == "USD") & (F.col("balance_type") == "duration"))
 
 
-def map_concepts(staged: DataFrame, concept_map: DataFrame, hot: bool = False) -> DataFrame:
+def map_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """One row per fact and filing, from the tag with the best priority, with its ``period_grain``.
 
-    Set ``hot`` if a single fact may have more reports than one task should take.
+    The facts may still hold copies: one sort of each fact's rows settles both the copies and the
+    tags. All rows of a fact meet in one task; ``map_hot_concepts`` avoids that.
     """
+    fact = Window.partitionBy(*FACT)
+    ranked = fact.orderBy("accession_number", *_TAG_PREFERENCE, *staging.copy_preference())
+
+    def changes(*columns: str) -> Column:
+        return any_of(~F.equal_null(name, F.lag(name).over(ranked)) for name in columns)
+
+    firsts = {"opens_filing": changes("accession_number"), "opens_tag": changes("concept", "unit")}
+    staged = with_metric(facts, concept_map).withColumns(firsts).where("opens_filing OR opens_tag")
+    flagged = staged.withColumn("in_10k", F.bool_or(is_annual_report(F.col("form"))).over(fact))
+    return _describe(flagged.where("opens_filing"))
+
+
+def map_hot_concepts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
+    """The rows of ``map_concepts``, for facts that may have any number of reports or copies."""
+    staged = with_metric(staging.drop_copies(facts), concept_map)
     flagged = flag_groups(
-        with_metric(staged, concept_map),
-        FACT,
-        "in_annual_report",
-        is_annual_report(F.col("form")),
-        spread_by=["accession_number"] if hot else [],
+        staged, FACT, "in_10k", is_annual_report(F.col("form")), spread_by=["accession_number"]
     )
-    filing = [*FACT, "accession_number"]
-    best = keep_first(flagged, filing, ["concept_priority", "concept", "unit"])
-    return best.select(
-        surrogate_key(*filing).alias("metric_fact_id"),
+    return _describe(keep_first(flagged, [*FACT, "accession_number"], _TAG_PREFERENCE))
+
+
+def _describe(winners: DataFrame) -> DataFrame:
+    classified = winners.withColumn("period_grain", _period_grain(F.col("in_10k")))
+    return staging.describe(classified, "metric", "concept_priority", "period_grain").select(
+        surrogate_key(*FACT, "accession_number").alias("metric_fact_id"),
         surrogate_key(*FACT).alias("fact_key"),
         "*",
-        _period_grain(F.col("in_annual_report")).alias("period_grain"),
-    ).drop("in_annual_report")
+    )
 
 
 def _period_grain(in_annual_report: Column) -> Column:

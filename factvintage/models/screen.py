@@ -99,10 +99,14 @@ def monthly_scores(spans: DataFrame, settings: Settings) -> DataFrame:
     return months.withColumn("days_since_fiscal_year_end", age)
 
 
-def monthly_screen(spans: DataFrame, companies: DataFrame, settings: Settings) -> DataFrame:
-    """The screen as published: one row per company and month-end, with name and sector."""
-    named = spans.join(companies.select("ticker", "company_name", "sector"), "ticker", "left")
-    return monthly_scores(named, settings).selectExpr(*SCREEN_COLUMNS)
+def with_company(spans: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add ``company_name`` and ``sector`` from the company dimension."""
+    return spans.join(companies.select("ticker", "company_name", "sector"), "ticker", "left")
+
+
+def monthly_screen(named_spans: DataFrame, settings: Settings) -> DataFrame:
+    """The screen as published, one row per company and month-end, from spans with their company."""
+    return monthly_scores(named_spans, settings).selectExpr(*SCREEN_COLUMNS)
 
 
 def last_month_only(spans: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,6 @@
 """From raw facts to staged facts: one company key, and one copy of each reported value."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.identifiers import is_amendment, surrogate_key
@@ -12,7 +12,7 @@ from factvintage.sources.validation import REPORTED_VALUE, accepted
 
 REGISTRANT = ("ticker", "filer_cik")
 
-_KEYED_COLUMNS = (
+KEYED_COLUMNS = (
     "ticker",
     "cik",
     "filer_cik",
@@ -67,29 +67,43 @@ def key_to_company(raw: DataFrame, registrants: DataFrame) -> DataFrame:
     return (
         lookup_join(facts, rekeyed, REGISTRANT, spread_by=("accession_number", "concept"))
         .withColumn("cik", F.coalesce("cik", "filer_cik"))
-        .selectExpr(*_KEYED_COLUMNS)
+        .selectExpr(*KEYED_COLUMNS)
     )
 
 
 def key_to_ticker(raw: DataFrame) -> DataFrame:
     """The accepted raw facts with the ticker for a cik, for jobs that have no predecessor list."""
     ticker = F.col("ticker")
-    return accepted(raw).withColumns({"cik": ticker, "filer_cik": ticker}).select(*_KEYED_COLUMNS)
+    return accepted(raw).withColumns({"cik": ticker, "filer_cik": ticker}).select(*KEYED_COLUMNS)
 
 
 def stage(keyed: DataFrame) -> DataFrame:
-    """Keep one copy of each reported value, and describe its period.
+    """The staged facts: one copy of each reported value, with its id and period described."""
+    return describe(drop_copies(keyed))
+
+
+def copy_preference() -> list[Column]:
+    """The order of a value's copies, the one to keep first.
 
     A copy with a calendar frame is preferred. All other columns break the remaining ties, so
     the choice never depends on the order of the input.
     """
-    preference = dict.fromkeys(("frame", "value", *_KEYED_COLUMNS))
-    order = [keyed[name].asc_nulls_last() for name in preference if name not in REPORTED_VALUE]
-    period_type = F.when(F.col("period_start").isNull(), "instant").otherwise("duration")
-    return keep_first(keyed, REPORTED_VALUE, order).select(
+    columns = dict.fromkeys(("frame", "value", *KEYED_COLUMNS))
+    return [F.asc_nulls_last(name) for name in columns if name not in REPORTED_VALUE]
+
+
+def drop_copies(keyed: DataFrame) -> DataFrame:
+    """Keep the preferred copy of each reported value."""
+    return keep_first(keyed, REPORTED_VALUE, copy_preference())
+
+
+def describe(keyed: DataFrame, *further: str) -> DataFrame:
+    """Select the columns of a staged fact, followed by any ``further`` ones."""
+    return keyed.select(
         surrogate_key(*REPORTED_VALUE).alias("fact_id"),
-        "*",
-        period_type.alias("period_type"),
+        *KEYED_COLUMNS,
+        F.expr("nvl2(period_start, 'duration', 'instant') AS period_type"),
         period_days().alias("duration_days"),
         is_amendment(F.col("form")).alias("is_amendment"),
+        *further,
     )

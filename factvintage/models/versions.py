@@ -19,13 +19,21 @@ def fact_history() -> WindowSpec:
     return Window.partitionBy(*FACT).orderBy("first_filed_date")
 
 
+def last_of_each_day(mapped: DataFrame) -> DataFrame:
+    """Thin hot facts to the reports that ``settle_days`` would keep, without gathering them."""
+    return keep_first(mapped, [*FACT, "filed_date"], [F.desc("accession_number")])
+
+
 def settle_days(mapped: DataFrame, settings: Settings) -> DataFrame:
     """One report per fact and filing day, marked where it starts a version.
 
     Of a day's filings, the one with the greatest accession number is taken as the last word.
+    All reports of a fact meet in one task, so pass hot facts through ``last_of_each_day`` first.
     """
     reports = mapped.selectExpr("filed_date", *FIGURE, "concept", "form", "accession_number")
-    daily = keep_first(reports, [*FACT, "filed_date"], [F.desc("accession_number")])
+    in_filing_order = Window.partitionBy(*FACT).orderBy("filed_date", "accession_number")
+    is_replaced = F.equal_null("filed_date", F.lead("filed_date").over(in_filing_order))
+    daily = reports.withColumn("replaced", is_replaced).where("NOT replaced").drop("replaced")
     marked = mark_changes(daily, FACT, "filed_date", settings.tolerance)
     return marked.select(surrogate_key(*FACT).alias("fact_key"), "*")
 
@@ -37,16 +45,16 @@ def build_versions(daily: DataFrame, settings: Settings) -> DataFrame:
     A version is a tag switch if it came under another tag than the one it replaced, and a scale
     error if the fact's current value lies a power of 1,000 away.
     """
-    history = fact_history()
+    history = Window.partitionBy(*FACT).orderBy("filed_date")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = collapse_versions(daily, FACT, "filed_date")
-    linked = runs.withColumnRenamed("filed_date", "first_filed_date").withColumns(
-        {
-            "previous_version_value": F.lag("value").over(history),
-            "previous_version_concept": F.lag("concept").over(history),
-            "current_value": F.last("value").over(whole_history),
-        }
-    )
+    linked = collapse_versions(
+        daily,
+        FACT,
+        "filed_date",
+        previous_version_value=F.lag("value").over(history),
+        previous_version_concept=F.lag("concept").over(history),
+        current_value=F.last("value").over(whole_history),
+    ).withColumnRenamed("filed_date", "first_filed_date")
     value = F.col("value")
     is_tag_switch = F.coalesce(F.col("concept") != F.col("previous_version_concept"), F.lit(False))
     is_scale_error = is_scale_shift(value, F.col("current_value"), settings.scale_log_tolerance)

@@ -83,21 +83,14 @@ class SkewSplit:
 
 
 def flag_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    condition: Column,
-    spread_by: Sequence[str] = (),
+    rows: DataFrame, keys: Sequence[str], name: str, condition: Column, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add a column that says whether any row of the group meets the condition.
+    """Add a column that says whether any row of a possibly hot group meets the condition.
 
-    Without ``spread_by`` this is a window over the group. With it, the group is salted by
-    those columns and only one partial answer per salt meets in a task.
+    The group is salted by the ``spread_by`` columns, and only one partial answer per salt meets
+    in a task.
     """
-    group = Window.partitionBy(*keys)
-    if not spread_by:
-        return rows.withColumn(name, F.bool_or(condition).over(group))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_GROUP_SALTS)))
     partial = salted.groupBy(*keys, "_salt").agg(F.bool_or(condition).alias(name))
-    answers = partial.withColumn(name, F.bool_or(name).over(group))
+    answers = partial.withColumn(name, F.bool_or(name).over(Window.partitionBy(*keys)))
     return join_null_safe(salted, answers, [*keys, "_salt"], "left").drop("_salt")

@@ -56,13 +56,14 @@ def mark_changes(daily: DataFrame, keys: Sequence[str], day: str, tolerance: flo
 
 
 def collapse_versions(
-    marked: DataFrame, keys: Sequence[str], day: str, delay_days: int = 1
+    marked: DataFrame, keys: Sequence[str], day: str, delay_days: int = 1, **further: Column
 ) -> DataFrame:
     """Keep the reports marked ``starts_version`` and describe the run that each begins.
 
     Adds ``version_number``, ``times_reported``, ``last_confirmed_date``, ``valid_from``,
     ``valid_to`` and ``is_current``. A run ends where the next begins, so its length and last
     day are read off the next starting report, with no aggregation and no second sort.
+    Any ``further`` columns are computed over the kept reports in the same pass.
     """
     series = Window.partitionBy(*keys).orderBy(day)
     whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -82,7 +83,7 @@ def collapse_versions(
     }
     starts = marked.withColumns(places).where("starts_version")
     return (
-        starts.withColumns(runs)
+        starts.withColumns(runs | further)
         .withColumn("is_current", F.col("valid_to").isNull())
         .drop(*places, "starts_version", "previous_report_value")
     )

@@ -213,7 +213,7 @@ class _Build:
 
     def _screening_monthly(self, fundamentals: DataFrame, companies: DataFrame) -> DataFrame:
         spans = screen.screen_spans(self._year_spans(fundamentals))
-        return screen.monthly_screen(spans, companies, self.settings)
+        return screen.monthly_screen(screen.with_company(spans, companies), self.settings)
 
     def _year_spans(self, fundamentals: DataFrame) -> DataFrame:
         return annual.year_spans(annual.value_spans(fundamentals, self.settings))

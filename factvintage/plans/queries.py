@@ -21,7 +21,6 @@ from factvintage.plans.incremental import (
     StagedFactsMerge,
     arrival_batches,
 )
-from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs
 from factvintage.sources.warehouse import Warehouse
@@ -76,9 +75,8 @@ def export_screen_latest(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the screen at its last month-end as CSV."""
-    lineage = Lineage.read(spark, data_dir, settings)
-    spans = last_month_only(lineage.screen_spans, settings)
-    rows = exports.screen_latest(materialize(monthly_screen(spans, lineage.dim_company, settings)))
+    spans = last_month_only(Lineage.read(spark, data_dir, settings).named_spans, settings)
+    rows = exports.screen_latest(monthly_screen(spans, settings))
     exports.publish(rows, Warehouse(spark, output), "screen_latest")
     return rows
 

@@ -27,6 +27,14 @@ def test_ordinary_companies_are_shuffled_once_up_to_their_fiscal_years(spark, sa
         assert unscalable not in scores
 
 
+def test_scores_and_company_names_share_one_pass_over_the_facts(spark, sample_dir, plan_of):
+    screen = Lineage.read(spark, sample_dir).screening_monthly
+    screen.toArrow()
+    final_plan = plan_of(screen).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \S*entity_name", final_plan)) == 1
+    assert re.search(r"ReusedExchange .* hashpartitioning\(cik#\d+, period_end", final_plan)
+
+
 def test_hot_companies_are_reduced_before_each_shuffle(spark, strained, awkward_dir, plan_of):
     hot_ciks = Lineage.read(strained, awkward_dir).hot_ciks
     assert "0000000001" in hot_ciks

@@ -67,10 +67,9 @@ def test_medians_and_percentiles_are_exact(session):
     )
 
 
-@pytest.mark.parametrize("spread_by", [[], ["id"]])
-def test_a_flag_reaches_the_whole_group(strained, spread_by):
+def test_a_flag_reaches_the_whole_group(strained):
     flagged = {key for key, number, _ in ROWS if number < 20}
-    rows = flag_groups(frame(strained, SCHEMA, ROWS), ["key"], "flag", F.col("id") < 20, spread_by)
+    rows = flag_groups(frame(strained, SCHEMA, ROWS), ["key"], "flag", F.col("id") < 20, ["id"])
     assert tuples(rows) == in_any_order((*row, row[0] in flagged) for row in ROWS)
 
 
