@@ -13,5 +13,6 @@ SELECT
     END AS pattern,
     count(*) AS balance_sheets, min(period_end) AS first_period, max(period_end) AS last_period
 FROM (SELECT * FROM balances WHERE metric = 'commercial_paper') p
-FULL JOIN (SELECT * FROM balances WHERE metric = 'short_term_borrowings') b USING (ticker, period_end)
+FULL JOIN (SELECT * FROM balances WHERE metric = 'short_term_borrowings') b
+    USING (ticker, period_end)
 GROUP BY ALL

@@ -1,7 +1,8 @@
 SELECT
     metric_fact_id, ticker, metric, period_end, filed_date, form, previous_value, value,
     abs(move) AS relative_change,
-    shown[1] || 'M -> ' || shown[2] || 'M (' || if(move > 0, '+', '') || shown[3] || '%)' AS revision
+    shown[1] || 'M -> ' || shown[2] || 'M (' || if(move > 0, '+', '') || shown[3] || '%)'
+        AS revision
 FROM (
     SELECT
         *,

@@ -1,10 +1,10 @@
 WITH picks AS (
     SELECT
         as_of_date, cik,
-        (row_number() OVER (PARTITION BY as_of_date ORDER BY f_score DESC, accruals_ratio, cik))::INTEGER
-            AS position
+        (row_number() OVER merit)::INTEGER AS position
     FROM @screening_monthly
     WHERE f_score_signals_available = 9 AND days_since_fiscal_year_end <= 550
+    WINDOW merit AS (PARTITION BY as_of_date ORDER BY f_score DESC, accruals_ratio, cik)
     QUALIFY position <= 20
 ), held AS (SELECT last_day(as_of_date + 1) AS as_of_date, cik, true AS was_held FROM picks)
 SELECT

@@ -19,5 +19,6 @@ SELECT version_id, cik, metric, period_end, value, is_derived, finding
 FROM (
     SELECT *, 'only_in_history' AS finding FROM seen ANTI JOIN replay USING (version_id)
     UNION ALL SELECT *, 'only_in_replay' FROM replay ANTI JOIN seen USING (version_id)
-    UNION ALL SELECT *, 'flagged_later' FROM seen SEMI JOIN replay USING (version_id) WHERE is_scale_error
+    UNION ALL
+    SELECT *, 'flagged_later' FROM seen SEMI JOIN replay USING (version_id) WHERE is_scale_error
 )

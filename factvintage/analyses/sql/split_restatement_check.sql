@@ -13,6 +13,7 @@ SELECT
 FROM shares v
 JOIN shares p ON p.fact_key = v.fact_key AND p.version_number = v.version_number - 1
 LEFT JOIN known s
-    ON s.ticker = v.ticker AND split_date > p.last_confirmed_date AND split_date <= v.first_filed_date
+    ON s.ticker = v.ticker
+    AND split_date > p.last_confirmed_date AND split_date <= v.first_filed_date
 WHERE NOT v.is_tag_switch
 GROUP BY v.version_id, v.ticker, v.period_end

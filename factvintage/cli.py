@@ -1,6 +1,6 @@
 """Load, build, test, maintain and query a point-in-time warehouse.
 
-Commands that run data tests exit with 1 if any test finds a violation.
+The exit code is 1 if a data test finds a violation, and 2 if an input is missing.
 """
 
 import argparse
@@ -45,6 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataTestError as failure:
         log.error("%s", failure)
         return 1
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
+        return 2
     return 0
 
 

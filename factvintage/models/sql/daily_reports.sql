@@ -8,8 +8,10 @@ WITH last_of_day AS (
     SELECT
         *,
         min(value) OVER day_before AS previous_report_value,
-        (abs(value - previous_report_value) > 0.0001 * greatest(abs(value), abs(previous_report_value)))
-            IS NOT FALSE AS starts_version
+        (
+            abs(value - previous_report_value)
+                > 0.0001 * greatest(abs(value), abs(previous_report_value))
+        ) IS NOT FALSE AS starts_version
     FROM last_of_day
     WINDOW day_before AS (
         PARTITION BY fact_key ORDER BY filed_date ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING

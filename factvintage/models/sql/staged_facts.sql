@@ -10,8 +10,9 @@ WITH owners AS (
     FROM @accepted_facts a LEFT JOIN owners USING (ticker)
 )
 SELECT
-    md5(concat(cik, '|', concept, '|', unit, '|', period_start, '|', period_end, '|', accession_number))
-        AS fact_id,
+    md5(concat(
+        cik, '|', concept, '|', unit, '|', period_start, '|', period_end, '|', accession_number
+    )) AS fact_id,
     *,
     if(period_start IS NULL, 'instant', 'duration') AS period_type,
     (period_end - period_start + 1)::INTEGER AS duration_days,

@@ -3,7 +3,8 @@ FROM (
     SELECT 'not_null' AS rule, *
     FROM (
         UNPIVOT (
-            SELECT count(*) - count(COLUMNS(['ticker', 'version_number', 'value', 'valid_from', 'is_current']))
+            SELECT count(*)
+                - count(COLUMNS(['ticker', 'version_number', 'value', 'valid_from', 'is_current']))
             FROM imported_versions
         ) ON * INTO NAME column_name VALUE violations
     )

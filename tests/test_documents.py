@@ -32,7 +32,8 @@ def test_only_complete_json_of_the_right_shape_is_readable(spark):
         f"\n {sound} \r\n",
         "{}",
         '{"cik": null, "facts": {"us-gaap": {"revenue": null}, "other": null}, "extra": [1]}',
-        '{"malformed": "a member like any other"}',
+        '{"malformed": "a member like any other", "extra": {"end": 5}, "entityName": null}',
+        body({**ENTRY, "start": None}, concept="label", unit="end"),
         body(None, {}, {**ENTRY, "val": 10**30}, cik="007"),
     ]
     unreadable = [
@@ -43,6 +44,10 @@ def test_only_complete_json_of_the_right_shape_is_readable(spark):
         body({**ENTRY, "val": float("nan")}),
         body({**ENTRY, "fy": "2022"}),
         body(ENTRY, cik="seven"),
+        body(ENTRY, {**ENTRY, "end": 20221231}),
+        body({"form": ["10-K"]}, taxonomy="other"),
+        '{"entityName": true}',
+        '{"facts": {"us-gaap": {"revenue": {"label" :\n 5}}}}',
     ]
     documents = [(f"{text}.json", text) for text in readable + unreadable]
     parsed = parse_documents(frame(spark, "filer_documents", documents))

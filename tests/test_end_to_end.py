@@ -185,6 +185,7 @@ def test_tags_are_searched_in_a_folder(spark, folder, capsys):
 
 
 def test_the_steps_also_run_one_by_one(spark, folder, warehouse, tmp_path):
+    assert command(warehouse, "ingest", "--documents", folder) == 2
     assert command(warehouse, "load-lists", "--lists", folder) == 0
     assert command(warehouse, "ingest", "--documents", folder) == 0
     assert command(warehouse, "ingest", "--documents", folder, "--keep-others") == 0
