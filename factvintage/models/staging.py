@@ -48,7 +48,7 @@ def resolve_registrants(counts: DataFrame, predecessors: DataFrame) -> DataFrame
 
     It is the ticker's smallest cik that is not listed as one of its predecessors, so a company's
     history stays in one piece when it reorganizes. Where only predecessors have filed, each
-    keeps its own number.
+    keeps its own number. The window runs over a ticker's registrants, not over their facts.
     """
     listed = predecessor_pairs(predecessors).toDF(*REGISTRANT).distinct()
     flagged = counts.join(listed.withColumn("is_former", F.lit(True)), list(REGISTRANT), "left")

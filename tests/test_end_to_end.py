@@ -80,10 +80,14 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def built(spark, folder, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
-    assert command(warehouse, "run", "--documents", folder, "--lists", folder) == 0
+    assert run_everything(warehouse, folder) == 0
     return warehouse
 
 
+def run_everything(warehouse, folder):
+    return command(warehouse, "run", "--documents", folder, "--lists", folder, "--run-id", "first")
+
+
 def command(warehouse, *arguments):
     return main([*arguments, "--warehouse", warehouse.root])
 
@@ -172,8 +176,12 @@ def test_an_analysis_takes_parameters_and_keeps_its_order(built):
         run_analysis("no_such_report", built)
 
 
-def test_exports_are_published_anew(built):
+def test_a_resumed_run_keeps_its_files_until_they_are_published_anew(built, folder):
     first = {current_export(built, name) for name in EXPORTS}
+    assert run_everything(built, folder) == 0
+    assert {current_export(built, name) for name in EXPORTS} == first
+    assert built.table("raw_facts").load_number() == 1
+
     assert command(built, "export") == 0
     assert first.isdisjoint(current_export(built, name) for name in EXPORTS)
 
