@@ -1,10 +1,4 @@
-"""The models wired together, straight from the raw facts, with nothing stored in between.
-
-Every step from staging to a fiscal year's spans groups by at least the company and the period
-end. The rows of ordinary companies are therefore shuffled once, on those two, and all steps run
-in place. The rows of hot companies are left spread out: each step then reduces them on the map
-side and shuffles on its own full key, until one report per fact and day is left.
-"""
+"""The models wired together, straight from the raw facts, with nothing stored in between."""
 
 from __future__ import annotations
 
@@ -17,13 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factvintage.functions.periods import YEAR_DAYS, lasts
-from factvintage.models import annual, derived, dimensions, mapping, screen, staging, versions
+from factvintage.models import annual, derived, dimensions, screen, staging
 from factvintage.models.fundamentals import (
     VERSION_COLUMNS,
     build_fundamentals,
     reported_fundamentals,
 )
-from factvintage.operators.skew import SkewSplit, hot_keys
+from factvintage.models.placement import (
+    hot_companies,
+    map_placed,
+    place,
+    settle_placed,
+    version_placed,
+)
+from factvintage.operators.skew import SkewSplit
 from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs, TableSource
@@ -31,45 +32,17 @@ from factvintage.sources.inputs import Inputs, TableSource
 _SHORT_MAP_ROWS = 2000
 
 
-def hot_companies(registrants: DataFrame) -> list[str]:
-    """The ciks that have more rows for a single period end than one task should take."""
-    return hot_keys(registrants, F.col("cik"), weight="raw_rows", peak="peak_rows")
-
-
-def place(facts: DataFrame, hot_ciks: Sequence[str]) -> SkewSplit:
-    """Bring together the rows of each ordinary company and period end; set hot companies apart."""
-    split = SkewSplit.of(facts, F.col("cik"), hot_ciks)
-    return SkewSplit(split.ordinary.repartition("cik", "period_end"), split.hot)
-
-
-def map_placed(facts: SkewSplit, concept_map: DataFrame) -> SkewSplit:
-    """Map both parts of the facts, each by the plan that suits it."""
-    return facts.apply(
-        lambda rows: mapping.map_concepts(rows, concept_map),
-        lambda rows: mapping.map_hot_concepts(rows, concept_map),
-    )
-
-
-def settle_placed(mapped: SkewSplit, settings: Settings) -> SkewSplit:
-    """Cut both parts of the mapped facts to daily reports."""
-    return mapped.apply(
-        lambda rows: versions.settle_days(rows, settings),
-        lambda rows: versions.settle_days(versions.last_of_each_day(rows), settings),
-    )
-
-
-def version_placed(mapped: SkewSplit, settings: Settings) -> SkewSplit:
-    """Version both parts of the mapped facts."""
-    daily = settle_placed(mapped, settings)
-    return daily.apply(lambda rows: versions.build_versions(rows, settings))
-
-
 @dataclass(frozen=True)
 class Lineage:
     """The warehouse's tables as plans over one set of facts. ``lineage[name]`` gives one.
 
     Narrow a lineage to the metrics and periods that a job needs, and the other facts are dropped
     before the shuffle. That affects the mapped facts and all that is built on them.
+
+    Attributes:
+        facts: The accepted raw facts under their company's cik, copies included.
+        hot_ciks: The companies that take the plans for hot groups.
+        lists: Where to find ``concept_map`` and ``company_universe``.
     """
 
     facts: DataFrame
@@ -167,7 +140,7 @@ class Lineage:
     @cached_property
     def daily_reports(self) -> DataFrame:
         """One row per fact and filing day."""
-        return self.reports.apply(lambda rows: versions.settle_days(rows, self.settings)).union()
+        return settle_placed(self.reports, self.settings).union()
 
     @cached_property
     def fact_versions(self) -> DataFrame:

@@ -7,14 +7,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.models import annual, derived, dimensions, screen
 from factvintage.models.fundamentals import build_fundamentals
-from factvintage.models.lineage import Lineage, map_placed, place, version_placed
+from factvintage.models.lineage import Lineage
+from factvintage.models.placement import map_placed, place, version_placed
 from factvintage.operators.joins import broadcast_if_small
+from factvintage.plans.concurrency import submit
 from factvintage.plans.exports import publish_all
 from factvintage.quality.rules import Rule
 from factvintage.quality.suite import (
@@ -142,11 +143,7 @@ class _Build:
     def run(self) -> BuildResult:
         steps, rules = self.steps(), table_rules(self.settings)
         with ThreadPoolExecutor(2 * len(steps)) as pool:
-
-            def start(work: Callable, *arguments: object) -> Future:
-                in_callers_job_group = inheritable_thread_target(self.warehouse.spark)
-                return pool.submit(in_callers_job_group(work), *arguments)
-
+            start = partial(submit, pool, self.warehouse.spark)
             quarantine = start(self._store, "rejected_facts", self._rejected_facts)
             for name, *recipe in steps:
                 self.tables[name] = start(self._store, name, *recipe)

@@ -1,6 +1,7 @@
 """The three CSV files behind the dashboard."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from factvintage.functions.logic import first_label
 from factvintage.functions.numbers import BILLION
 from factvintage.models.screen import NO_SECTOR, SIGNALS
 from factvintage.operators.selection import in_order
+from factvintage.plans.concurrency import run_together
 from factvintage.sources.commits import list_commits, new_label, write_commit
 from factvintage.sources.csv_files import csv_writer, read_csv
 from factvintage.sources.warehouse import Warehouse
@@ -124,10 +126,14 @@ def current_export(warehouse: Warehouse, name: str) -> str:
 
 def publish_all(warehouse: Warehouse, label: str | None = None) -> dict[str, str]:
     """Publish the exports that the labelled run has not finished, and return all their folders."""
-    for name, (export, table) in EXPORTS.items():
+
+    def publish_if_due(name: str) -> None:
+        export, table = EXPORTS[name]
         editions = list_commits(warehouse.spark, warehouse.export_folder(name))
         if not editions or editions[-1].label != label:
             publish(export(warehouse[table]), warehouse, name, label)
+
+    run_together(warehouse.spark, *(partial(publish_if_due, name) for name in EXPORTS))
     return {name: current_export(warehouse, name) for name in EXPORTS}
 
 

@@ -35,11 +35,12 @@ def test_scores_and_company_names_share_one_pass_over_the_facts(spark, sample_di
     assert re.search(r"ReusedExchange .* hashpartitioning\(cik#\d+, period_end", final_plan)
 
 
-def test_hot_companies_are_reduced_before_each_shuffle(spark, strained, awkward_dir, plan_of):
+@pytest.mark.parametrize("table", ["daily_reports", "fact_versions"])
+def test_hot_facts_are_reduced_before_each_shuffle(spark, strained, awkward_dir, plan_of, table):
     hot_ciks = Lineage.read(strained, awkward_dir).hot_ciks
     assert "0000000001" in hot_ciks
     lineage = replace(Lineage.read(spark, awkward_dir), hot_ciks=hot_ciks)
-    plan = re.sub(r"#\d+", "", plan_of(lineage.fact_versions))
+    plan = re.sub(r"#\d+", "", plan_of(lineage[table]))
     assert set(re.findall(r"WindowGroupLimit \[(.*?)\].*, Partial", plan)) == {
         "cik, concept, unit, period_start, period_end, accession_number",
         "cik, metric, period_start, period_end, accession_number",
