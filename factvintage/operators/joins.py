@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from factvintage.functions.logic import all_of
 
@@ -16,9 +16,10 @@ _LOOKUP_SALTS = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of flat rows against the broadcast limit. This runs a job."""
+    """Measure a table against the broadcast limit. This runs a job."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    varying = (StringType, ArrayType, MapType, StructType)
+    texts = [rows[f.name].cast("string") for f in rows.schema if isinstance(f.dataType, varying)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
