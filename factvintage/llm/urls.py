@@ -7,7 +7,7 @@ template is rejected if its labels, smoothed towards those of its ancestors, are
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factvintage.llm.tables import join_groups, stored, with_fields
@@ -65,8 +65,7 @@ def filter_urls(
     addresses = rows.groupBy(*_ADDRESS).agg(
         F.count("*").alias("n_rows"), F.bool_or("is_bad").alias("is_bad")
     )
-    addresses = stored(_with_rules(addresses, rules))
-    shaped = stored(addresses.join(_shapes(addresses, min_support), _ADDRESS))
+    shaped = stored(_with_shapes(_with_rules(addresses, rules), min_support))
     shapes = stored(
         shaped.groupBy("host", "shape").agg(
             F.count("*").alias("n_rows"),
@@ -74,7 +73,7 @@ def filter_urls(
             F.count_if("is_bad").alias("n_bad"),
         )
     )
-    templates = stored(_with_purity(stored(_merge_branches(shapes, min_z)), smoothing))
+    templates = stored(_with_purity(_merge_branches(shapes, min_z), smoothing))
     judged = join_groups(shaped.withColumnRenamed("n_rows", "pages"), templates, ["host", "shape"])
     judged = judged.withColumn("n_rows", F.col("pages")).drop("is_bad", "shape", "pages")
     learned = F.when(F.col("purity") >= min_purity, BLOCK).otherwise(ALLOW)
@@ -103,70 +102,76 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _steps(rows: DataFrame, path: str) -> DataFrame:
-    """A row for each ``segment`` of a path, with the ids of its ``node`` and ``parent``.
+def _steps(rows: DataFrame, path: str, *counts: str) -> DataFrame:
+    """A row for each ``segment`` of a path, with an id for that ``step`` within its host.
 
     ``route`` identifies the input row, whose columns are in ``own`` at depth 0 only. That is the
     root, as a path begins with a slash.
     """
-    steps = rows.select(
-        F.md5(F.to_json(F.struct("*"))).alias("route"), F.struct("*").alias("own")
-    ).select("*", F.posexplode(F.split(f"own.{path}", "/")).alias("depth", "segment"))
-    carried = [F.col("own")[name].alias(name) for name in _COUNTS if name in rows.columns]
-    step = F.xxhash64("own.host", "depth", "segment").alias("step")
-    own = F.when(F.col("depth") == 0, F.col("own")).alias("own")
-    downwards = Window.partitionBy("route").orderBy("depth")
-    return (
-        steps.select("route", "depth", "segment", step, own, *carried)
-        .withColumn("node", F.bit_xor("step").over(downwards))
-        .withColumn("parent", F.coalesce(F.lag("node").over(downwards), F.bitwise_not("node")))
+    routes = rows.select(F.md5(F.to_json(F.struct("*"))).alias("route"), F.struct("*").alias("own"))
+    steps = routes.select("*", F.posexplode(F.split(f"own.{path}", "/")).alias("depth", "segment"))
+    return steps.select(
+        "route",
+        "depth",
+        "segment",
+        F.xxhash64("own.host", "depth", "segment").alias("step"),
+        F.when(F.col("depth") == 0, F.col("own")).alias("own"),
+        *(f"own.{name}" for name in counts),
     )
 
 
-def _folded(steps: DataFrame, value: Column) -> DataFrame:
-    """Back to one row per route, with a value of each step in ``values``, from the root down."""
-    ordered = F.sort_array(F.collect_list(F.struct("depth", value.alias("value"))))
-    routes = steps.groupBy("route").agg(F.max("own").alias("own"), ordered["value"].alias("values"))
-    return routes.select("own.*", "values")
+def _nodes(rows: DataFrame, path: str) -> DataFrame:
+    """The steps of each path, with the counts of all the paths that run through the same node."""
+    node = F.bit_xor("step").over(_downwards())
+    steps = stored(_steps(rows, path, *_COUNTS).withColumn("node", node))
+    totals = steps.groupBy("node").agg(
+        F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in _COUNTS)
+    )
+    return join_groups(steps.drop(*_COUNTS), stored(totals), ["node"])
 
 
-def _totals(steps: DataFrame, key: str) -> DataFrame:
-    """Add to each step the counts of all steps with the same key, as ``<key>_<count>``."""
-    sums = [F.sum(name).alias(f"{key}_{name}") for name in _COUNTS]
-    groups = stored(steps.groupBy(key).agg(F.count("*").alias("n_rows"), *sums))
-    return join_groups(steps, groups, [key]).withColumnRenamed("n_rows", f"{key}_n_rows")
+def _downwards() -> WindowSpec:
+    return Window.partitionBy("route").orderBy("depth")
 
 
-def _shapes(addresses: DataFrame, min_support: int) -> DataFrame:
-    """Each address's ``shape``: its path with identifiers and rare segments as wildcards."""
-    masked = F.regexp_replace("path", _IDENTIFIER, _WILDCARD).alias("masked")
-    steps = stored(_steps(addresses.select(*_ADDRESS, masked), "masked").drop("node", "parent"))
+def _folded(steps: DataFrame, value: Column) -> DataFrame:
+    """Back to one row per route, with a value of each step in ``values``, from the root down."""
+    values = F.sort_array(F.collect_list(F.struct("depth", "value")))["value"].alias("values")
+    routes = steps.withColumn("value", value).groupBy("route")
+    return routes.agg(F.max("own").alias("own"), values).select("own.*", "values")
+
+
+def _with_shapes(addresses: DataFrame, min_support: int) -> DataFrame:
+    """Add each address's ``shape``: its path with identifiers and rare segments as wildcards."""
+    masked = addresses.withColumn("shape", F.regexp_replace("path", _IDENTIFIER, _WILDCARD))
+    steps = stored(_steps(masked, "shape"))
     support = steps.groupBy("step").agg(F.count("*").alias("n_rows"))
     common = stored(support.where(F.col("n_rows") >= min_support))
     is_literal = F.col("n_rows").isNotNull() | (F.col("segment") == "")
     segment = F.when(is_literal, F.col("segment")).otherwise(_WILDCARD)
     folded = _folded(join_groups(steps, common, ["step"], "left"), segment)
-    return folded.select(*_ADDRESS, F.array_join("values", "/").alias("shape"))
+    return folded.withColumn("shape", F.array_join("values", "/")).drop("values")
 
 
 def _merge_branches(shapes: DataFrame, min_z: float) -> DataFrame:
-    """Add each shape's ``template``, by a two-proportion test of each branch against its siblings."""
-    steps = _totals(stored(_totals(stored(_steps(shapes, "shape")), "node")), "parent")
-    labelled, bad = F.col("node_n_labelled"), F.col("node_n_bad")
-    others, others_bad = F.col("parent_n_labelled") - labelled, F.col("parent_n_bad") - bad
-    pooled = F.try_divide("parent_n_bad", "parent_n_labelled")
-    variance = pooled * (1 - pooled) * F.try_divide(labelled + others, 1.0 * labelled * others)
-    z = F.try_divide(F.try_divide(bad, labelled) - F.try_divide(others_bad, others), F.sqrt(variance))
-    has_no_sibling = F.col("node_n_rows") == F.col("parent_n_rows")
-    stays_apart = has_no_sibling | (F.abs(z) >= min_z)
-    folded = _folded(steps, F.when(stays_apart, F.col("segment")).otherwise(_WILDCARD))
+    """Add each shape's ``template``, by testing each branch against the rest of its parent."""
+    labelled, bad = map(F.col, _COUNTS)
+    all_routes, all_labelled, all_bad = (
+        F.lag(name).over(_downwards()) for name in ("n_rows", *_COUNTS)
+    )
+    others, pooled = all_labelled - labelled, F.try_divide(all_bad, all_labelled)
+    variance = pooled * (1 - pooled) * F.try_divide(all_labelled, 1.0 * labelled * others)
+    difference = F.try_divide(bad, labelled) - F.try_divide(all_bad - bad, others)
+    has_no_sibling = F.col("n_rows") == F.coalesce(all_routes, "n_rows")
+    stays_apart = has_no_sibling | (F.try_divide(F.abs(difference), F.sqrt(variance)) >= min_z)
+    segment = F.when(stays_apart, F.col("segment")).otherwise(_WILDCARD)
+    folded = _folded(_nodes(shapes, "shape"), segment)
     return folded.withColumn("template", F.array_join("values", "/")).drop("values")
 
 
 def _with_purity(templates: DataFrame, smoothing: float) -> DataFrame:
-    """Estimate the bad share from the root down. Each label counts once, where it leaves the way."""
-    steps = _totals(stored(_steps(templates, "template")), "node")
-    folded = _folded(steps, F.struct(*(F.col(f"node_{name}").alias(name) for name in _COUNTS)))
+    """Estimate the bad share from the root down. A label counts once, where it leaves the way."""
+    folded = _folded(_nodes(templates, "template"), F.struct(*_COUNTS))
 
     def leaving(name: str, depth: Column) -> Column:
         return F.get("values", depth)[name] - F.coalesce(F.get("values", depth + 1)[name], F.lit(0))
