@@ -113,9 +113,10 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     is_links = F.col("link_chars") > _MAX_LINK_SHARE * F.col("chars")
     is_links &= ~F.col("heading").eqNullSafe(1)
     is_template = (recurs | is_links) & (~F.col("in_article") | is_notice)
-    is_content = ~is_template & ~F.col("is_furniture")
+    slots = slots.withColumn("is_template", is_template)
 
-    containers = slots.where(is_content).select("*", F.posexplode("regions").alias("depth", "region"))
+    content = slots.where("NOT is_template AND NOT is_furniture")
+    containers = content.select("*", F.posexplode("regions").alias("depth", "region"))
     weight, heading = F.sum("unique_chars"), F.min("heading")
     is_main = weight > _REGION_SHARE * F.max(weight).over(host)
     is_main &= heading.eqNullSafe(F.min(heading).over(host))
@@ -123,7 +124,7 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     innermost_first = F.sort_array(F.collect_list(F.struct("depth", "region")), asc=False)
     regions = main.groupBy("host").agg(innermost_first["region"].alias("regions"))
     constants = slots.groupBy("host").agg(
-        F.collect_list(F.when(is_template, F.col("slot"))).alias("template"),
+        F.collect_list(F.when(F.col("is_template"), F.col("slot"))).alias("template"),
         F.flatten(F.collect_list("fixed")).alias("fixed"),
     )
     return constants.join(regions, "host", "left")
