@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factvintage.models.derived import trusted
 from factvintage.operators.formulas import with_formulas
-from factvintage.operators.intervals import each_month_end, snap_to_month_ends, split_at_changes
+from factvintage.operators.intervals import each_month_end, snap_to_month_ends, split_at_month_ends
 from factvintage.settings import Settings
 
 # The metrics that get a column, from the income statement to the balance sheet.
@@ -45,7 +45,7 @@ _SHORT_TERM = "coalesce(short_term_borrowings, commercial_paper, 0)"
 
 # The ways to arrive at net income and total debt by their labels, the preferred one first.
 _INCOME_SOURCES = {"net_income": "net_income", "net_income_incl_nci": "net_income_incl_nci"}
-_DEBT_SOURCES = {
+DEBT_SOURCES = {
     "long_term_debt_incl_current": f"long_term_debt_incl_current + {_SHORT_TERM}",
     "noncurrent_plus_current": f"long_term_debt + nvl(long_term_debt_current, 0) + {_SHORT_TERM}",
     "company_reported_total": "total_debt_reported",
@@ -86,7 +86,7 @@ def year_spans(values: DataFrame) -> DataFrame:
     """One wide row per company, fiscal year and span in which none of its values changed."""
     year = ("cik", "fiscal_year_end")
     wide = (
-        split_at_changes(values, year)
+        split_at_month_ends(values, year)
         .groupBy(*year, "valid_from", "valid_to")
         .agg(F.min("ticker").alias("ticker"), *metric_columns(METRICS))
     )
@@ -104,7 +104,7 @@ def _fallbacks() -> dict[str, str]:
     return {
         "short_term_debt": _SHORT_TERM,
         **_first_known("net_income_used", "net_income_basis", _INCOME_SOURCES),
-        **_first_known("total_debt", "total_debt_source", _DEBT_SOURCES),
+        **_first_known("total_debt", "total_debt_source", DEBT_SOURCES),
     }
 
 

@@ -13,7 +13,7 @@ from factvintage.operators.intervals import (
     each_month_end,
     last_month_end,
     snap_to_month_ends,
-    split_at_changes,
+    split_at_month_ends,
 )
 from factvintage.session import materialize
 from factvintage.settings import Settings
@@ -86,7 +86,7 @@ def screen_spans(years: DataFrame) -> DataFrame:
     ``prior_<ratio>``, the signals and the score.
     """
     reporting = years.where("coalesce(revenue, net_income_used) IS NOT NULL")
-    latest = _latest_with_prior(split_at_changes(reporting, ["cik"]))
+    latest = _latest_with_prior(split_at_month_ends(reporting, ["cik"]))
     signals = {name: f"int({comparison})" for name, comparison in SIGNALS.items()}
     scored = with_formulas(with_formulas(latest, _LATEST_RATIOS | signals), _SCORES)
     return scored.withColumn("net_income", F.col("net_income_used"))

@@ -34,6 +34,37 @@ def split_at_changes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Afterwards two windows of a group are either equal or disjoint, so grouping by the keys and
     ``valid_from`` gathers exactly the rows that hold at the same time.
+
+    The edges of all windows are ranked as rows. Each window then expands to its range of ranks,
+    and a sort by rank puts every piece next to the edges that give it its dates.
+    """
+    group = Window.partitionBy(*keys)
+    carried = [name for name in rows.columns if name not in ("valid_from", "valid_to")]
+    edge = F.array("valid_from", F.coalesce("valid_to", F.lit(date.max)))
+    edges = rows.select("*", F.posexplode(edge).alias("_is_end", "_edge")).select(
+        *keys, "valid_to", "_edge", F.when(F.col("_is_end") == 0, F.struct(*carried)).alias("_row")
+    )
+    ranked = edges.withColumn("_rank", F.dense_rank().over(group.orderBy("_edge")))
+    end_rank = F.max("_rank").over(Window.partitionBy(*keys, "valid_to"))
+    last_rank = F.when(F.col("_row").isNull(), F.col("_rank")).otherwise(end_rank - 1)
+    pieces = ranked.withColumn("_last", last_rank).select(
+        "*", F.explode(F.sequence("_rank", "_last")).alias("_piece")
+    )
+
+    def edge_at(step: int) -> Column:
+        own_edge = F.when(F.col("_piece") == F.col("_rank"), F.col("_edge"))
+        return F.max(own_edge).over(group.orderBy("_piece").rangeBetween(step, step))
+
+    dates = {"valid_from": edge_at(0), "valid_to": F.nullif(edge_at(1), F.lit(date.max))}
+    return pieces.withColumns(dates).where("_row IS NOT NULL").select(
+        *(name if name in keys else F.col("_row")[name].alias(name) for name in carried), *dates
+    )
+
+
+def split_at_month_ends(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``split_at_changes`` in one sort, for windows that are snapped to month-ends.
+
+    Each row sees all the cuts of its group, which is cheap only because a year has twelve at most.
     """
     group = Window.partitionBy(*keys)
     edges = (F.collect_set(edge).over(group) for edge in ("valid_from", "valid_to"))
