@@ -5,4 +5,4 @@ SELECT
     is_scale_error IS TRUE AS is_scale_error,
     annual_version_id IS NOT NULL AS is_derived
 FROM (@fact_versions UNION ALL BY NAME @q4_derived_versions)
-WHERE period_grain NOT IN ('year_to_date', 'trailing_twelve_months')
+WHERE period_grain IN ('annual', 'quarter', 'instant')

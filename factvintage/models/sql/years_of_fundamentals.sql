@@ -15,23 +15,21 @@ SELECT
     *,
     coalesce(short_term_borrowings, commercial_paper, 0) AS short_term_debt,
     coalesce(net_income, net_income_incl_nci) AS net_income_used,
-    ['net_income', 'net_income_incl_nci'][
-        list_position([net_income NOTNULL, net_income_incl_nci NOTNULL], true)
-    ] AS net_income_basis,
+    CASE
+        WHEN net_income NOTNULL THEN 'net_income'
+        WHEN net_income_incl_nci NOTNULL THEN 'net_income_incl_nci'
+    END AS net_income_basis,
     coalesce(
         long_term_debt_incl_current + short_term_debt,
         long_term_debt + coalesce(long_term_debt_current, 0) + short_term_debt,
         total_debt_reported,
         long_term_debt_incl_leases + short_term_debt
     ) AS total_debt,
-    [
-        'long_term_debt_incl_current', 'noncurrent_plus_current', 'company_reported_total',
-        'incl_finance_leases'
-    ][
-        list_position([
-            long_term_debt_incl_current NOTNULL, long_term_debt NOTNULL,
-            total_debt_reported NOTNULL, long_term_debt_incl_leases NOTNULL
-        ], true)
-    ] AS total_debt_source
+    CASE
+        WHEN long_term_debt_incl_current NOTNULL THEN 'long_term_debt_incl_current'
+        WHEN long_term_debt NOTNULL THEN 'noncurrent_plus_current'
+        WHEN total_debt_reported NOTNULL THEN 'company_reported_total'
+        WHEN long_term_debt_incl_leases NOTNULL THEN 'incl_finance_leases'
+    END AS total_debt_source
 FROM (SELECT cik, min(ticker) AS ticker, as_of_date, fiscal_year_end FROM known GROUP BY ALL)
 JOIN wide USING (cik, as_of_date, fiscal_year_end)
