@@ -1,18 +1,19 @@
 """Which tags measure the same thing, judged by filings that report both.
 
 A statement is what one filing says about one period in one unit; it has each tag of the taxonomy
-once at most. Its tags are never paired each with each. Agreeing values are found as neighbours
-in sorted order, and co-occurrences are counted only for the pairs that will be reported.
+once at most. Its tags are never paired each with each. Agreeing values are found by a join on
+bands of magnitude, and co-occurrences are counted only for the pairs that will be reported.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.analyses.tags import tag_metrics
 from factvintage.functions.numbers import differs
 from factvintage.operators.graphs import connected_components
+from factvintage.operators.joins import join_null_safe, lookup_join
 from factvintage.session import materialize
 
 _STATEMENT = ("cik", "accession_number", "unit", "period_start", "period_end")
@@ -21,16 +22,16 @@ _PAIR = ["concept_a", "concept_b"]
 
 def pair_agreement(staged: DataFrame, concept_map: DataFrame, tolerance: float) -> DataFrame:
     """How often two tags meet and agree, for the pairs that ever agree or share a metric."""
-    layouts = materialize(_layouts(staged.where(F.col("value") != 0), tolerance))
-    agreeing = layouts.select(F.inline("agreeing"), "statements")
-    agreements = agreeing.groupBy(*_PAIR).agg(F.sum("statements").alias("agreements"))
+    values = materialize(staged.where("value != 0").select(*_STATEMENT, "concept", "value"))
+    layouts = materialize(_layouts(values))
+    agreements = _agreeing(values, tolerance).groupBy(*_PAIR).agg(F.count("*").alias("agreements"))
     pairs = agreements.join(_mapped_pairs(concept_map), _PAIR, "full").fillna(
         {"agreements": 0, "same_metric": False}
     )
     members = layouts.select("layout", "cik", "statements", F.explode("concepts").alias("concept"))
+    searches = materialize(_from_rarer_tag(pairs, members.groupBy("concept").count()))
     meetings = (
-        _from_rarer_tag(pairs, members.groupBy("concept").count())
-        .join(members, "concept")
+        lookup_join(members, searches, ["concept"], spread_by=["layout"])
         .join(members.select("layout", F.col("concept").alias("partner")), ["layout", "partner"])
     )
     counted = meetings.groupBy(*_PAIR, "same_metric", "agreements").agg(
@@ -68,33 +69,25 @@ def equivalent_tags(
     )
 
 
-def _layouts(values: DataFrame, tolerance: float) -> DataFrame:
-    """Count each company's ``statements`` that have the same tags and the same agreeing pairs.
-
-    Companies keep their layout from filing to filing, so this is far smaller than the facts.
-    """
+def _agreeing(values: DataFrame, tolerance: float) -> DataFrame:
+    """A row for each two tags whose values agree in a statement."""
     # Two values that agree fall into the same logarithmic band or into neighbouring ones.
     band_width = max(-2 * math.log1p(-tolerance), 1e-9)
     band = F.floor(F.ln(F.abs("value")) / band_width)
-    nearby = Window.partitionBy(*_STATEMENT).orderBy(band).rangeBetween(-1, 1)
-    concept = F.col("concept")
-
-    def agrees(other: Column) -> Column:
-        return (concept < other["concept"]) & ~differs(F.col("value"), other["value"], tolerance)
-
-    def paired(other: Column) -> Column:
-        return F.struct(concept.alias("concept_a"), other["concept"].alias("concept_b"))
-
-    statements = (
-        values.withColumn("near", F.collect_list(F.struct(concept, "value")).over(nearby))
-        .withColumn("pairs", F.transform(F.filter("near", agrees), paired))
-        .groupBy(*_STATEMENT)
-        .agg(
-            F.sort_array(F.collect_list(concept)).alias("concepts"),
-            F.sort_array(F.flatten(F.collect_list("pairs"))).alias("agreeing"),
-        )
-    )
-    alike = statements.groupBy("cik", "concepts", "agreeing")
+    first = values.withColumn("band", band).toDF(*_STATEMENT, "concept_a", "a", "band")
+    second = values.withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
+    second = second.toDF(*_STATEMENT, "concept_b", "b", "band")
+    near = join_null_safe(first, second, [*_STATEMENT, "band"], "inner")
+    return near.where("concept_a < concept_b").where(~differs(F.col("a"), F.col("b"), tolerance))
+
+
+def _layouts(values: DataFrame) -> DataFrame:
+    """Count each company's ``statements`` that have the same tags.
+
+    Companies keep their layout from filing to filing, so this is far smaller than the facts.
+    """
+    concepts = F.sort_array(F.collect_list("concept")).alias("concepts")
+    alike = values.groupBy(*_STATEMENT).agg(concepts).groupBy("cik", "concepts")
     layouts = alike.agg(F.count("*").alias("statements"))
     return layouts.withColumn("layout", F.monotonically_increasing_id())
 
