@@ -15,6 +15,7 @@ from factvintage.functions.periods import (
 from factvintage.models.mapping import FACT, flow_tags
 from factvintage.models.versions import FIGURE
 from factvintage.operators.intervals import join_overlapping
+from factvintage.session import materialize
 
 
 def trusted(versions: DataFrame) -> DataFrame:
@@ -30,10 +31,19 @@ def flows(versions: DataFrame, concept_map: DataFrame) -> DataFrame:
 def fourth_quarters(versions: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Versions of the fourth quarter, which has no report of its own: the year less nine months."""
     is_annual = F.col("period_grain") == "annual"
-    quarters = (
+    return as_fourth_quarters(
         _unreported_quarters(versions, concept_map, is_annual, lasts(NINE_MONTH_DAYS))
-        .withColumn("version_id", surrogate_key("long_version_id", "short_version_id"))
-        .withColumns({"period_grain": F.lit("quarter"), "derivation": F.lit("q4")})
+    )
+
+
+def as_fourth_quarters(differences: DataFrame) -> DataFrame:
+    """Give the differences of years and nine months their ids and version numbers."""
+    quarters = differences.withColumns(
+        {
+            "version_id": surrogate_key("long_version_id", "short_version_id"),
+            "period_grain": F.lit("quarter"),
+            "derivation": F.lit("q4"),
+        }
     )
     history = Window.partitionBy("cik", "metric", "period_end").orderBy("valid_from", "version_id")
     return quarters.withColumn("version_number", F.row_number().over(history)).select(
@@ -72,6 +82,7 @@ def interim_quarters(versions: DataFrame, concept_map: DataFrame) -> DataFrame:
 def trailing_years(fundamentals: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Versions of the sum of any four consecutive quarters. A missing quarter breaks the chain."""
     quarters = flows(trusted(fundamentals), concept_map).where(F.col("period_grain") == "quarter")
+    quarters = materialize(quarters.select("version_id", *FACT, "value", "valid_from", "valid_to"))
     continues = _same("cik", "metric") & (
         F.date_add("left.period_end", 1) == F.col("right.period_start")
     )
@@ -109,15 +120,9 @@ def ratios(fundamentals: DataFrame, numerator: str, denominator: str) -> DataFra
     )
 
 
-def _unreported_quarters(
-    versions: DataFrame, concept_map: DataFrame, is_long: Column, is_short: Column
-) -> DataFrame:
-    """Differences of two periods with one start that end a quarter apart.
-
-    A quarter that the company has ever reported itself is left out.
-    """
-    usable = flows(trusted(versions), concept_map)
-    differences = join_overlapping(
+def quarter_differences(usable: DataFrame, is_long: Column, is_short: Column) -> DataFrame:
+    """Differences of two periods with one start that end a quarter apart."""
+    return join_overlapping(
         usable.where(is_long),
         usable.where(is_short),
         _same("cik", "metric", "period_start")
@@ -134,6 +139,13 @@ def _unreported_quarters(
             (F.col("left.value") - F.col("right.value")).alias("value"),
         ],
     )
+
+
+def _unreported_quarters(
+    versions: DataFrame, concept_map: DataFrame, is_long: Column, is_short: Column
+) -> DataFrame:
+    """The differences of trusted versions, but for quarters that were ever reported directly."""
+    differences = quarter_differences(flows(trusted(versions), concept_map), is_long, is_short)
     return differences.join(versions.where(F.col("period_grain") == "quarter"), list(FACT), "anti")
 
 

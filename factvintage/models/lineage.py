@@ -29,7 +29,8 @@ from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs, TableSource
 
-_SHORT_MAP_ROWS = 2000
+# Up to so many tags or tickers become a filter on the scan.
+_SHORT_LIST = 2000
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,22 @@ class Lineage:
     narrow_early: bool = True
 
     @classmethod
-    def of(cls, inputs: TableSource, settings: Settings = DEFAULTS) -> Lineage:
-        """Start from raw facts. This scans three of their columns to size up the companies."""
+    def of(
+        cls, inputs: TableSource, settings: Settings = DEFAULTS, ticker: str | None = None
+    ) -> Lineage:
+        """Start from raw facts. This scans three of their columns to size up the companies.
+
+        With a ``ticker``, the scan keeps only that and the tickers that share a cik with it.
+        """
         raw = inputs["raw_facts"]
         registrants = materialize(
             staging.resolve_registrants(staging.count_registrants(raw), inputs["predecessor_ciks"])
         )
+        if ticker is not None:
+            own = registrants.where(F.col("ticker") == ticker).select("cik")
+            related = registrants.join(own, "cik", "semi").select("ticker").take(_SHORT_LIST + 1)
+            if len(related) <= _SHORT_LIST:
+                raw = raw.where(F.col("ticker").isin([row.ticker for row in related]))
         return cls.keyed(raw, registrants, inputs, settings)
 
     @classmethod
@@ -216,8 +227,8 @@ class Lineage:
     @cached_property
     def _mapped_tags(self) -> list[str] | None:
         """The map's tags, if they are few enough to filter the scan by; otherwise None."""
-        rows = self._tag_map.select("source_concept").take(_SHORT_MAP_ROWS + 1)
-        return [tag for (tag,) in rows] if len(rows) <= _SHORT_MAP_ROWS else None
+        rows = self._tag_map.select("source_concept").take(_SHORT_LIST + 1)
+        return [tag for (tag,) in rows] if len(rows) <= _SHORT_LIST else None
 
     def _place(self, facts: DataFrame) -> SkewSplit:
         placed = place(facts, self.hot_ciks)
