@@ -54,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="factvintage-")
+        _remove_at_exit(spark, folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -62,9 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/factvintage-{uuid.uuid4().hex}"
-    file_system, path = hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
     return folder
 
 
@@ -78,3 +77,9 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     """The Hadoop file system and path of a location on any storage that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _remove_at_exit(spark: SparkSession, new_folder: str) -> None:
+    file_system, path = hadoop_path(spark, new_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)

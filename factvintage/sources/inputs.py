@@ -36,6 +36,9 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }
 
+# By default a file stream skips files that are a week older than the newest, such as a backfill.
+ANY_FILE_AGE = {"maxFileAge": "36500000d"}
+
 
 class TableSource(Protocol):
     """Anything that hands out tables by name, such as a warehouse or a dictionary."""
@@ -65,7 +68,7 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table of the folder as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path has to be a folder; a glob also matches a table held in a single file.

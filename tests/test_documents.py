@@ -47,6 +47,7 @@ def test_only_complete_json_of_the_right_shape_is_readable(spark):
         body(ENTRY, {**ENTRY, "end": 20221231}),
         body({"form": ["10-K"]}, taxonomy="other"),
         '{"entityName": true}',
+        *('{"cik":1}],"x":[1', '{"cik":1}],"complete":true} junk', '{}],"contents":[{},{}'),
         '{"facts": {"us-gaap": {"revenue": {"label" :\n 5}}}}',
     ]
     documents = [(f"{text}.json", text) for text in readable + unreadable]
