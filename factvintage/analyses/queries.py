@@ -11,6 +11,7 @@ from factvintage.analyses import (
     entities,
     equivalence,
     events,
+    fallbacks,
     lookups,
     rereports,
     restatements,
@@ -47,7 +48,7 @@ def as_of_lookup(
     ticker: str | None = None,
 ) -> DataFrame:
     """Show the annual figures as the market knew them on a day."""
-    years = Lineage.read(spark, data_dir).for_periods(lasts(YEAR_DAYS))
+    years = Lineage.of(Inputs(spark, data_dir), ticker=ticker).for_periods(lasts(YEAR_DAYS))
     return run_analysis("as_of_lookup", years, as_of_date=as_of_date, ticker=ticker)
 
 
@@ -190,6 +191,14 @@ def quarter_sum_reconciliation(
     return coverage.quarter_sums(lineage.fundamentals, lineage.concept_map, settings.tolerance)
 
 
+def fallback_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Test the screen's fallbacks wherever a filing reports both a figure and its substitute."""
+    lineage = Lineage.read(spark, data_dir, settings).for_metrics(*fallbacks.METRICS)
+    return fallbacks.reconcile(lineage.mapped_facts, settings.tolerance)
+
+
 def score_change_causes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from factvintage.analyses.named import ANALYSES, run_analysis
 from factvintage.analyses.tags import matching_tags
 from factvintage.catalog import QUERIES
 from factvintage.plans import build, exports, incremental
+from factvintage.plans.calendar_end import resolve_calendar
 from factvintage.quality.known_answers import KnownAnswer, wrong_answers
 from factvintage.quality.suite import DataTestError, run_tests
 from factvintage.session import build_session
@@ -27,12 +28,17 @@ from factvintage.sources.commits import new_label
 from factvintage.sources.inputs import Inputs
 from factvintage.sources.reference_lists import read_reference_lists
 from factvintage.sources.warehouse import Warehouse
-from factvintage.streaming.intake import ingest_documents
+from factvintage.streaming.intake import watch_folder
 from factvintage.streaming.sink import Sink
 
 log = logging.getLogger(__name__)
 
-_MERGES = {job.table_name: job for job in incremental.FeedMerge.__subclasses__()}
+_MERGES = {
+    "staged_facts": incremental.StagedFactsMerge,
+    "fact_versions": incremental.FactVersionsMerge,
+    "fundamentals": incremental.FundamentalsMerge,
+    "screening_monthly": incremental.ScreenRefresh,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -69,10 +75,9 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Flatten the JSON documents that arrive in a folder, each once."""
+    """Add the JSON documents that arrive in a folder to the raw history, each once."""
     sink = Sink(Warehouse(spark, options.warehouse), options.interval)
-    arrivals = documents.stream_document_folder(spark, options.documents)
-    ingest_documents(arrivals, sink.warehouse["concept_map"], sink).awaitTermination()
+    watch_folder(options.documents, sink.warehouse["concept_map"], sink).awaitTermination()
 
 
 def _build(spark: SparkSession, options: Namespace) -> None:
@@ -112,18 +117,32 @@ def _verify(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge a Parquet batch of raw facts into a stored table."""
+    """Bring all tables, or one, up to date with the raw history and an optional new batch."""
     warehouse = Warehouse(spark, options.warehouse)
     inputs = Inputs(spark, options.inputs) if options.inputs else warehouse
-    job = _MERGES[options.table](inputs, warehouse, _settings(options))
-    label = job.apply(spark.read.parquet(options.batch))
-    job.table.change_log(label).groupBy("merge_action").count().show()
+    settings, follow_data = _settings(options), options.calendar_end is None
+    if options.batch:
+        warehouse.receive(spark.read.parquet(options.batch))
+    if not options.table:
+        incremental.update_warehouse(inputs, warehouse, settings, follow_data).require_pass()
+        return
+    if options.table == "screening_monthly":
+        history = warehouse.full_load(inputs).unionByName(warehouse.arrivals())
+        settings = resolve_calendar(history, settings, follow_data)
+    job = _MERGES[options.table](inputs, warehouse, settings)
+    job.table.change_log(job.catch_up()).groupBy("merge_action").count().show()
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Publish the dashboard's CSV files."""
-    for name, folder in exports.publish_all(Warehouse(spark, options.warehouse)).items():
-        print(f"{name}: {folder}")
+    for name, edition in exports.publish_all(Warehouse(spark, options.warehouse)).items():
+        print(f"{name}: {edition.rows} rows in {edition.path}")
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Answer a SQL query that names the stored tables."""
+    answer = Warehouse(spark, options.warehouse).sql(options.query, options.parameters)
+    answer.show(options.rows, truncate=False)
 
 
 def _analysis(spark: SparkSession, options: Namespace) -> None:
@@ -159,7 +178,7 @@ def _with_dates(query: Callable[..., DataFrame], parameters: dict) -> dict:
     """JSON has no dates, so parse the parameters that the query declares as such."""
     declared = inspect.get_annotations(query)
     return {
-        name: date.fromisoformat(value) if declared.get(name) is date else value
+        name: date.fromisoformat(value) if declared.get(name) in (date, date | None) else value
         for name, value in parameters.items()
     }
 
@@ -168,12 +187,21 @@ def _settings(options: Namespace) -> Settings:
     return Settings(
         tolerance=options.tolerance,
         scale_log_tolerance=options.scale_log_tolerance,
-        calendar_end=options.calendar_end,
+        calendar_end=options.calendar_end or DEFAULTS.calendar_end,
     )
 
 
 def _build_options(options: Namespace) -> build.BuildOptions:
-    return build.BuildOptions(_settings(options), options.run_id, options.stop_on_failure)
+    return build.BuildOptions(
+        _settings(options),
+        options.run_id,
+        options.stop_on_failure,
+        follow_data=options.calendar_end is None,
+    )
+
+
+def _day_or_latest(text: str) -> date | None:
+    return None if text == "latest" else date.fromisoformat(text)
 
 
 _OPTIONS = {
@@ -183,14 +211,14 @@ _OPTIONS = {
     "--inputs": {"help": "folder of Parquet input tables; by default the warehouse's own"},
     "--tolerance": {"type": float, "default": DEFAULTS.tolerance},
     "--scale-log-tolerance": {"type": float, "default": DEFAULTS.scale_log_tolerance},
-    "--calendar-end": {"type": date.fromisoformat, "default": DEFAULTS.calendar_end},
+    "--calendar-end": {"type": _day_or_latest, "help": "a day, or 'latest' load (the default)"},
     "--run-id": {"help": "repeat the id of a stopped run to resume it"},
     "--stop-on-failure": {"action": "store_true", "help": "skip what depends on a failed test"},
     "--keep-others": {"action": "store_true", "help": "replace only the documents' registrants"},
     "--interval": {"help": "keep running at this interval, such as '5 minutes'"},
     "--answers": {"required": True, "type": Path, "help": "JSON file of a list of known answers"},
-    "--table": {"required": True, "choices": _MERGES},
-    "--batch": {"required": True, "help": "Parquet file or folder of newly arrived facts"},
+    "--table": {"choices": _MERGES, "help": "maintain only this table; by default all"},
+    "--batch": {"help": "Parquet file or folder of newly arrived facts"},
     "--pattern": {"required": True, "help": "regular expression to find in tag names"},
     "--since": {"default": "2020-01-01", "help": "leave out tags last used before this day"},
     "--tickers": {"nargs": "+", "default": [], "help": "by default all"},
@@ -231,6 +259,7 @@ def _parser() -> argparse.ArgumentParser:
     add("verify", _verify, "--answers", "--warehouse")
     add("merge", _merge, "--table", "--batch", "--warehouse", "--inputs", *settings)
     add("export", _export, "--warehouse")
+    add("sql", _sql, "--warehouse", "--parameters", "--rows").add_argument("query")
     add("discover-tags", _discover_tags, "--documents", "--lists", *searching)
     analysis = add("analysis", _analysis, "--warehouse", "--parameters", "--rows")
     analysis.add_argument("name", choices=ANALYSES)

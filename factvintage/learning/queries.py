@@ -1,4 +1,8 @@
-"""Each statistical model, ready to run on a folder of input tables. Their quality is logged."""
+"""Each statistical model, ready to run on a folder of input tables.
+
+A model's quality on held-out rows goes to the table ``model_quality`` of the warehouse at
+``output``, a scratch folder by default, and to the log.
+"""
 
 import logging
 from datetime import date
@@ -10,7 +14,9 @@ from factvintage.learning import peers, persistence, revision_risk, tag_suggesti
 from factvintage.models import screen
 from factvintage.models.lineage import Lineage
 from factvintage.settings import DEFAULTS, Settings
+from factvintage.sources.commits import new_label
 from factvintage.sources.inputs import Inputs
+from factvintage.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,30 +27,36 @@ def restatement_risk_model(
     train_before: date = date(2019, 1, 1),
     test_from: date = date(2021, 1, 1),
     test_until: date = date(2022, 12, 31),
+    output: str | None = None,
 ) -> DataFrame:
     """Predict, when a figure is first published, whether it will be restated within two years."""
     versions = Lineage.read(spark, data_dir).fact_versions
     rows, quality = revision_risk.restatement_risk(versions, train_before, (test_from, test_until))
-    log.info("Restatement risk: area under the ROC curve %s", quality)
+    _report(Warehouse(spark, output), "restatement_risk_model", "area_under_roc", quality)
     return rows
 
 
 def scale_error_model(
-    spark: SparkSession, data_dir: str, train_before: date = date(2020, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = date(2020, 1, 1),
+    output: str | None = None,
 ) -> DataFrame:
     """Spot likely scale errors on the day of filing, before any correction reveals them."""
     versions = Lineage.read(spark, data_dir).fact_versions
     rows, quality = revision_risk.scale_suspicion(versions, train_before)
-    log.info("Scale errors: area under the ROC curve %s", quality)
+    _report(Warehouse(spark, output), "scale_error_model", "area_under_roc", quality)
     return rows
 
 
-def tag_metric_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_metric_suggestions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Suggest metrics for unmapped tags, for a person to review. The map is not changed."""
     inputs = Inputs(spark, data_dir)
     staged = Lineage.of(inputs).staged_facts
     rows, quality = tag_suggestions.suggest_metrics(staged, inputs["concept_map"])
-    log.info("Metric suggestions: accuracy on held-out companies %s", quality)
+    _report(Warehouse(spark, output), "tag_metric_suggestions", "accuracy", quality)
     return rows
 
 
@@ -65,3 +77,9 @@ def earnings_persistence(
     screened = spans.where(F.col("valid_from") <= settings.calendar_end)
     examples = persistence.yearly_examples(screened)
     return persistence.fit_by_sector(screen.with_sector(examples, inputs["company_universe"]))
+
+
+def _report(warehouse: Warehouse, model: str, measure: str, value: float | None) -> None:
+    log.info("%s: %s %s", model, measure, value)
+    row = warehouse.spark.range(1).select(F.lit(model), F.lit(measure), F.lit(value).cast("double"))
+    warehouse.table("model_quality").upsert(row.toDF("model", "measure", "value"), new_label())

@@ -6,7 +6,7 @@ tested, and returned as stored. The others are returned as plans.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factvintage.models import annual, derived, staging, versions
+from factvintage.models import annual, derived, staging, strict, versions
 from factvintage.models.lineage import Lineage
 from factvintage.models.screen import SCORE_COLUMNS
 from factvintage.operators.intervals import each_month_end
@@ -81,6 +81,19 @@ def fundamentals(
     return _store_tested(lineage, "fundamentals", Warehouse(spark, output))
 
 
+def strict_fundamentals(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the fact table without the rules that let a later filing alter the past."""
+    lineage, warehouse = Lineage.read(spark, data_dir, settings), Warehouse(spark, output)
+    rows = strict.strict_fundamentals(
+        lineage.fact_versions, lineage.staged_facts, lineage.concept_map, settings
+    )
+    stored = warehouse.table("strict_fundamentals").replace(rows)
+    run_tests(warehouse, {"strict_fundamentals": stored}, settings)
+    return stored
+
+
 def trailing_year_versions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,16 +5,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.functions.logic import first_label
-from factvintage.operators.joins import broadcast_if_small
+from factvintage.operators.joins import broadcast_limit
 from factvintage.session import materialize
 
 ACTION = "merge_action"
 INSERTED, UPDATED, UPSERTED, DELETED = "inserted", "updated", "upserted", "deleted"
 
+MAX_BUCKETS = 1 << 14
+
+_BYTES_PER_GROUP = 16
+
+
+def bucket_of(company: str, buckets: int = MAX_BUCKETS) -> Column:
+    """A company's bucket. For a smaller power of two, it is the remainder of the finest one."""
+    return F.pmod(F.hash(company), F.lit(buckets))
+
+
+def buckets_in(rows: DataFrame, company: str) -> frozenset[int]:
+    """The finest buckets of the companies in ``rows``; at most ``MAX_BUCKETS``. This runs a job."""
+    return frozenset(rows.agg(F.collect_set(bucket_of(company))).first()[0])
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -22,18 +36,24 @@ class Scope:
 
     Groups are held as 64-bit hashes, so millions fit a broadcast and the large table is only
     scanned. A collision brings one more whole group into scope, which changes no result.
+    ``buckets`` are those of the groups' companies, so that a stored table can skip the others.
     """
 
     parts: tuple[tuple[Sequence[str], DataFrame], ...]
+    buckets: frozenset[int]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Scope:
-        """The groups that occur in ``rows``."""
-        hashes = materialize(rows.select(F.xxhash64(*keys).alias("_group")).distinct())
-        return cls(((keys, broadcast_if_small(hashes)),))
+        """The groups that occur in ``rows``. The first key names the company."""
+        groups = rows.select(F.xxhash64(*keys).alias("_group"), bucket_of(keys[0]).alias("bucket"))
+        groups = materialize(groups.distinct())
+        count, buckets = groups.agg(F.count("*"), F.collect_set("bucket")).first()
+        hashes = groups.select("_group")
+        fits = count * _BYTES_PER_GROUP <= broadcast_limit(rows.sparkSession)
+        return cls(((keys, F.broadcast(hashes) if fits else hashes),), frozenset(buckets))
 
     def __or__(self, other: Scope) -> Scope:
-        return Scope(self.parts + other.parts)
+        return Scope(self.parts + other.parts, self.buckets | other.buckets)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``in_scope``."""
@@ -70,3 +90,18 @@ def row_changes(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> Dat
         .select(F.coalesce(new, old).alias("_row"), action.alias(ACTION))
         .select("_row.*", ACTION)
     )
+
+
+def count_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Per key: ``rows_before``, ``rows_after``, and ``rows_changed`` that have no equal after."""
+    sides = before.withColumn("_is_old", F.lit(True)).unionByName(
+        after.withColumn("_is_old", F.lit(False))
+    )
+    copies = sides.groupBy(*before.columns).agg(
+        F.count_if("_is_old").alias("_old"), F.count_if(~F.col("_is_old")).alias("_new")
+    )
+    return copies.groupBy(key).agg(
+        F.sum("_old").alias("rows_before"),
+        F.sum("_new").alias("rows_after"),
+        F.sum(F.when(F.col("_new") == 0, F.col("_old")).otherwise(0)).alias("rows_changed"),
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -15,13 +15,17 @@ _BYTES_PER_FIELD = 16
 _LOOKUP_SALTS = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of the largest table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table against the broadcast limit. This runs a job."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     varying = (StringType, ArrayType, MapType, StructType)
     texts = [rows[f.name].cast("string") for f in rows.schema if isinstance(f.dataType, varying)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

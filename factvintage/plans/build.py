@@ -1,11 +1,11 @@
 """Full builds of a stored warehouse: from CSV lists, from raw facts and from documents."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from factvintage.models.fundamentals import build_fundamentals
 from factvintage.models.lineage import Lineage
 from factvintage.models.placement import map_placed, place, version_placed
 from factvintage.operators.joins import broadcast_if_small
+from factvintage.plans.calendar_end import resolve_calendar
 from factvintage.plans.concurrency import submit
 from factvintage.plans.exports import publish_all
 from factvintage.quality.rules import Rule
@@ -46,19 +47,20 @@ class BuildOptions:
         settings: Tolerances and calendar.
         run_id: Repeat the id of a stopped run to resume it; its finished tables are kept.
         stop_on_failure: Skip the tables that depend on one that failed a test.
+        follow_data: End the calendar on the day of the latest load, whatever the settings say.
     """
 
     settings: Settings = DEFAULTS
     run_id: str | None = None
     stop_on_failure: bool = False
+    follow_data: bool = False
 
     @cached_property
     def label(self) -> str:
         """What the run's writes are labelled. Other settings make it another run."""
-        digest = hashlib.sha256(repr(self.settings).encode()).hexdigest()[:8]
         run_id = self.run_id or new_label()
         log.info("Building with run id %s", run_id)
-        return f"{run_id}-{digest}"
+        return f"{run_id}-{self.settings.digest}-{self.follow_data:d}"
 
 
 @dataclass(frozen=True)
@@ -79,16 +81,23 @@ class BuildResult:
 
 
 def load_reference_lists(folder: str, warehouse: Warehouse) -> Outcome:
-    """Test the three CSV lists in a folder, and store them in place of the earlier ones."""
-    lists = read_reference_lists(warehouse.spark, folder)
-    stored = {name: warehouse.table(name).replace(rows) for name, rows in lists.items()}
-    return run_tests(warehouse, stored)
+    """Test the three CSV lists in a folder. Only if all pass do they replace the stored ones."""
+    files = read_reference_lists(warehouse.spark, folder)
+    lists = {name: materialize(rows) for name, rows in files.items()}
+    outcome = run_tests(warehouse, lists)
+    if outcome.passed:
+        for name, rows in lists.items():
+            warehouse.table(name).replace(rows)
+    return outcome
 
 
 def build_warehouse(
     inputs: TableSource, warehouse: Warehouse, options: BuildOptions | None = None
 ) -> BuildResult:
-    """Build and test all tables from ``raw_facts`` and the three reference lists."""
+    """Build and test all tables from ``raw_facts`` and the three reference lists.
+
+    The facts that have arrived in the warehouse, by a merge or a stream, are built in too.
+    """
     return _Build(inputs, warehouse, options or BuildOptions()).run()
 
 
@@ -102,7 +111,7 @@ def build_from_documents(
     options = options or BuildOptions()
     if not warehouse.table("raw_facts").holds(options.label):
         load_documents(documents, lists["concept_map"], warehouse, options.label)
-    inputs = {"raw_facts": warehouse["raw_facts"], **{name: lists[name] for name in LIST_KEYS}}
+    inputs = {"raw_facts": warehouse.full_load(warehouse), **{n: lists[n] for n in LIST_KEYS}}
     result = build_warehouse(inputs, warehouse, options)
     if not result.skipped:
         publish_all(warehouse, options.label)
@@ -117,13 +126,17 @@ class _Build:
     """
 
     def __init__(self, inputs: TableSource, warehouse: Warehouse, options: BuildOptions):
-        self.inputs = inputs
+        self.full_load, position = warehouse.full_load(inputs), warehouse.position()
+        raw = self.full_load.unionByName(warehouse.arrivals()) if any(position) else self.full_load
+        self.inputs = {"raw_facts": raw, **{name: inputs[name] for name in LIST_KEYS}}
         self.warehouse = warehouse
-        self.settings = options.settings
-        self.label = options.label
+        self.settings = resolve_calendar(raw, options.settings, options.follow_data)
+        self.label = f"{options.label}-{sum(position)}"
         self.stop_on_failure = options.stop_on_failure
         self.tables: dict[str, Future[DataFrame | None]] = {}
         self.checks: dict[str, Future[TableCheck | None]] = {}
+        self._spans: DataFrame | None = None
+        self._spans_lock = Lock()
 
     def steps(self) -> list[tuple]:
         """Each table's name, its function, and the tables that this takes; in dependency order."""
@@ -187,7 +200,7 @@ class _Build:
         return Lineage.of(self.inputs, self.settings)
 
     def _rejected_facts(self) -> DataFrame:
-        return rejected(self.inputs["raw_facts"])
+        return rejected(self.full_load)
 
     def _staged_facts(self, _predecessors: DataFrame) -> DataFrame:
         return self._lineage.staged_facts
@@ -213,4 +226,9 @@ class _Build:
         return screen.monthly_screen(screen.with_company(spans, companies), self.settings)
 
     def _year_spans(self, fundamentals: DataFrame) -> DataFrame:
-        return annual.year_spans(annual.value_spans(fundamentals, self.settings))
+        """Both monthly tables start from these; whichever asks first computes them."""
+        with self._spans_lock:
+            if self._spans is None:
+                values = annual.value_spans(fundamentals, self.settings)
+                self._spans = materialize(annual.year_spans(values))
+        return self._spans

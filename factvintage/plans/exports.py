@@ -1,10 +1,11 @@
 """The three CSV files behind the dashboard."""
 
 import logging
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factvintage.analyses.restatements import counts_by_metric
@@ -13,8 +14,10 @@ from factvintage.functions.numbers import BILLION
 from factvintage.models.screen import NO_SECTOR, SIGNALS
 from factvintage.operators.selection import in_order
 from factvintage.plans.concurrency import run_together
-from factvintage.sources.commits import list_commits, new_label, write_commit
+from factvintage.session import hadoop_path
+from factvintage.sources.commits import new_label
 from factvintage.sources.csv_files import csv_writer, read_csv
+from factvintage.sources.inputs import TableSource
 from factvintage.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,10 +55,15 @@ HEADINGS = {
 
 
 class Edition(NamedTuple):
-    """A published export: its folder, and the number of rows read back from it."""
+    """A published export: its folder, and what was read back from there.
+
+    The control total sums the scores, or the restated facts.
+    """
 
     path: str
     rows: int
+    control_total: int
+    latest_as_of_date: date | None
 
 
 def screen_latest(screen: DataFrame) -> DataFrame:
@@ -106,35 +114,52 @@ def publish(rows: DataFrame, warehouse: Warehouse, name: str, label: str | None
     """Write sorted rows as the export's new edition, which supersedes the last one.
 
     An edition is a folder of CSV parts, each with the header; the parts in order of name
-    hold the rows in order.
+    hold the rows in order. It is written aside, and moved to the export's fixed path once it is
+    complete. The edition before is kept under ``editions``.
     """
     spark, folder = warehouse.spark, warehouse.export_folder(name)
     headed = rows.toDF(*(HEADINGS[column] for column in rows.columns))
-    commit = write_commit(spark, folder, "export", label or new_label(), csv_writer(headed))
-    edition = Edition(commit.path, read_csv(spark, commit.path, headed.schema).count())
+    draft = f"{warehouse.root}/editions/{name}/{new_label()}"
+    csv_writer(headed).save(draft)
+    if label:
+        file_system, marker = hadoop_path(spark, f"{draft}/_RUN_{label}")
+        file_system.createNewFile(marker)
+    _swap_in(spark, draft, folder)
+    found = read_csv(spark, folder, headed.schema).toDF(*rows.columns)
+    total = F.sum("f_score" if "f_score" in rows.columns else "facts_restated")
+    latest = F.max("as_of_date") if "as_of_date" in rows.columns else F.lit(None)
+    edition = Edition(folder, *found.agg(F.count("*"), F.coalesce(total, F.lit(0)), latest).first())
     log.info("Exported %s: %s", name, edition)
     return edition
 
 
-def current_export(warehouse: Warehouse, name: str) -> str:
-    """The folder of an export's latest finished edition."""
-    editions = list_commits(warehouse.spark, warehouse.export_folder(name))
-    if not editions:
-        raise FileNotFoundError(f"{name} has not been exported from {warehouse.root}")
-    return editions[-1].path
-
+def publish_all(
+    warehouse: Warehouse, label: str | None = None, tables: TableSource | None = None
+) -> dict[str, Edition]:
+    """Publish the exports that the labelled run has not finished; by default from stored tables."""
+    spark, source = warehouse.spark, warehouse if tables is None else tables
 
-def publish_all(warehouse: Warehouse, label: str | None = None) -> dict[str, str]:
-    """Publish the exports that the labelled run has not finished, and return all their folders."""
+    def is_due(name: str) -> bool:
+        file_system, marker = hadoop_path(spark, f"{warehouse.export_folder(name)}/_RUN_{label}")
+        return not (label and file_system.exists(marker))
 
-    def publish_if_due(name: str) -> None:
+    def publish_one(name: str) -> Edition:
         export, table = EXPORTS[name]
-        editions = list_commits(warehouse.spark, warehouse.export_folder(name))
-        if not editions or editions[-1].label != label:
-            publish(export(warehouse[table]), warehouse, name, label)
+        return publish(export(source[table]), warehouse, name, label)
+
+    due = list(filter(is_due, EXPORTS))
+    return dict(zip(due, run_together(spark, *(partial(publish_one, name) for name in due))))
+
 
-    run_together(warehouse.spark, *(partial(publish_if_due, name) for name in EXPORTS))
-    return {name: current_export(warehouse, name) for name in EXPORTS}
+def _swap_in(spark: SparkSession, draft: str, folder: str) -> None:
+    file_system, current = hadoop_path(spark, folder)
+    new, kept = (hadoop_path(spark, location)[1] for location in (draft, f"{draft}-superseded"))
+    file_system.mkdirs(current.getParent())
+    if file_system.exists(current) and not file_system.rename(current, kept):
+        raise OSError(f"Could not set the edition at {folder} aside")
+    if not file_system.rename(new, current):
+        file_system.rename(kept, current)
+        raise OSError(f"Could not move the edition at {draft} to {folder}")
 
 
 def _screen_columns() -> list[Column | str]:

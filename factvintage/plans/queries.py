@@ -4,30 +4,58 @@ Each takes the warehouse root as ``output``; a scratch folder by default. To res
 job, run it again with the same ``output``, and a build also with the same run id.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factvintage.analyses.lookups import DEFAULT_AS_OF_DATE
 from factvintage.models.lineage import Lineage
 from factvintage.models.screen import last_month_only, monthly_screen
-from factvintage.plans import exports
+from factvintage.operators.changes import count_changes
+from factvintage.plans import exports, map_changes
 from factvintage.plans.build import BuildOptions, build_from_documents, build_warehouse
+from factvintage.plans.calendar_end import resolve_calendar
 from factvintage.plans.incremental import (
     FactVersionsMerge,
     FundamentalsMerge,
     ScreenRefresh,
     StagedFactsMerge,
     arrival_batches,
+    update_warehouse,
 )
+from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs
 from factvintage.sources.warehouse import Warehouse
+from factvintage.streaming.intake import ingest_documents
+from factvintage.streaming.sink import Sink
 
 # The default end of the calendar for jobs that read past the last full load.
 EXTENDED_CALENDAR_END = date(2026, 6, 30)
 
+KNOWN_ON_A_DAY = """
+    SELECT
+        version_id, ticker, fact_versions.cik, company_name, sector, metric, period_grain,
+        period_start, period_end, value, valid_from, valid_to, is_scale_error
+    FROM fact_versions LEFT JOIN dim_company USING (ticker)
+    WHERE valid_from <= :as_of_date AND (valid_to IS NULL OR valid_to > :as_of_date)
+        AND (:ticker IS NULL OR ticker = :ticker)
+"""
+
+_TABLES_BY_TICKER = (
+    *("raw_facts", "rejected_facts", "staged_facts", "mapped_facts", "fact_versions"),
+    *("q4_derived_versions", "fundamentals", "annual_fundamentals_monthly"),
+    *("dim_company", "screening_monthly"),
+)
+_EDITION_SCHEMA = """
+    edition int, export_name string, calendar_end date, row_count bigint, control_total bigint,
+    latest_as_of_date date
+"""
+
 
 def warehouse_build(
     spark: SparkSession,
@@ -68,6 +96,8 @@ def documents_to_screen(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     options = options or BuildOptions(Settings(calendar_end=EXTENDED_CALENDAR_END))
     built = build_from_documents(inputs["filer_documents"], inputs, warehouse, options)
+    if built.skipped:
+        built.tests.require_pass()
     return built.tables["screening_monthly"]
 
 
@@ -142,3 +172,80 @@ def refresh_screen(
     ScreenRefresh(inputs, warehouse, settings).start()
     job = ScreenRefresh(inputs, warehouse, replace(settings, calendar_end=calendar_end))
     return job.with_previous_scores(job.apply(inputs["fact_feed"]))
+
+
+def warehouse_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the feed and the documents to the raw history, and bring every table up to date."""
+    inputs, warehouse = _built(spark, data_dir, output)
+    before = {name: warehouse.table(name).loaded(first=True) for name in _TABLES_BY_TICKER[1:]}
+    warehouse.receive(inputs["fact_feed"])
+    documents = inputs.stream("filer_documents")
+    ingest_documents(documents, inputs["concept_map"], Sink(warehouse)).awaitTermination()
+    warehouse.adopt_load(inputs)
+    update_warehouse(warehouse, warehouse)
+    before["raw_facts"] = warehouse.full_load(warehouse)
+    counts = (
+        count_changes(rows, warehouse[name], "ticker").select(F.lit(name).alias("table_name"), "*")
+        for name, rows in before.items()
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def warehouse_sql(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    query: str = KNOWN_ON_A_DAY,
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Merge the feed into the warehouse and answer SQL that names its tables."""
+    inputs, warehouse = _built(spark, data_dir, output)
+    warehouse.receive(inputs["fact_feed"])
+    settings = Settings(calendar_end=EXTENDED_CALENDAR_END)
+    update_warehouse(inputs, warehouse, settings, follow_data=False)
+    defaults = {"as_of_date": DEFAULT_AS_OF_DATE, "ticker": None}
+    return warehouse.sql(query, {**defaults, **(parameters or {})})
+
+
+def adopt_concept_map(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    drafts: Sequence[str] = ("wider", "hasty"),
+) -> DataFrame:
+    """Offer draft tag maps in turn, backfill under each sound one, and show how scores moved."""
+    inputs, warehouse = _built(spark, data_dir, output)
+    before, adopted = warehouse.table("screening_monthly").loaded(first=True), None
+    for name in drafts:
+        proposal = inputs["concept_map_drafts"].where(F.col("draft") == name).drop("draft")
+        if map_changes.adopt_map(name, proposal, inputs, warehouse):
+            adopted = name
+    return map_changes.score_moves(before, warehouse["screening_monthly"], adopted)
+
+
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, calendar_end: date | None = None
+) -> DataFrame:
+    """Publish the exports at their fixed paths, from the full load and then with the feed.
+
+    Without a ``calendar_end``, each edition runs to the day of its latest load.
+    """
+    inputs, warehouse, report = Inputs(spark, data_dir), Warehouse(spark, output), []
+    asked = replace(DEFAULTS, calendar_end=calendar_end or DEFAULTS.calendar_end)
+    loaded = inputs["raw_facts"]
+    for number, raw in enumerate((loaded, loaded.unionByName(inputs["fact_feed"])), 1):
+        settings = resolve_calendar(raw, asked, follow_data=calendar_end is None)
+        lineage = Lineage.of(inputs.replacing(raw_facts=raw), settings)
+        screen = materialize(lineage.screening_monthly)
+        tables = {"screening_monthly": screen, "fact_versions": lineage.fact_versions}
+        for name, edition in exports.publish_all(warehouse, tables=tables).items():
+            report.append((number, name, settings.calendar_end, *edition[1:]))
+    return spark.createDataFrame(report, _EDITION_SCHEMA)
+
+
+def _built(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Inputs, Warehouse]:
+    """The inputs, and a warehouse built from them unless an earlier run has finished that."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    if "dim_date" not in warehouse or "test_results" not in warehouse:
+        build_warehouse(inputs, warehouse, BuildOptions(run_id="initial"))
+    return inputs, warehouse

@@ -1,5 +1,6 @@
 """The parameters that decide what a warehouse contains."""
 
+import hashlib
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,5 +29,10 @@ class Settings:
         if self.tolerance < 0 or self.scale_log_tolerance < 0:
             raise ValueError("Tolerances cannot be negative")
 
+    @property
+    def digest(self) -> str:
+        """A short name for these settings, for the labels of runs."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:8]
+
 
 DEFAULTS = Settings()

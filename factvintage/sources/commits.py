@@ -8,12 +8,15 @@ a time.
 
 import re
 import uuid
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from factvintage.session import hadoop_path
 
+_FOLDER_NAME = re.compile(r"/((\d+)\.(\w+)\.([\w-]+)\.[0-9a-f]+)(?:,|}$)")
+
 
 class Commit(NamedTuple):
     """A finished write. Its label names the run or batch that made it."""
@@ -30,14 +33,26 @@ def new_label() -> str:
 
 
 def list_commits(spark: SparkSession, location: str) -> list[Commit]:
-    """The finished writes at a location, oldest first."""
-    file_system, markers = hadoop_path(spark, f"{location}/[0-9]*.*.*.*/_SUCCESS")
-    commits = []
-    for marker in file_system.globStatus(markers) or []:
-        path = marker.getPath().getParent().toString()
-        number, kind, label, _attempt = path.rpartition("/")[2].split(".")
-        commits.append(Commit(int(number), kind, label, path))
-    return sorted(commits)
+    """The finished writes at a location, oldest first, from one listing of it.
+
+    A number is used again until an attempt finishes. So markers need looking up only for the last
+    number, and for those with several attempts.
+    """
+    file_system, pattern = hadoop_path(spark, f"{location}/[0-9]*.*.*.*")
+    folders = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(folders)
+    attempts = [
+        Commit(int(number), kind, label, f"{location}/{name}")
+        for name, number, kind, label in _FOLDER_NAME.findall(listing)
+    ]
+    tries = Counter(attempt.number for attempt in attempts)
+
+    def is_finished(attempt: Commit) -> bool:
+        if tries[attempt.number] == 1 and attempt.number + 1 in tries:
+            return True
+        return file_system.exists(hadoop_path(spark, f"{attempt.path}/_SUCCESS")[1])
+
+    return sorted(filter(is_finished, attempts))
 
 
 def write_commit(

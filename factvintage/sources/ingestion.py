@@ -13,6 +13,7 @@ from factvintage.session import materialize
 from factvintage.sources.documents import (
     FILE_SUFFIX,
     document_facts,
+    mapped_lists,
     parse_documents,
     unreadable_documents,
 )
@@ -34,12 +35,14 @@ def load_documents(
     documents: DataFrame, concept_map: DataFrame, warehouse: Warehouse, label: str | None = None
 ) -> LoadReport:
     """Replace the raw table with the documents' facts, and quarantine unreadable documents."""
-    parsed = materialize(parse_documents(documents))
-    files, readable = parsed.agg(F.count("*"), F.count_if("is_readable")).first()
+    parsed = materialize(mapped_lists(parse_documents(documents), concept_map))
+    files, readable = (
+        parsed.where("opens_document").agg(F.count("*"), F.count_if("is_readable")).first()
+    )
     if not files:
         raise FileNotFoundError(f"There is no {FILE_SUFFIX} file among the documents")
     warehouse.table("unreadable_documents").replace(unreadable_documents(parsed), label)
-    stored = warehouse.table("raw_facts").replace(_stamped_facts(parsed, concept_map), label)
+    stored = warehouse.table("raw_facts").replace(_stamped_facts(parsed), label)
     report = LoadReport(stored.count(), readable, files - readable)
     log.info("Loaded the raw table: %s", report)
     return report
@@ -56,9 +59,9 @@ def refresh_registrants(
     """
     raw = warehouse.table("raw_facts")
     if not raw.holds(label):
-        parsed = materialize(parse_documents(documents))
+        parsed = materialize(mapped_lists(parse_documents(documents), concept_map))
         warehouse.table("unreadable_documents").upsert(unreadable_documents(parsed), label)
-        raw.upsert(_stamped_facts(parsed, concept_map), label)
+        raw.upsert(_stamped_facts(parsed), label)
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*raw.keys).agg(F.count("*").alias(name))
@@ -75,6 +78,6 @@ def refresh_registrants(
     return counts.select(*raw.keys, action.alias("action"), rows_before, "rows_after")
 
 
-def _stamped_facts(parsed: DataFrame, concept_map: DataFrame) -> DataFrame:
+def _stamped_facts(lists: DataFrame) -> DataFrame:
     """Raw facts whose ``loaded_at`` is a constant, so that a retried task stamps the same time."""
-    return document_facts(parsed, concept_map, wall_time(datetime.now(UTC))).drop("file_name")
+    return document_facts(lists, wall_time(datetime.now(UTC))).drop("file_name")

@@ -3,8 +3,6 @@
 Jobs that store something take the warehouse root as ``output``; a scratch folder by default.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from factvintage.sources.commits import new_label
@@ -14,8 +12,6 @@ from factvintage.sources.inputs import Inputs
 from factvintage.sources.validation import rejected
 from factvintage.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def download_plan(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Decide which registrants' documents have to be fetched."""
@@ -35,7 +31,7 @@ def ingest_company_facts(
     """Flatten the downloaded documents into the raw fact table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     load_documents(inputs["filer_documents"], inputs["concept_map"], warehouse)
-    return warehouse["raw_facts"]
+    return warehouse.table("raw_facts").read()
 
 
 def refresh_company_documents(
@@ -51,8 +47,8 @@ def refresh_company_documents(
 
 
 def rejected_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the raw facts that cannot be staged, and log their number per reason."""
-    raw = Inputs(spark, data_dir)["raw_facts"]
-    stored = Warehouse(spark, output).table("rejected_facts").replace(rejected(raw))
-    log.info("Rejected facts by reason: %s", dict(stored.groupBy("reason").count().collect()))
+    """Quarantine the raw facts that cannot be staged, and store their number per reason."""
+    raw, warehouse = Inputs(spark, data_dir)["raw_facts"], Warehouse(spark, output)
+    stored = warehouse.table("rejected_facts").replace(rejected(raw))
+    warehouse.table("rejection_counts").replace(stored.groupBy("reason").count())
     return stored

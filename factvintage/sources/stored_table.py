@@ -1,6 +1,6 @@
 """A Parquet table that can be replaced, appended to and merged into, exactly once per label."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from itertools import takewhile
 
@@ -8,13 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factvintage.operators.changes import ACTION, DELETED, UPSERTED, Scope, row_changes
+from factvintage.operators.changes import (
+    ACTION,
+    DELETED,
+    MAX_BUCKETS,
+    UPSERTED,
+    Scope,
+    bucket_of,
+    row_changes,
+)
 from factvintage.operators.joins import broadcast_if_small, join_null_safe
 from factvintage.sources.commits import Commit, list_commits, new_label, write_commit
 
 _LOAD, _APPEND, _MERGE, _COMPACTION = "load", "append", "merge", "compaction"
 
-MERGES_PER_COMPACTION = 16
+BATCHES_PER_COMPACTION = 16
+BUCKET = "company_bucket"
+
+_MIN_BUCKETS = 16
 
 
 class StoredTable:
@@ -22,12 +33,22 @@ class StoredTable:
 
     A batch writes only its own rows, so its cost does not grow with the table. Its label
     makes it idempotent: a job that resumes may offer the same batch again.
+
+    Compaction rewrites the rows into one folder per bucket of the ``company`` column, which the
+    keys must determine. From then on, a batch also reads only the buckets that it touches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str] = (),
+        company: str | None = None,
+    ):
         self.spark = spark
         self.location = location
         self.keys = tuple(keys)
+        self.company = company
         self._written_schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
@@ -36,7 +57,11 @@ class StoredTable:
 
     def holds(self, label: str) -> bool:
         """Whether the present contents include the write with this label."""
-        return any(commit.label == label for commit in self._since_load())
+        return label in self.labels()
+
+    def labels(self) -> list[str]:
+        """The labels of the writes that make up the present contents, oldest first."""
+        return [commit.label for commit in self._since_load() if commit.kind != _COMPACTION]
 
     def load_number(self) -> int:
         """A number that changes whenever the table is replaced as a whole."""
@@ -48,8 +73,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless the label was written before."""
-        if not self.holds(label):
-            self._write(_APPEND, label, rows)
+        self._write_batch(_APPEND, label, rows)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Apply rows that carry a ``merge_action``, unless the label was written before.
@@ -58,12 +82,7 @@ class StoredTable:
         """
         if not self.keys:
             raise ValueError(f"The table at {self.location} has no keys to merge by")
-        if self.holds(label):
-            return
-        pending = _from_last(_COMPACTION, self._since_load())
-        if sum(commit.kind == _MERGE for commit in pending) >= MERGES_PER_COMPACTION:
-            self._write(_COMPACTION, new_label(), self.read())
-        self._write(_MERGE, label, changes)
+        self._write_batch(_MERGE, label, changes)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace the stored rows of each key that occurs in ``rows``."""
@@ -75,7 +94,7 @@ class StoredTable:
     def replace_scope(self, scope: Scope, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the contents of a scope, writing only the differences."""
         if self.exists():
-            self.merge(row_changes(scope.select(self.read()), rows, self.keys), label)
+            self.merge(row_changes(self.read_scope(scope), rows, self.keys), label)
         else:
             self.replace(rows, label)
 
@@ -86,39 +105,92 @@ class StoredTable:
                 return self._open(commit)
         raise KeyError(f"The table at {self.location} holds no merge labelled {label}")
 
+    def appended(self, skip: int) -> list[DataFrame]:
+        """The appended batches after the first ``skip`` of them."""
+        appends = [commit for commit in self._since_load() if commit.kind == _APPEND]
+        return [self._open(commit) for commit in appends[skip:]]
+
+    def loaded(self, first: bool = False) -> DataFrame:
+        """The rows of the last full load, or of the very first, without the batches since."""
+        history = list_commits(self.spark, self.location) if first else self._since_load()
+        return self._contents(history[:1])
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows now, or just before the write with the given label."""
-        history = list(takewhile(lambda commit: commit.label != before, self._since_load()))
-        commits = _from_last(_COMPACTION, history)
+        history = takewhile(lambda commit: commit.label != before, self._since_load())
+        return self._contents(_from_last(_COMPACTION, list(history)))
+
+    def read_scope(self, scope: Scope) -> DataFrame:
+        """The rows of a scope, from its buckets only."""
+        return scope.select(self.read_buckets(scope.buckets))
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """At least the rows of the companies in some buckets."""
+        return self._contents(self.lay_out(), buckets if self.company else None)
+
+    def lay_out(self) -> list[Commit]:
+        """Put a fresh full load into buckets, and return the commits that hold the table."""
+        commits = _from_last(_COMPACTION, self._since_load())
+        is_fresh = self.company and commits and commits[0].kind == _LOAD
+        return [self._compact(commits)] if is_fresh else commits
+
+    def _since_load(self) -> list[Commit]:
+        return _from_last(_LOAD, list_commits(self.spark, self.location))
+
+    def _write(self, kind: str, label: str, rows: DataFrame, *folders: str) -> Commit:
+        writer = rows.write.format("parquet").partitionBy(*folders)
+        commit = write_commit(self.spark, self.location, kind, label, writer)
+        self._written_schemas[commit.number] = rows.schema
+        return commit
+
+    def _write_batch(self, kind: str, label: str, rows: DataFrame) -> None:
+        history = self._since_load()
+        if all(commit.label != label for commit in history):
+            if len(commits := _from_last(_COMPACTION, history)) > BATCHES_PER_COMPACTION:
+                self._compact(commits)
+            self._write(kind, label, rows)
+
+    def _compact(self, commits: list[Commit]) -> Commit:
+        """The label records the number of buckets, which follows the shuffle partitions."""
+        rows = self._contents(commits)
+        if not self.company or rows.isEmpty():
+            return self._write(_COMPACTION, "buckets-1", rows)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = min(max(_MIN_BUCKETS, 1 << (partitions - 1).bit_length()), MAX_BUCKETS)
+        dealt = rows.withColumn(BUCKET, bucket_of(self.company, count)).hint("rebalance", BUCKET)
+        ordered = dealt.sortWithinPartitions(BUCKET, self.company)
+        return self._write(_COMPACTION, f"buckets-{count}", ordered, BUCKET)
+
+    def _contents(self, commits: list[Commit], buckets: Collection[int] | None = None) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"No finished table at {self.location}")
-        merges = [commit for commit in commits if commit.kind == _MERGE]
-        if not merges:
-            return self._open(*commits)
-        newest = self._numbered(merges).groupBy(*self.keys).agg(F.max("_commit").alias("_newest"))
+        parts = {
+            commit: self._open(commit, buckets).withColumn("_commit", F.lit(commit.number))
+            for commit in commits
+        }
+        rows = _united(parts.values())
+        if not (merges := [part for commit, part in parts.items() if commit.kind == _MERGE]):
+            return rows.drop("_commit")
+        newest = _united(merges).groupBy(*self.keys).agg(F.max("_commit").alias("_newest"))
         return (
-            join_null_safe(self._numbered(commits), broadcast_if_small(newest), self.keys, "left")
+            join_null_safe(rows, broadcast_if_small(newest), self.keys, "left")
             .where(F.col("_commit") >= F.coalesce("_newest", F.lit(0)))
             .where(~F.col(ACTION).eqNullSafe(DELETED))
             .drop("_commit", "_newest", ACTION)
         )
 
-    def _since_load(self) -> list[Commit]:
-        return _from_last(_LOAD, list_commits(self.spark, self.location))
-
-    def _write(self, kind: str, label: str, rows: DataFrame) -> Commit:
-        commit = write_commit(self.spark, self.location, kind, label, rows.write.format("parquet"))
-        self._written_schemas[commit.number] = rows.schema
-        return commit
+    def _open(self, commit: Commit, buckets: Collection[int] | None = None) -> DataFrame:
+        schema = self._written_schemas.get(commit.number)
+        rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(commit.path)
+        if commit.kind == _COMPACTION and buckets is not None and BUCKET in rows.columns:
+            count = int(commit.label.removeprefix("buckets-"))
+            wanted = ", ".join(map(str, sorted({bucket % count for bucket in buckets}))) or "NULL"
+            rows = rows.where(f"{BUCKET} IN ({wanted})")
+        return rows.drop(BUCKET)
 
-    def _open(self, *commits: Commit) -> DataFrame:
-        schema = self._written_schemas.get(commits[-1].number)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(commit.path for commit in commits))
 
-    def _numbered(self, commits: Sequence[Commit]) -> DataFrame:
-        parts = (self._open(each).withColumn("_commit", F.lit(each.number)) for each in commits)
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+def _united(parts: Collection[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _from_last(kind: str, commits: list[Commit]) -> list[Commit]:

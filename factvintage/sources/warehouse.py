@@ -1,12 +1,21 @@
 """The layout of a stored warehouse: ``<root>/<layer>/<table>``."""
 
+import hashlib
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factvintage.session import scratch_folder
+from factvintage.sources.inputs import RAW_FACT_SCHEMA, TableSource
 from factvintage.sources.stored_table import StoredTable
+from factvintage.sources.validation import rejected
 
 LAYERS = {
-    "raw": ("raw_facts", "document_facts", "distinct_facts"),
+    "raw": ("raw_facts", "arrived_facts", "document_facts", "distinct_facts"),
     "reference": ("concept_map", "company_universe", "predecessor_ciks"),
     "staging": ("staged_facts",),
     "intermediate": (
@@ -16,7 +25,13 @@ LAYERS = {
         "annual_fundamentals_monthly",
         "repaired_versions",
     ),
-    "marts": ("fundamentals", "dim_company", "dim_date", "screening_monthly"),
+    "marts": (
+        "fundamentals",
+        "strict_fundamentals",
+        "dim_company",
+        "dim_date",
+        "screening_monthly",
+    ),
     "live": (
         "live_versions",
         "current_values",
@@ -24,23 +39,56 @@ LAYERS = {
         "restatement_alerts",
         "filing_activity",
     ),
-    "quarantine": ("rejected_facts", "unreadable_documents", "unusable_versions"),
-    "audit": ("test_results", "test_violations"),
+    "quarantine": (
+        "rejected_facts",
+        "rejected_arrivals",
+        "unreadable_documents",
+        "unreadable_arrivals",
+        "unusable_versions",
+    ),
+    "audit": (
+        "test_results",
+        "test_violations",
+        "rejection_counts",
+        "model_quality",
+        "refused_maps",
+    ),
 }
 LAYER_OF = {table: layer for layer, tables in LAYERS.items() for table in tables}
 
+# What arrives between full loads is appended beside them, where no later load or build erases
+# it. Reading one of these tables from the warehouse gives the load together with its arrivals.
+ARRIVALS = {
+    "raw_facts": ("arrived_facts", "document_facts"),
+    "rejected_facts": ("rejected_arrivals",),
+    "unreadable_documents": ("unreadable_arrivals",),
+}
+
 # The tables that jobs merge into, with the columns that a change is addressed to.
 MERGE_KEYS = {
     "raw_facts": ("ticker", "cik"),
     "unreadable_documents": ("file_name", "fetched_at"),
     "staged_facts": ("fact_id",),
+    "mapped_facts": ("metric_fact_id",),
     "fact_versions": ("version_id",),
+    "q4_derived_versions": ("version_id",),
+    "annual_fundamentals_monthly": ("cik", "as_of_date", "fiscal_year_end"),
     "fundamentals": ("version_id",),
     "screening_monthly": ("cik", "as_of_date"),
     "live_versions": ("ticker", "metric", "period_start", "period_end", "version_number"),
     "current_values": ("ticker", "metric", "period_start", "period_end"),
     "provisional_q4": ("ticker", "metric", "year_start", "period_start", "period_end"),
     "filing_activity": ("week_start", "sector", "form"),
+    "model_quality": ("model",),
+    "refused_maps": ("draft",),
+}
+
+# The tables that batches read by company, with the column that names it.
+COMPANY_COLUMNS = {
+    **dict.fromkeys(("raw_facts", *ARRIVALS["raw_facts"], "staged_facts", "mapped_facts"), "cik"),
+    **dict.fromkeys(("fact_versions", "q4_derived_versions", "fundamentals"), "cik"),
+    **dict.fromkeys(("annual_fundamentals_monthly", "screening_monthly"), "cik"),
+    **dict.fromkeys(("live_versions", "current_values", "restatement_alerts"), "ticker"),
 }
 
 
@@ -55,20 +103,104 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        tables = self._parts(name) or [self.table(name)]
+        parts = [table.read() for table in tables]
+        return self._raw(parts) if name == "raw_facts" else reduce(DataFrame.unionByName, parts)
 
     def __contains__(self, name: str) -> bool:
-        return self.table(name).exists()
+        return bool(self._parts(name))
 
     def table(self, name: str) -> StoredTable:
-        """A table of the layout, whether or not it has been written."""
+        """A table of the layout, whether or not it has been written, without its arrivals."""
         location = f"{self.root}/{LAYER_OF[name]}/{name}"
-        return StoredTable(self.spark, location, MERGE_KEYS.get(name, ()))
+        keys, company = MERGE_KEYS.get(name, ()), COMPANY_COLUMNS.get(name)
+        return StoredTable(self.spark, location, keys, company)
+
+    def register_views(self, names: Iterable[str] = LAYER_OF) -> None:
+        """Let the session's SQL name the stored tables, with their contents as of now."""
+        for name in names:
+            if name in self:
+                self[name].select("*").createOrReplaceTempView(name)
+
+    def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """Answer a query, with ``:name`` parameters, from the tables' present contents.
+
+        In parentheses only a query parses, so a statement cannot change the warehouse.
+        """
+        self.register_views(LAYER_OF.keys() & re.findall(r"\w+", query.lower()))
+        return self.spark.sql(f"(\n{query.strip().rstrip(';')}\n)", dict(parameters or {}))
+
+    def full_load(self, inputs: TableSource) -> DataFrame:
+        """The raw facts of ``inputs``, which may be this warehouse, without what has arrived."""
+        if not self._is(inputs):
+            return inputs["raw_facts"]
+        table = self.table("raw_facts")
+        only_arrivals = "raw_facts" in self and not table.exists()
+        return self._raw([] if only_arrivals else [table.read()])
+
+    def adopt_load(self, inputs: TableSource) -> None:
+        """Make the raw facts of ``inputs`` the stored full load, unless they already are."""
+        if not self._is(inputs):
+            table, label = self.table("raw_facts"), content_label(inputs["raw_facts"])
+            if not table.holds(label):
+                table.replace(inputs["raw_facts"], label)
+
+    def receive(self, batch: DataFrame, label: str | None = None) -> None:
+        """Add raw facts to the history and quarantine the invalid ones, once for each label.
+
+        By default the label comes from the batch's contents, so the same batch counts once.
+        """
+        batch = self._raw([batch])
+        label = label or content_label(batch)
+        self.table("rejected_arrivals").append(rejected(batch), label)
+        self.table("arrived_facts").append(batch, label)
+
+    def position(self) -> tuple[int, ...]:
+        """How many batches each kind of arrival has added to the raw history."""
+        return tuple(len(self.table(name).labels()) for name in ARRIVALS["raw_facts"])
+
+    def arrivals(self, since: Sequence[int] | None = None) -> DataFrame:
+        """The raw facts that arrived after a position; by default all."""
+        tables = [self.table(name) for name in ARRIVALS["raw_facts"]]
+        if since is None:
+            return self._raw([table.read() for table in tables if table.exists()])
+        return self._raw([rows for table, n in zip(tables, since) for rows in table.appended(n)])
+
+    def raw_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """At least the raw history of the registrants in some buckets."""
+        return self._raw([table.read_buckets(buckets) for table in self._parts("raw_facts")])
 
     def state_folder(self, job: str) -> str:
         """Where a job keeps what it needs to carry on later."""
         return f"{self.root}/state/{job}"
 
+    def state_table(
+        self, job: str, name: str, keys: Sequence[str] = (), company: str | None = None
+    ) -> StoredTable:
+        """A table in a job's state folder."""
+        return StoredTable(self.spark, f"{self.state_folder(job)}/{name}", keys, company)
+
     def export_folder(self, name: str) -> str:
-        """Where the successive editions of a CSV export go."""
-        return f"{self.root}/exports/{name}"
+        """Where the current edition of a CSV export is. The path never changes."""
+        return f"{self.root}/exports/{name}.csv"
+
+    def _is(self, inputs: TableSource) -> bool:
+        return isinstance(inputs, Warehouse) and inputs.root == self.root
+
+    def _parts(self, name: str) -> list[StoredTable]:
+        tables = map(self.table, (name, *ARRIVALS.get(name, ())))
+        return [table for table in tables if table.exists()]
+
+    def _raw(self, parts: Sequence[DataFrame]) -> DataFrame:
+        schema = StructType.fromDDL(RAW_FACT_SCHEMA)
+        if not parts:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).limit(0).select(*nulls)
+        return reduce(DataFrame.union, (part.select(*schema.names) for part in parts))
+
+
+def content_label(rows: DataFrame) -> str:
+    """A label that depends on the rows alone, not on their order. This runs a job."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
+    contents = tuple(rows.agg(F.count("*"), checksum).first())
+    return hashlib.sha256(repr(contents).encode()).hexdigest()[:16]

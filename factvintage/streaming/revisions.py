@@ -12,9 +12,7 @@ from factvintage.models.staging import key_to_ticker
 from factvintage.operators.changes import Scope
 from factvintage.operators.joins import broadcast_if_small, join_null_safe
 from factvintage.operators.skew import hot_keys
-from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
-from factvintage.sources.stored_table import StoredTable
 from factvintage.streaming.serving import LIVE_FACT, REPORT, mapped_reports
 from factvintage.streaming.sink import Sink
 
@@ -43,13 +41,13 @@ def maintain_versions(
     Each batch rebuilds the facts that it touches.
     """
     job, warehouse = "maintain_versions", sink.warehouse
-    reports = StoredTable(warehouse.spark, f"{warehouse.state_folder(job)}/reports")
+    reports = warehouse.state_table(job, "reports", company="ticker")
     keyed = key_to_ticker(feed)
 
     def write(batch: DataFrame, label: str) -> None:
         reports.append(batch, label)
         scope = Scope.of(batch, LIVE_FACT)
-        facts = scope.select(reports.read()).select(*keyed.columns)
+        facts = reports.read_scope(scope).select(*keyed.columns)
         hot = hot_keys(facts, F.col("cik"))
         versions = Lineage(facts, hot, {"concept_map": concept_map}, settings).fact_versions
         live = warehouse.table("live_versions")
@@ -67,10 +65,11 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Append to ``restatement_alerts`` each newer report that contradicts a current version.
 
-    The versions are fixed when the job starts. A batch scans them for the facts it touches,
+    The versions are fixed when the job starts. A batch reads the buckets that it touches,
     where a stream-static join would shuffle them all every time.
     """
-    current = materialize(
+    current = sink.warehouse.state_table("raise_alerts", "current", company="ticker")
+    current.replace(
         versions.where("is_current").select(
             *LIVE_FACT,
             "version_id",
@@ -82,8 +81,11 @@ def raise_alerts(
     table = sink.warehouse.table("restatement_alerts")
 
     def write(reports: DataFrame, label: str) -> None:
-        alerts = _contradictions(reports, Scope.of(reports, LIVE_FACT).select(current), settings)
-        table.append(alerts.join(table.read(), _ALERT, "anti") if table.exists() else alerts, label)
+        scope = Scope.of(reports, LIVE_FACT)
+        alerts = _contradictions(reports, current.read_scope(scope), settings)
+        if table.exists():
+            alerts = alerts.join(table.read_buckets(scope.buckets), _ALERT, "anti")
+        table.append(alerts, label)
 
     return sink.start("raise_alerts", mapped_reports(feed, concept_map), write)
 

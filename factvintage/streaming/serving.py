@@ -54,12 +54,12 @@ def serve_fourth_quarters(feed: DataFrame, concept_map: DataFrame, sink: Sink) -
     and a batch pairs them again for the fiscal years that it touches.
     """
     job, warehouse = "serve_fourth_quarters", sink.warehouse
-    latest = StoredTable(warehouse.spark, f"{warehouse.state_folder(job)}/latest", LIVE_FACT)
+    latest = warehouse.state_table(job, "latest", LIVE_FACT, "ticker")
     is_input = (lasts(YEAR_DAYS) & is_annual_report(F.col("form"))) | lasts(NINE_MONTH_DAYS)
 
     def write(reports: DataFrame, label: str) -> None:
         _keep_latest(latest, reports, label)
-        years = Scope.of(reports, _FISCAL_YEAR).select(latest.read())
+        years = latest.read_scope(Scope.of(reports, _FISCAL_YEAR))
         warehouse.table("provisional_q4").upsert(_fourth_quarters(years), label)
 
     return sink.start(job, mapped_reports(feed, flow_tags(concept_map)).where(is_input), write)
@@ -69,7 +69,7 @@ def _keep_latest(table: StoredTable, reports: DataFrame, label: str) -> None:
     """Upsert the reports that outrank what is stored; an old filing that comes late does not."""
     candidates = reports.withColumn("is_new", F.lit(True))
     if table.exists():
-        stored = Scope.of(reports, LIVE_FACT).select(table.read())
+        stored = table.read_scope(Scope.of(reports, LIVE_FACT))
         candidates = candidates.unionByName(stored.withColumn("is_new", F.lit(False)))
     rank = [
         F.desc("filed_date"),

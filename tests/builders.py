@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,14 +87,25 @@ def annual_report(year: int, filed_date: str | None = None, **amounts: float) ->
 
 def inputs_of(spark: SparkSession, facts: Iterable[Mapping], **others: Iterable) -> Inputs:
     """Inputs with these raw facts, and default reference lists unless others are given."""
-    tables = {
+    tables = _input_tables(facts, others)
+    return Inputs(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
+
+
+def folder_of(folder: Path, facts: Iterable[Mapping], **others: Iterable) -> str:
+    """Write the same inputs as Parquet tables into a folder."""
+    for name, rows in _input_tables(facts, others).items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _input_tables(facts: Iterable[Mapping], others: Mapping[str, Iterable]) -> dict[str, Iterable]:
+    return {
         "raw_facts": facts,
         "concept_map": CONCEPT_MAP,
         "company_universe": [("ACME", "Tools")],
         "predecessor_ciks": [],
         **others,
     }
-    return Inputs(spark, **{name: frame(spark, name, rows) for name, rows in tables.items()})
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

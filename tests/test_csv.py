@@ -51,10 +51,12 @@ def test_lists_are_typed_by_header_name(tmp_path, warehouse):
     assert tuples(warehouse["predecessor_ciks"]) == [("0042", "ACME", None, 'one, "two"\nthree')]
 
 
-def test_broken_keys_fail_the_list_tests(tmp_path, warehouse):
+def test_broken_keys_fail_the_list_tests_and_leave_the_old_list(tmp_path, warehouse):
+    load_reference_lists(write_lists(tmp_path), warehouse)
     folder = write_lists(tmp_path, company_universe="ticker,sector\nA,x\nA,y\n,z\n")
     outcome = load_reference_lists(folder, warehouse)
     assert outcome.failed_tables == {"company_universe"}
+    assert tuples(warehouse["company_universe"]) == [("", None), ("ACME", "Tools")]
     assert tuples(warehouse["test_violations"], "rule", "found") == [
         ("not_null", '{"sector":"z"}'),
         ("unique", '{"ticker":"A","count":2}'),
@@ -78,7 +80,7 @@ def test_an_export_has_its_header_and_order_and_supersedes_the_last(spark, wareh
     rows = exports.screen_latest(materialize(Lineage.of(inputs_of(spark, facts)).screening_monthly))
     exports.publish(rows.limit(1), warehouse, "screen_latest")
     assert exports.publish(rows, warehouse, "screen_latest").rows == 3
-    parts = sorted(Path(exports.current_export(warehouse, "screen_latest")[5:]).glob("*.csv"))
+    parts = sorted(Path(warehouse.root, "exports", "screen_latest.csv").glob("*.csv"))
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert ", ".join(lines[0]) == (
         "Ticker, Company, Sector, As Of Date, Fiscal Year End, F-Score, Signals Available, "

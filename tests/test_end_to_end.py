@@ -3,12 +3,13 @@
 import json
 from collections import Counter, defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from factvintage.analyses.named import ANALYSES, run_analysis
 from factvintage.cli import main
-from factvintage.plans.exports import EXPORTS, current_export
+from factvintage.plans.exports import EXPORTS
 from factvintage.quality.known_answers import KnownAnswer, wrong_answers
 from factvintage.sources.warehouse import Warehouse
 from tests.builders import CONCEPT_MAP, fact, frame, tuples
@@ -177,13 +178,22 @@ def test_an_analysis_takes_parameters_and_keeps_its_order(built):
 
 
 def test_a_resumed_run_keeps_its_files_until_they_are_published_anew(built, folder):
-    first = {current_export(built, name) for name in EXPORTS}
+    def published():
+        return {part for name in EXPORTS for part in Path(built.export_folder(name)).glob("*.csv")}
+
+    first = published()
     assert run_everything(built, folder) == 0
-    assert {current_export(built, name) for name in EXPORTS} == first
+    assert published() == first
     assert built.table("raw_facts").load_number() == 1
 
     assert command(built, "export") == 0
-    assert first.isdisjoint(current_export(built, name) for name in EXPORTS)
+    assert first.isdisjoint(published()) and len(published()) == len(first) > 0
+
+
+def test_the_calendar_follows_the_data_unless_it_is_given(built):
+    ((loaded,),) = tuples(built.sql("SELECT date(max(loaded_at)) FROM raw_facts"))
+    assert tuples(built.sql("SELECT max(date_day) FROM Dim_Date;")) == [(loaded,)]
+    assert command(built, "sql", "SELECT * FROM fundamentals") == 0
 
 
 def test_tags_are_searched_in_a_folder(spark, folder, capsys):
@@ -198,7 +208,8 @@ def test_the_steps_also_run_one_by_one(spark, folder, warehouse, tmp_path):
     assert command(warehouse, "ingest", "--documents", folder) == 0
     assert command(warehouse, "ingest", "--documents", folder, "--keep-others") == 0
     assert command(warehouse, "watch", "--documents", folder) == 0
-    assert warehouse["raw_facts"].count() == warehouse["document_facts"].count() == 37
+    assert warehouse.full_load(warehouse).count() == warehouse["document_facts"].count() == 37
+    assert warehouse["raw_facts"].count() == 2 * 37
 
     batch = str(tmp_path / "batch")
     frame(spark, "raw_facts", [fact(1.0, "2025-01-02")]).write.parquet(batch)
@@ -209,6 +220,15 @@ def test_the_steps_also_run_one_by_one(spark, folder, warehouse, tmp_path):
     assert command(warehouse, "test") == 1
 
 
+def test_watched_documents_alone_can_be_built(folder, warehouse, caplog):
+    assert command(warehouse, "load-lists", "--lists", folder) == 0
+    assert command(warehouse, "watch", "--documents", folder) == 0
+    assert command(warehouse, "build", "--calendar-end", "2023-03-31") == 0
+    latest = warehouse["screening_monthly"].where("as_of_date >= '2023-03-31'")
+    assert tuples(latest, "f_score") == [(8,)]
+    assert "The calendar ends on 2023-03-31, but filings run to 2024-02-13" in caplog.text
+
+
 def test_any_query_runs_by_name(spark, awkward_dir, tmp_path):
     saved, parameters = str(tmp_path / "saved"), '{"as_of_date": "2019-06-01", "ticker": "HOT"}'
     arguments = ["--inputs", awkward_dir, "--parameters", parameters, "--save", saved]

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from factvintage.learning import queries
 from factvintage.learning.peers import PEER_RATIOS, cluster_peers
 from factvintage.learning.persistence import fit_by_sector
 from factvintage.learning.revision_risk import restatement_risk, scale_suspicion
@@ -113,3 +114,16 @@ def test_persistence_is_least_squares_or_null(spark):
     design = np.column_stack([np.ones(len(points)), points[:, :2]])
     assert np.allclose(fits.pop("fitted"), np.linalg.lstsq(design, points[:, 2])[0])
     assert set(fits.values()) == {(None, None, None)}
+
+
+def test_the_ready_made_models_store_their_quality(spark, sample_dir, warehouse):
+    floors = {
+        "restatement_risk_model": 0.65,
+        "scale_error_model": 0.75,
+        "tag_metric_suggestions": 0.5,
+    }
+    for name in floors:
+        assert not getattr(queries, name)(spark, sample_dir, output=warehouse.root).isEmpty()
+    reported = dict(tuples(warehouse["model_quality"], "model", "value"))
+    assert {name for name, floor in floors.items() if reported[name] >= floor} == floors.keys()
+    assert len(set(tuples(queries.peer_clusters(spark, sample_dir), "cluster_id"))) == 8

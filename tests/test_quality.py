@@ -41,6 +41,10 @@ def test_each_kind_of_damage_fails_its_own_test(spark, warehouse):
     with pytest.raises(DataTestError, match="concept_map, fundamentals, screening_monthly"):
         outcome.require_pass()
 
+    assert run_tests(warehouse, {"concept_map": tables["concept_map"].limit(1)}).passed
+    for audit in (warehouse["test_results"].where("violations > 0"), warehouse["test_violations"]):
+        assert set(tuples(audit, "table_name")) == {("fundamentals",), ("screening_monthly",)}
+
 
 def test_rules_are_configuration_for_any_table(spark, awkward_dir):
     config = [

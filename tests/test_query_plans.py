@@ -5,7 +5,16 @@ from dataclasses import replace
 
 import pytest
 
+from factvintage.analyses.queries import as_of_lookup
+from factvintage.models import lineage as lineage_module
 from factvintage.models.lineage import Lineage
+from factvintage.models.queries import trailing_year_versions
+from factvintage.operators import selection
+from factvintage.operators.intervals import split_at_changes
+from factvintage.plans.incremental import FactVersionsMerge
+from factvintage.sources.inputs import Inputs
+from tests.builders import fact, folder_of, frame, tuples
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -51,3 +60,54 @@ def test_hot_facts_are_reduced_before_each_shuffle(spark, strained, awkward_dir,
 def test_validation_reaches_the_scan(spark, sample_dir, capsys):
     Lineage.read(spark, sample_dir).staged_facts.explain("formatted")
     assert "In(form, [10-K,10-K/A,10-Q,10-Q/A])" in capsys.readouterr().out
+
+
+def test_a_map_too_long_for_a_scan_filter_gives_the_same_rows(spark, awkward_dir, monkeypatch):
+    filtered = Lineage.read(spark, awkward_dir).fact_versions
+    monkeypatch.setattr(lineage_module, "_SHORT_LIST", 1)
+    assert_same_rows(Lineage.read(spark, awkward_dir).fact_versions, filtered)
+
+
+def test_a_small_merge_reads_one_bucket_of_both_tables(
+    spark, sample_dir, warehouse, monkeypatch, capsys
+):
+    job = FactVersionsMerge(Inputs(spark, sample_dir), warehouse)
+    monkeypatch.setattr(job.table, "merge", lambda changes, _: changes.explain("formatted"))
+    tag = job.inputs["concept_map"].first()
+    job.apply(frame(spark, "raw_facts", [fact(concept=tag.source_concept, unit=tag.unit)]))
+    scans = re.findall(r"Location: .*/(\w+)/\d+\.\w+\..*\n(.*)", capsys.readouterr().out)
+    one_bucket = re.compile(r"PartitionFilters: .*company_bucket#\d+ = \d+")
+    assert {name: bool(one_bucket.match(line)) for name, line in scans} == {
+        "raw_facts": True,
+        "fact_versions": True,
+        "arrived_facts": False,
+    }
+
+
+def test_a_lookup_scans_only_the_tickers_of_one_cik(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(selection, "materialize", lambda rows: rows)
+    facts = [
+        fact(1, "2023-01-10", ticker="B"),
+        fact(2, "2023-02-10", ticker="A"),
+        fact(ticker="OTHER", cik="0000000011"),
+    ]
+    known = as_of_lookup(spark, folder_of(tmp_path, facts), ticker="A")
+    known.explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(ticker, \[(A,B|B,A)]", capsys.readouterr().out)
+    assert tuples(known, "value", "version_number") == [(2, 2)]
+
+
+def test_trailing_years_derive_their_quarters_once(spark, awkward_dir, plan_of):
+    plan = plan_of(trailing_year_versions(spark, awkward_dir))
+    assert plan.count("Scan ExistingRDD") == 4 and "Window" not in plan
+
+
+def test_no_row_of_a_long_timeline_carries_all_its_cuts(spark, plan_of):
+    windows = spark.range(20_000).selectExpr(
+        "1 AS key",
+        "date_from_unix_date(int(id)) AS valid_from",
+        "date_from_unix_date(int(id) + 2) AS valid_to",
+    )
+    pieces = split_at_changes(windows, ["key"])
+    assert "collect_" not in plan_of(pieces)
+    assert pieces.where("datediff(valid_to, valid_from) = 1").count() == 40_000

@@ -62,7 +62,7 @@ def test_replacing_a_scope_logs_only_the_differences(table, rows):
 
 
 def test_compaction_keeps_contents_and_labels(table, rows, monkeypatch):
-    monkeypatch.setattr(stored_table, "MERGES_PER_COMPACTION", 2)
+    monkeypatch.setattr(stored_table, "BATCHES_PER_COMPACTION", 2)
     for number in (0, 1, 2, 3, 1):
         table.upsert(rows(("shared", number), (f"own-{number}", number)), f"batch-{number}")
     assert list(Path(table.location).glob("*.compaction.*"))
@@ -70,6 +70,16 @@ def test_compaction_keeps_contents_and_labels(table, rows, monkeypatch):
     assert tuples(reopened.read()) == [*((f"own-{n}", n) for n in range(4)), ("shared", 3)]
 
 
+def test_appends_are_compacted_into_buckets(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "BATCHES_PER_COMPACTION", 1)
+    table = StoredTable(spark, str(tmp_path / "table"), company="key")
+    for number in (0, 1, 2, 0):
+        table.append(rows(*((f"key-{n}", number) for n in range(40))), f"batch-{number}")
+    scope = Scope.of(rows(("key-7", 0)), ["key"])
+    assert tuples(table.read_scope(scope)) == [("key-7", 0), ("key-7", 1), ("key-7", 2)]
+    assert table.read_buckets(scope.buckets).count() < table.read().count() / 2 == 60
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark, tmp_path):
     shared_folder(spark)
     settings = {CHECKPOINT_SETTING: str(tmp_path)}
