@@ -60,7 +60,8 @@ def with_component_ids(
     ``LINK_SCHEMA``, with the larger node first.
     """
     forest = _star_forest(links, links_per_task).toDF("node", "root")
-    rooted = stored(nodes.join(forest, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    root = F.coalesce("root", "node")
+    rooted = stored(nodes.join(forest, "node", "left").withColumn("root", root))
     classes = rooted.groupBy("root").agg(
         F.min("first_id").alias("component_id"), F.count("*").alias("n_rows")
     )

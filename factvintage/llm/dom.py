@@ -101,8 +101,8 @@ def match(one: Node, other: Node) -> tuple[int, dict[int, tuple[int, dict]]]:
         for j, partner in enumerate(other.children):
             weight, inner = match(child, partner)
             skipped = above[j + 1] if above[j + 1][0] >= best[j][0] else best[j]
-            is_better = above[j][0] + weight > skipped[0]
-            best.append((above[j][0] + weight, (i, j, inner, above[j][1])) if is_better else skipped)
+            paired = above[j][0] + weight
+            best.append((paired, (i, j, inner, above[j][1])) if paired > skipped[0] else skipped)
     (weight, pairs), mapping = best[-1], {}
     while pairs:
         i, j, inner, pairs = pairs

@@ -67,7 +67,8 @@ def embedding_components(
     degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     links = found.where("centre < node").select("node", "centre").toDF("high", "low")
     nodes = distinct.drop("space", "vector").join(degrees, "node", "left")
-    labelled = join_groups(rows.drop("vector"), with_component_ids(nodes, links), _VECTOR_KEY, "left")
+    components = with_component_ids(nodes, links)
+    labelled = join_groups(rows.drop("vector"), components, _VECTOR_KEY, "left")
     component_id = F.coalesce("component_id", "vec_id")
     n_links = F.coalesce("neighbours", F.lit(0)) + F.coalesce(F.col("n_rows") - 1, F.lit(0))
     return labelled.select(
@@ -165,7 +166,8 @@ def _sorted_blocks(distinct: DataFrame, epsilon: float, block_size: int) -> Data
     cell = F.arrow_udf(cells, "array<int>")("vector").alias("cell")
     gridded = stored(distinct.select("space", cell, "node", "n_rows", "vector"))
     ordered = gridded.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(ordered.withColumn("slice", F.spark_partition_id()).mapInArrow(cut, _BLOCK_SCHEMA))
+    sliced = ordered.withColumn("slice", F.spark_partition_id())
+    return stored(sliced.mapInArrow(cut, _BLOCK_SCHEMA))
 
 
 def _block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
@@ -243,7 +245,9 @@ def _unpacked(block: pa.StructScalar) -> dict[str, np.ndarray]:
     return {name: block[name].values.to_numpy().reshape(size, -1) for name in names}
 
 
-def _near_leaves(one: np.ndarray, other: np.ndarray, epsilon: float) -> Iterator[tuple[slice, slice]]:
+def _near_leaves(
+    one: np.ndarray, other: np.ndarray, epsilon: float
+) -> Iterator[tuple[slice, slice]]:
     """Halve the longer of two intervals of points until both are short or provably far apart."""
     pending = [(slice(0, len(one)), slice(0, len(other)))]
     while pending:

@@ -49,8 +49,9 @@ def train_language_models(
     if languages > _MAX_LANGUAGES:
         raise ValueError(f"lang has {languages} values, which cannot all be languages")
     from_commonest = Window.partitionBy("lang").orderBy(F.desc("n"))
-    histogram = counts.groupBy("lang", "n").agg(F.sum(F.count("*")).over(from_commonest).alias("top"))
-    fitting = histogram.where(F.col("top") * languages <= max_grams)
+    at_least_as_common = F.sum(F.count("*")).over(from_commonest)
+    histogram = counts.groupBy("lang", "n").agg(at_least_as_common.alias("grams"))
+    fitting = histogram.where(F.col("grams") * languages <= max_grams)
     floors = fitting.groupBy("lang").agg(F.min("n").alias("floor"))
     kept = counts.join(F.broadcast(floors), "lang").where("n >= floor").drop("floor").toArrow()
     trees = {
@@ -111,7 +112,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.R
         for lang in batch["lang"].unique():
             for part in small_batches([batch.filter(pc.equal(batch["lang"], lang))], _BATCH_BYTES):
                 grams, counts = pc.value_counts(_grams(part["text"], order)[0]).flatten()
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+                langs = pa.repeat(lang, len(grams))
+                yield pa.record_batch({"lang": langs, "gram": grams, "n": counts})
 
 
 def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
@@ -129,5 +131,5 @@ def _predict(texts: pa.Array, models: LanguageModels) -> pa.Array:
         "score": 1 / np.exp2(shortest[:, None] - bits).sum(axis=1),
         "bits_per_byte": shortest / np.maximum(sizes, 1),
     }
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pc.invert(has_letter))
+    no_letter = pc.invert(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=no_letter)

@@ -31,8 +31,8 @@ def remove_repeated_lines(
 
     Before means in a document with a smaller id, or higher up in the same one. So the first
     occurrence of any line stays, and a short line goes only as part of a longer repeat. Lines are
-    compared without the white space around them. Blank lines are passed over, and go only from inside
-    a deleted run.
+    compared without the white space around them. Blank lines are passed over, and go only from
+    inside a deleted run.
 
     Returns every row with its ``text`` cut down. With ``report``, it adds ``n_lines`` and
     ``removed_lines``, numbered from 0. A null text stays null and has no lines; a text may end up
@@ -80,7 +80,8 @@ def winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
     document = Window.partitionBy(*_KEY).orderBy("number")
     line = F.struct("hash", "number", "check", "chars")
-    around = F.array(*(F.lead(line, step).over(document) for step in range(1 - min_lines, min_lines)))
+    steps = range(1 - min_lines, min_lines)
+    around = F.array(*(F.lead(line, step).over(document) for step in steps))
     minima = [_window_minimum(start, min_lines, min_chars) for start in range(min_lines)]
     return (
         lines.withColumn("around", around)
@@ -110,7 +111,9 @@ def _extensions(min_lines: int, min_chars: int) -> Column:
     """The substantial runs through a fingerprint. Longer repeats are unions of such runs."""
     middle = min_lines - 1
     runs = [
-        _run(middle - above, length) for length in range(1, min_lines + 1) for above in range(length)
+        _run(middle - above, length)
+        for length in range(1, min_lines + 1)
+        for above in range(length)
     ]
 
     def described(run: list[Column]) -> Column:

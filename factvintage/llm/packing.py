@@ -81,8 +81,8 @@ def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda head, part: F.concat(head, part))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
-    sequences = pieces.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths"))
+    sequences, lengths = pieces.groupBy("sequence_id").agg(parts), F.col("parts.length")
+    return sequences.select("sequence_id", padded.alias("ids"), lengths.alias("lengths"))
 
 
 def balance(lengths: Sequence[int], windows: int) -> list[tuple[int, tuple[int, ...]]]:

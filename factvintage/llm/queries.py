@@ -55,7 +55,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of lines that occurred before."""
-    cut = lines.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cut = lines.remove_repeated_lines(docs)
     n_removed = F.array_size("removed_lines").cast("long").alias("n_removed")
     return cut.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
@@ -69,7 +70,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

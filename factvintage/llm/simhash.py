@@ -90,7 +90,9 @@ def hamming_links(nodes: DataFrame, max_distance: int, bucket_size: int) -> Data
     return buckets.mapInArrow(partial(_verify, max_distance=max_distance), LINK_SCHEMA)
 
 
-def _classify(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int) -> DataFrame:
+def _classify(
+    docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int
+) -> DataFrame:
     """Each row's key and component. Copies collapse into one node before any search."""
     fingerprint = simhash("text", shingle_words).alias("node")
     rows = stored(docs.select(F.col("doc_id").cast("long"), *document_key(), fingerprint))

@@ -97,7 +97,9 @@ def running_totals(
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = stored(sliced.withColumns({n: F.sum(term).over(so_far) for n, term in totals.items()}))
     slices = Window.orderBy("_slice")
-    before = ((F.sum(F.sum(term)).over(slices) - F.sum(term)).alias(n) for n, term in totals.items())
+    before = (
+        (F.sum(F.sum(term)).over(slices) - F.sum(term)).alias(name) for name, term in totals.items()
+    )
     offsets = local.groupBy("_slice").agg(F.struct(*before).alias("_offset"))
     lifted = {name: F.col(name) + F.col("_offset")[name] for name in totals}
     return local.join(F.broadcast(offsets), "_slice").withColumns(lifted).drop("_slice", "_offset")

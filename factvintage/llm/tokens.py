@@ -55,7 +55,7 @@ class BatchEncoder:
             yield from (flat[start:end] for start, end in pairwise(ids.offsets.to_numpy()[firsts]))
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
-        """Encode many fragments in a call, and tell their ids apart by the bytes that they cover."""
+        """Encode many fragments in a call, and tell their ids apart by the bytes they cover."""
         calls = (
             self._tokenizer.encode(
                 fragments[start : start + _FRAGMENTS_PER_CALL].to_pylist(),
@@ -65,7 +65,8 @@ class BatchEncoder:
             for start in range(0, len(fragments), _FRAGMENTS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(calls), "<u4")
-        offsets = np.searchsorted(self._token_bytes[ids].cumsum(), flat_bytes(fragments)[1], "right")
+        token_ends = self._token_bytes[ids].cumsum()
+        offsets = np.searchsorted(token_ends, flat_bytes(fragments)[1], "right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 

@@ -16,6 +16,7 @@ from factvintage.operators.joins import lookup_join
 RULE_SCHEMA = "verdict string, host string, path string"
 ALLOW, BLOCK = "allow", "block"
 
+_URL = "://([^/?#]*)([^?#]*)"
 # Parts of a segment that identify a page: UUIDs, long hexadecimal ids, and numbers.
 _IDENTIFIER = r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,}|[0-9]+"
 _WILDCARD = "*"
@@ -25,9 +26,7 @@ _COUNTS = ("n_labelled", "n_bad")
 
 def host_and_path(url: Column | str) -> list[Column]:
     """The ``host``, with A to Z lower-cased, and ``path``. Both are empty without a ``://``."""
-    host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
-    )
+    host, path = (F.coalesce(F.regexp_extract(url, _URL, part), F.lit("")) for part in (1, 2))
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return [F.translate(host, capitals, capitals.lower()).alias("host"), path.alias("path")]
 
@@ -176,14 +175,9 @@ def _with_purity(templates: DataFrame, smoothing: float) -> DataFrame:
     def leaving(name: str, depth: Column) -> Column:
         return F.get("values", depth)[name] - F.coalesce(F.get("values", depth + 1)[name], F.lit(0))
 
-    purity = F.aggregate(
-        F.sequence(F.lit(0), F.array_size("values") - 1),
-        F.lit(0.5),
-        lambda prior, depth: F.coalesce(
-            F.try_divide(
-                leaving("n_bad", depth) + smoothing * prior, leaving("n_labelled", depth) + smoothing
-            ),
-            prior,
-        ),
-    )
+    def refined(prior: Column, depth: Column) -> Column:
+        bad, labelled = leaving("n_bad", depth), leaving("n_labelled", depth)
+        return F.coalesce(F.try_divide(bad + smoothing * prior, labelled + smoothing), prior)
+
+    purity = F.aggregate(F.sequence(F.lit(0), F.array_size("values") - 1), F.lit(0.5), refined)
     return folded.select("host", "shape", "n_rows", "template", purity.alias("purity"))

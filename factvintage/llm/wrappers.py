@@ -120,9 +120,9 @@ def induce_wrappers(aligned: DataFrame) -> DataFrame:
     weight, heading = F.sum("unique_chars"), F.min("heading")
     is_main = weight > _REGION_SHARE * F.max(weight).over(host)
     is_main &= heading.eqNullSafe(F.min(heading).over(host))
-    main = containers.groupBy("host", "depth", "region").agg(is_main.alias("is_main")).where("is_main")
+    main = containers.groupBy("host", "depth", "region").agg(is_main.alias("is_main"))
     innermost_first = F.sort_array(F.collect_list(F.struct("depth", "region")), asc=False)
-    regions = main.groupBy("host").agg(innermost_first["region"].alias("regions"))
+    regions = main.where("is_main").groupBy("host").agg(innermost_first["region"].alias("regions"))
     constants = slots.groupBy("host").agg(
         F.collect_list(F.when(F.col("is_template"), F.col("slot"))).alias("template"),
         F.flatten(F.collect_list("fixed")).alias("fixed"),
@@ -171,17 +171,17 @@ def _slot_statistics(aligned: DataFrame) -> DataFrame:
 
 
 def _content() -> Column:
-    """Apply a wrapper. A page with another layout falls back on the innermost region that it has."""
+    """Apply a wrapper. A page with another layout takes the innermost region that it has."""
 
     def unlisted(listing: str, value: Column) -> Column:
         return ~F.coalesce(F.array_contains(listing, value), F.lit(False))
 
-    def in_region(varying: Column) -> Column:
-        region = F.get(F.array_intersect("regions", F.flatten(varying["regions"])), 0)
-        return let(
-            region,
-            lambda main: F.filter(varying, lambda s: main.isNull() | F.array_contains(s.regions, main)),
-        )["slot"]
+    def in_main_region(varying: Column) -> Column:
+        def inside(main: Column) -> Column:
+            return F.filter(varying, lambda s: main.isNull() | F.array_contains(s.regions, main))
+
+        innermost = F.get(F.array_intersect("regions", F.flatten(varying["regions"])), 0)
+        return let(innermost, inside)["slot"]
 
     def text_of(content: Column) -> Column:
         def is_kept(_: Column, place: Column) -> Column:
@@ -191,11 +191,12 @@ def _content() -> Column:
         return F.array_join(F.filter("texts", is_kept), " ")
 
     varying = F.filter("slots", lambda s: ~s.is_furniture & unlisted("template", s.slot))
-    return let(let(varying, in_region), text_of)
+    return let(let(varying, in_main_region), text_of)
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(dom.parse(html.as_py())[0].outline()) for html in htmls], pa.string())
+    trees = (dom.parse(html.as_py())[0] for html in htmls)
+    return pa.array([json.dumps(tree.outline()) for tree in trees], pa.string())
 
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

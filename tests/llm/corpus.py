@@ -17,7 +17,9 @@ def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 
 
-def table(spark: SparkSession, rows: Iterable, schema: str = "doc_id long, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable, schema: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows over several partitions, with extra columns whose names invite clashes."""
     extra = {name: F.lit("extra") for name in CLASHING}
     return spark.createDataFrame(list(rows), schema).coalesce(3).withColumns(extra).cache()

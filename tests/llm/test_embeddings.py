@@ -36,7 +36,8 @@ def test_links_and_components_match_all_pairs_across_many_blocks(strained):
     for odd in (None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]):
         vectors += [(odd, 1)] * 2
     rows = [(int(n), *vector) for n, vector in zip(rng.permutation(len(vectors)), vectors)]
-    rows += [rows[0], rows[-1], (rows[1][0], [2.0, 4.1], 1), (None, [1.0, 2.1], 1), (None, [1.0], 1)]
+    rows += [rows[0], rows[-1], (rows[1][0], [2.0, 4.1], 1)]
+    rows += [(None, [1.0, 2.1], 1), (None, [1.0], 1)]
     found = embedding_components(table(strained, rows, SCHEMA), block_size=16)
     assert counted(found, *found.columns) == by_all_pairs(rows)
 

@@ -16,7 +16,8 @@ SYLLABLES = {"aa": ["ka", "ro", "mi", "té"], "bb": ["ak", "or", "im", "ét"]}
 
 
 def prose(rng, lang, count):
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 3))) for _ in range(count))
+    words = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 3)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 def stepwise_bits(training, text, order):

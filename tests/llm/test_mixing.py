@@ -64,7 +64,8 @@ def test_the_order_of_the_input_does_not_matter(spark, mix, rows):
 def test_named_weights_leave_other_sources_out_even_if_the_budget_is_not_reached(spark):
     docs = table(spark, [(1, "a b", "x"), (2, "c", None), (3, "long " * 200_000, "y")], SCHEMA)
     usage = mix_sources(docs, {"x": 1, None: 1}).usage()
-    assert counted(usage, "size", "target", "taken").keys() == {(2, 6, 6), (1, 3, 3), (200_000, 0, 0)}
+    found = counted(usage, "size", "target", "taken")
+    assert found.keys() == {(2, 6, 6), (1, 3, 3), (200_000, 0, 0)}
 
 
 def test_an_empty_table_gives_nothing(spark):

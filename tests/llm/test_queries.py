@@ -40,7 +40,7 @@ def test_wrappers_find_the_articles_without_help_from_the_markup(spark, sample_d
     pages = queries.read_table(spark, sample_dir, "pages").select("*", host_and_path("url")[0])
     pages = pages.join(pages.groupBy("host").count().where("count >= 5"), "host")
     bare = F.regexp_replace("html", "<(/?)(nav|article|footer|div)[^>]*>", "<$1div>")
-    found = {row.page_id: row.text for row in extract_main_text(pages.withColumn("html", bare)).collect()}
+    found = dict(extract_main_text(pages.withColumn("html", bare)).drop("url").collect())
     assert found == {page.page_id: article_text(page.html) for page in pages.collect()}
 
 
@@ -51,7 +51,7 @@ def test_every_stage_takes_effect(spark):
     texts |= {20: f"{notice}\nkaro", 21: f"romi\n{notice}", 22: story, 23: f"{story} akor"}
     texts |= {24: texts[0], 25: None, 26: "", 27: "1 2 3", None: prose(rng, "aa", 80)}
     rows = [
-        (n, text, "bb" if n in (22, 23) else "aa", "big" if n in (22, 23) else None, len(text or ""))
+        (n, text, *(("bb", "big") if n in (22, 23) else ("aa", None)), len(text or ""))
         for n, text in texts.items()
     ]
     results = [table(spark, [*rows, rows[1]], SCHEMA)]

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, counted, flood_fill, smallest_ids, table
 def plain_simhash(text):
     tokens = (text or "").encode().lower().split()
     shingles = [tokens[i : i + 3] for i in range(max(len(tokens) - 2, 1))] if tokens else []
-    hashes = np.array([xxhash.xxh64(b" ".join(s), seed=42).intdigest() for s in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(b" ".join(s), 42).intdigest() for s in shingles], np.uint64)
     bits = sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
     return bits - (bits >> 63 << 64)
 
@@ -58,10 +58,12 @@ def test_one_row_of_each_component_stays(spark, rows, expected):
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     rng = random.Random(3)
     loose_bits = rng.sample(range(63), 26)
-    prints = sorted({sum(1 << bit for bit in rng.sample(loose_bits, 4)) - 2**63 for _ in range(150)})
+    choices = [rng.sample(loose_bits, 4) for _ in range(150)]
+    prints = sorted({sum(1 << bit for bit in bits) - 2**63 for bits in choices})
     nodes = spark.createDataFrame([(value,) for value in prints], "node long").cache()
     links = set(map(frozenset, hamming_links(nodes, 3, bucket_size=12).collect()))
-    assert flood_fill(prints, lambda *pair: frozenset(pair) in links) == flood_fill(prints, are_close)
+    found = flood_fill(prints, lambda *pair: frozenset(pair) in links)
+    assert found == flood_fill(prints, are_close)
 
 
 def test_an_empty_table_gives_nothing(spark):

@@ -42,7 +42,8 @@ def patchwork(rng):
 @given(few_words, few_words.filter(len), few_words)
 def test_a_window_has_the_same_anchor_in_any_surroundings(before, window, after):
     alone = window_anchors(WORD_HASHES[window], len(window))
-    assert window_anchors(WORD_HASHES[before + window + after], len(window))[len(before)] == alone[0]
+    surrounded = window_anchors(WORD_HASHES[before + window + after], len(window))
+    assert surrounded[len(before)] == alone[0]
 
 
 def test_rounds_shrink_the_text_and_neighbouring_windows_share_anchors():

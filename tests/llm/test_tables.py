@@ -47,9 +47,11 @@ def test_long_chains_and_stars_close_over_several_rounds(strained):
     links = strained.createDataFrame([(max(pair), min(pair)) for pair in pairs], LINK_SCHEMA)
     nodes = strained.range(302).selectExpr("id AS node", "1000 - id AS first_id")
     labelled = with_component_ids(nodes, links, links_per_task=100)
-    assert counted(labelled, "root", "component_id") == {(0, 901): 100, (100, 700): 201, (301, 699): 1}
+    sizes = counted(labelled, "root", "component_id")
+    assert sizes == {(0, 901): 100, (100, 700): 201, (301, 699): 1}
 
 
 def test_groups_are_mended_across_batches():
     batches = [pa.record_batch({"key": pa.array(k, "int64")}) for k in ([1, 2], [], [2], [2, 3])]
-    assert [b["key"].to_pylist() for b, _ in whole_groups(batches, ["key"])] == [[1], [2, 2, 2], [3]]
+    mended = [batch["key"].to_pylist() for batch, _ in whole_groups(batches, ["key"])]
+    assert mended == [[1], [2, 2, 2], [3]]

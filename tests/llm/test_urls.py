@@ -35,7 +35,8 @@ def judged(spark):
             (f"http://other.test/tag/{slug}/page{number}", None),
             (f"http://even.test/{'abc'[number % 3]}/{number}", True if number < 6 else None),
         ]
-    rules = [*URL_RULES, ("allow", "tie.test", "/"), ("block", "tie.test", "/"), ("block", None, "")]
+    rules = [*URL_RULES, ("allow", "tie.test", "/"), ("block", "tie.test", "/")]
+    rules.append(("block", None, ""))
     result = filter_urls(table(spark, rows, SCHEMA), table(spark, rules, RULE_SCHEMA), F.col("bad"))
     found = result.collect()
     assert len(found) == len(rows) and {row.node for row in found} == {"extra"}
@@ -67,7 +68,7 @@ def test_one_label_is_not_enough_however_often_its_row_repeats(judged):
 
 def test_weak_labels_go_by_whole_words(spark):
     urls = table(spark, [("http://Spam-x.test",), ("http://spams.test",), (None,)], "url string")
-    assert [row[0] for row in urls.select(mentions("url", ["spam"])).collect()] == [True, False, None]
+    assert urls.select(mentions("url", ["spam"])).collect() == [(True,), (False,), (None,)]
 
 
 def test_an_empty_table_gives_nothing(spark):

@@ -43,13 +43,13 @@ def site(rng, layout, count):
 def sites():
     rng = random.Random(12)
     story, long_text = words(rng, 40), words(rng, 60_000)
-    near_copies = [[*story, f"edit{n}"] for n in range(8)]
+    edits = [[*story, f"edit{n}"] for n in range(8)]
     return {
         "single": list(site(rng, declared_page, 1)),
         "declared": list(site(rng, declared_page, 12)),
         "bare": list(site(rng, bare_page, 250)),
         "copied": list(site(rng, bare_page, 1)) * 40 + list(site(rng, bare_page, 7)),
-        "edited": [(f"<article><h1>T</h1><p>{'<p>'.join(s)}", " ".join(["T", *s])) for s in near_copies],
+        "edited": [(f"<article><h1>T</h1><p>{'<p>'.join(s)}", " ".join(["T", *s])) for s in edits],
         "long": [("<div>" + "</div><div>".join(long_text), " ".join(long_text))],
         "deep": [("<div>" * 5000 + "bottom", "bottom")],
         "blank": [(None, ""), ("", ""), ("<p> </p><style>p {}</style>", "")],
@@ -64,7 +64,8 @@ def test_exactly_the_article_is_extracted(request, session, sites):
     found = extract_main_text(table(request.getfixturevalue(session), rows, SCHEMA)).collect()
     wanted = Counter((*row[:2], page[2]) for row, page in zip(rows, pages))
     assert len(found) == len(rows)
-    assert [(row[1], row[2][:60], row[2][-90:]) for row in Counter(map(tuple, found)) - wanted] == []
+    wrong = Counter(map(tuple, found)) - wanted
+    assert [(url, text[:60], text[-90:]) for _, url, text in wrong] == []
 
 
 def test_matching_skips_an_optional_sibling():
