@@ -28,7 +28,8 @@ def strict_fundamentals(
     ``scale_error_from`` is the day on which a correction exposed it.
     """
     is_annual = F.col("period_grain") == "annual"
-    in_10k = with_metric(staged, concept_map).where(lasts(YEAR_DAYS) & is_annual_report(F.col("form")))
+    years = with_metric(staged, concept_map).where(lasts(YEAR_DAYS))
+    in_10k = years.where(is_annual_report(F.col("form")))
     confirmed = in_10k.groupBy(*FACT).agg(F.date_add(F.min("filed_date"), 1).alias("annual_from"))
     exposed = versions.withColumn("scale_error_from", _exposed_on(settings.scale_log_tolerance))
     known = materialize(

@@ -105,7 +105,8 @@ def test_a_zero_counts_as_reported_commercial_paper(run):
         *annual_report(2021, short_term_borrowings=5, commercial_paper=5),
         *annual_report(2022, short_term_borrowings=0, commercial_paper=1),
     ]
-    assert [row[1] for row in tuples(run("commercial_paper_check", facts), "last_period", "pattern")] == [
+    found = tuples(run("commercial_paper_check", facts), "last_period", "pattern")
+    assert [pattern for _, pattern in found] == [
         "borrowings only",
         "commercial paper only",
         "both: paper within borrowings",
@@ -129,7 +130,8 @@ def test_a_change_of_score_has_its_reason(run):
 def test_tags_agree_within_the_tolerance_and_with_the_same_sign(run):
     first = {"revenue": 10_000, "sales": 5, "near": 9_999.5, "far": 10_002, "minus": -10_000}
     facts = [fact(value, concept=tag) for tag, value in first.items()]
-    facts += [fact(v, "2023-03-01", concept=t) for t, v in {"revenue": 1, "near": 2, "sales": 0}.items()]
+    second = {"revenue": 1, "near": 2, "sales": 0}
+    facts += [fact(value, "2023-03-01", concept=tag) for tag, value in second.items()]
     assert tuples(run("tag_pair_agreement", facts)) == [
         ("near", "revenue", False, 2, 1, 1),
         ("revenue", "sales", True, 1, 0, 1),
@@ -163,7 +165,8 @@ def test_no_strict_rule_reaches_into_the_past(run):
         fact(120, "2023-05-01"),
     ]
     feb, mar, apr, may = (date(2023, month, 2) for month in (2, 3, 4, 5))
-    columns = ("value", "version_number", "valid_from", "valid_to", "scale_error_from", "is_derived")
+    dates = ("valid_from", "valid_to", "scale_error_from")
+    columns = ("value", "version_number", *dates, "is_derived")
     assert tuples(run("strict_fundamentals", facts), *columns) == [
         (30, 2, mar, apr, None, True),
         (31, 1, apr, None, None, False),
