@@ -60,10 +60,15 @@ def pack_documents(
     """
     if capacity < 1 or group_size < 1:
         raise ValueError("capacity and group_size must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, definition.value, capacity, end_id)
+        # A worker keeps a broadcast between tasks, and with it all that its encoder remembers.
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = BatchEncoder(kept["definition"])
+        pieces = _pieces(batches, kept["encoder"], capacity, end_id)
         rows = _placed(_sequences(pieces, capacity, group_size))
         while chunk := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, _PIECE_TYPE))
@@ -116,11 +121,9 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[tuple[int, ...]]
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int
+    batches: Iterable[pa.RecordBatch], encoder: BatchEncoder, capacity: int, end_id: int
 ) -> Iterator[Piece]:
-    encoder = None
     for batch in small_batches(batches, _ENCODE_BYTES):
-        encoder = encoder or BatchEncoder(definition)
         names = zip(batch["doc_id"].to_pylist(), batch["row_id"].to_pylist())
         for name, text_ids in zip(names, encoder.encode(batch["text"])):
             ids = np.append(text_ids, np.array([end_id], "<u4"))

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
 from collections.abc import Iterator
@@ -12,14 +12,15 @@ from tokenizers import Tokenizer
 from factvintage.llm.batches import flat_bytes, text_slices
 
 _FRAGMENTS_PER_CALL = 512
+_MAX_REMEMBERED = 1_500_000
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, several times faster.
 
     A byte-level BPE never merges across certain places, such as a space after a printable ASCII
-    character. Texts are cut there, and the tokenizer sees each distinct fragment once. Other kinds
-    of tokenizer, and texts that spell out a special token, go through it whole.
+    character. Texts are cut there, and the tokenizer sees only fragments that are not among the
+    remembered ones. Other kinds of tokenizer, and texts with a special token, go through it whole.
     """
 
     def __init__(self, definition: str):
@@ -29,6 +30,8 @@ class BatchEncoder:
         spec = json.loads(definition)
         self._special = [token["content"] for token in spec["added_tokens"]]
         self._token_bytes = _token_bytes(spec)
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of an array without nulls."""
@@ -46,11 +49,13 @@ class BatchEncoder:
 
     def _encode_fragments(self, texts: pa.Array) -> Iterator[np.ndarray]:
         parts = [_fragments(texts[rows]) for rows in text_slices(texts)]
-        fragments = pa.chunked_array([part for part, _ in parts], pa.string()).dictionary_encode()
-        coded = fragments.combine_chunks()
-        known, done = self._ids_of(coded.dictionary), 0
+        # The dictionary lists fragments as they first appear, so it begins with the known ones.
+        coded = pa.concat_arrays([self._known, *(part for part, _ in parts)]).dictionary_encode()
+        done = len(self._known)
+        all_ids = pa.concat_arrays([self._known_ids, self._ids_of(coded.dictionary[done:])])
+        self._known, self._known_ids = coded.dictionary[:_MAX_REMEMBERED], all_ids[:_MAX_REMEMBERED]
         for part, firsts in parts:
-            ids = known.take(coded.indices[done : done + len(part)])
+            ids = all_ids.take(coded.indices[done : done + len(part)])
             flat, done = ids.values.to_numpy(), done + len(part)
             yield from (flat[start:end] for start, end in pairwise(ids.offsets.to_numpy()[firsts]))
 
@@ -58,7 +63,7 @@ class BatchEncoder:
         """Encode many fragments in a call, and tell their ids apart by the bytes they cover."""
         calls = (
             self._tokenizer.encode(
-                fragments[start : start + _FRAGMENTS_PER_CALL].to_pylist(),
+                _phrases(fragments[start : start + _FRAGMENTS_PER_CALL].to_pylist()),
                 is_pretokenized=True,
                 add_special_tokens=False,
             ).ids
@@ -70,6 +75,12 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+def _phrases(fragments: list[str]) -> list[str]:
+    """Join fragments where the pattern is sure to cut again: before a space and a letter."""
+    cuts = [n for n, text in enumerate(fragments) if not (text[0] == " " and text[1:2].isalpha())]
+    return ["".join(fragments[a:b]) for a, b in pairwise([0, *cuts, len(fragments)]) if a < b]
+
+
 def _token_bytes(spec: dict) -> np.ndarray | None:
     """The number of bytes behind each id, if the tokenizer is a plain byte-level BPE."""
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
