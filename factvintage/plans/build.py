@@ -127,11 +127,13 @@ class _Build:
 
     def __init__(self, inputs: TableSource, warehouse: Warehouse, options: BuildOptions):
         self.full_load, position = warehouse.full_load(inputs), warehouse.position()
-        raw = self.full_load.unionByName(warehouse.arrivals()) if any(position) else self.full_load
+        raw = self.full_load
+        if any(position):
+            raw = raw.unionByName(warehouse.arrivals(until=position))
         self.inputs = {"raw_facts": raw, **{name: inputs[name] for name in LIST_KEYS}}
         self.warehouse = warehouse
         self.settings = resolve_calendar(raw, options.settings, options.follow_data)
-        self.label = f"{options.label}-{sum(position)}"
+        self.label = position.marking(options.label)
         self.stop_on_failure = options.stop_on_failure
         self.tables: dict[str, Future[DataFrame | None]] = {}
         self.checks: dict[str, Future[TableCheck | None]] = {}

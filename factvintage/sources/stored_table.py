@@ -105,10 +105,12 @@ class StoredTable:
                 return self._open(commit)
         raise KeyError(f"The table at {self.location} holds no merge labelled {label}")
 
-    def appended(self, skip: int) -> list[DataFrame]:
-        """The appended batches after the first ``skip`` of them."""
+    def appended(self, start: int, stop: int) -> list[DataFrame]:
+        """A range of the appended batches, counted from 0."""
         appends = [commit for commit in self._since_load() if commit.kind == _APPEND]
-        return [self._open(commit) for commit in appends[skip:]]
+        if appends and start == 0 and stop >= len(appends):
+            return [self.read()]
+        return [self._open(commit) for commit in appends[start:stop]]
 
     def loaded(self, first: bool = False) -> DataFrame:
         """The rows of the last full load, or of the very first, without the batches since."""

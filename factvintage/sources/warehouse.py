@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,23 @@ COMPANY_COLUMNS = {
 }
 
 
+class Position(NamedTuple):
+    """A point in the raw history: how many batches of each kind had arrived."""
+
+    merged: int = 0
+    streamed: int = 0
+
+    def marking(self, label: str) -> str:
+        """A label for writes that include the history up to here."""
+        return f"{label}_at_{self.merged}_{self.streamed}"
+
+    @classmethod
+    def marked_by(cls, label: str) -> Self:
+        """The position in such a label; the start for any other."""
+        found = re.search(r"_at_(\d+)_(\d+)$", label)
+        return cls(*map(int, found.groups())) if found else cls()
+
+
 class Warehouse:
     """The stored tables under one root. ``warehouse[name]`` reads one.
 
@@ -155,16 +173,15 @@ class Warehouse:
         self.table("rejected_arrivals").append(rejected(batch), label)
         self.table("arrived_facts").append(batch, label)
 
-    def position(self) -> tuple[int, ...]:
-        """How many batches each kind of arrival has added to the raw history."""
-        return tuple(len(self.table(name).labels()) for name in ARRIVALS["raw_facts"])
+    def position(self) -> Position:
+        """The present end of the raw history."""
+        return Position(*(len(self.table(name).labels()) for name in ARRIVALS["raw_facts"]))
 
-    def arrivals(self, since: Sequence[int] | None = None) -> DataFrame:
-        """The raw facts that arrived after a position; by default all."""
-        tables = [self.table(name) for name in ARRIVALS["raw_facts"]]
-        if since is None:
-            return self._raw([table.read() for table in tables if table.exists()])
-        return self._raw([rows for table, n in zip(tables, since) for rows in table.appended(n)])
+    def arrivals(self, since: Position | None = None, until: Position | None = None) -> DataFrame:
+        """The raw facts that arrived between two positions; by default all."""
+        ranges = zip(ARRIVALS["raw_facts"], since or Position(), until or self.position())
+        batches = (self.table(name).appended(start, stop) for name, start, stop in ranges)
+        return self._raw([rows for of_one_kind in batches for rows in of_one_kind])
 
     def raw_buckets(self, buckets: Collection[int]) -> DataFrame:
         """At least the raw history of the registrants in some buckets."""
