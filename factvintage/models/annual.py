@@ -94,10 +94,14 @@ def year_spans(values: DataFrame) -> DataFrame:
 
 
 def monthly_years(years: DataFrame, settings: Settings) -> DataFrame:
-    """One wide row per company, month-end and fiscal year known by then."""
-    return each_month_end(years, settings.calendar_end).selectExpr(
+    """One wide row per company, month-end and fiscal year known by then.
+
+    Each partition is in order of month, so a reader of one stored month skips the others' pages.
+    """
+    months = each_month_end(years, settings.calendar_end).selectExpr(
         "cik", "ticker", "as_of_date", "fiscal_year_end", *METRICS, *_fallbacks()
     )
+    return months.sortWithinPartitions("as_of_date")
 
 
 def _fallbacks() -> dict[str, str]:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from factvintage.analyses.restatements import counts_by_metric
 from factvintage.functions.logic import first_label
 from factvintage.functions.numbers import BILLION
-from factvintage.models.screen import NO_SECTOR, SIGNALS
+from factvintage.models.screen import NO_SECTOR, SIGNALS, monthly_screen
 from factvintage.operators.selection import in_order
 from factvintage.plans.concurrency import run_together
-from factvintage.session import hadoop_path
+from factvintage.session import hadoop_path, materialize
+from factvintage.settings import Settings
 from factvintage.sources.commits import new_label
 from factvintage.sources.csv_files import csv_writer, read_csv
 from factvintage.sources.inputs import TableSource
@@ -73,19 +74,14 @@ def screen_latest(screen: DataFrame) -> DataFrame:
 
 
 def screen_history(screen: DataFrame) -> DataFrame:
-    """Every month of the screen, with the change of score and the reason for it."""
-    order = ["ticker", "as_of_date", "cik"]
-    timeline = Window.partitionBy("ticker").orderBy("as_of_date", "cik")
-    change = F.col("f_score") - F.lag("f_score").over(timeline)
-    is_new_year = F.col("fiscal_year_end") != F.lag("fiscal_year_end").over(timeline)
-    reason = first_label(
-        {"No change": F.coalesce(change, F.lit(0)) == 0, "New annual report": is_new_year},
-        "Revised data for same fiscal year",
-    )
-    rows = screen.select(
-        "cik", *_screen_columns(), change.alias("f_score_change"), reason.alias("change_reason")
-    )
-    return in_order(rows, *order).drop("cik")
+    """Every month, with the change of score and the reason for it. The screen is read twice."""
+    return _with_score_changes(screen.repartitionByRange("ticker"))
+
+
+def history_of_spans(named_spans: DataFrame, settings: Settings) -> DataFrame:
+    """The rows of ``screen_history``. The spans are put in order, so no month is shuffled."""
+    placed = materialize(named_spans).repartitionByRange("ticker")
+    return _with_score_changes(monthly_screen(placed, settings))
 
 
 def restatements_by_metric(versions: DataFrame) -> DataFrame:
@@ -162,6 +158,21 @@ def _swap_in(spark: SparkSession, draft: str, folder: str) -> None:
         raise OSError(f"Could not move the edition at {draft} to {folder}")
 
 
+def _with_score_changes(screen: DataFrame) -> DataFrame:
+    """Ranges of tickers serve both the window and the order, with one sort."""
+    timeline = Window.partitionBy("ticker").orderBy("as_of_date", "cik")
+    change = F.col("f_score") - F.lag("f_score").over(timeline)
+    is_new_year = F.col("fiscal_year_end") != F.lag("fiscal_year_end").over(timeline)
+    reason = first_label(
+        {"No change": F.coalesce(change, F.lit(0)) == 0, "New annual report": is_new_year},
+        "Revised data for same fiscal year",
+    )
+    rows = screen.select(
+        "cik", *_screen_columns(), change.alias("f_score_change"), reason.alias("change_reason")
+    )
+    return rows.orderBy("ticker", "as_of_date", "cik").drop("cik")
+
+
 def _screen_columns() -> list[Column | str]:
     available = F.col("f_score_signals_available")
     return [

@@ -115,7 +115,7 @@ def export_screen_history(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish every company's monthly scores, with the reason for each change, as CSV."""
-    rows = exports.screen_history(Lineage.read(spark, data_dir, settings).screening_monthly)
+    rows = exports.history_of_spans(Lineage.read(spark, data_dir, settings).named_spans, settings)
     exports.publish(rows, Warehouse(spark, output), "screen_history")
     return rows
 

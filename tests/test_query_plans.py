@@ -3,15 +3,17 @@
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
-from factvintage.analyses.queries import as_of_lookup
+from factvintage.analyses.queries import as_of_lookup, tag_pair_agreement
 from factvintage.models import lineage as lineage_module
 from factvintage.models.lineage import Lineage
-from factvintage.models.queries import trailing_year_versions
+from factvintage.models.queries import annual_fundamentals_monthly, trailing_year_versions
 from factvintage.operators import selection
 from factvintage.operators.intervals import split_at_changes
 from factvintage.plans.incremental import FactVersionsMerge
+from factvintage.plans.queries import export_screen_history
 from factvintage.sources.inputs import Inputs
 from tests.builders import fact, folder_of, frame, tuples
 from tests.comparison import assert_same_rows
@@ -111,3 +113,24 @@ def test_no_row_of_a_long_timeline_carries_all_its_cuts(spark, plan_of):
     pieces = split_at_changes(windows, ["key"])
     assert "collect_" not in plan_of(pieces)
     assert pieces.where("datediff(valid_to, valid_from) = 1").count() == 40_000
+
+
+def test_tag_pairs_are_rows_that_are_counted_before_their_shuffle(spark, awkward_dir, plan_of):
+    plan = plan_of(tag_pair_agreement(spark, awkward_dir))
+    assert "partial_count" in plan
+    for unscalable in ("collect_", "Cartesian", "NestedLoop"):
+        assert unscalable not in plan
+
+
+def test_the_history_export_is_in_order_though_no_month_is_shuffled(strained, awkward_dir, plan_of):
+    history = export_screen_history(strained, awkward_dir)
+    months, _, spans = plan_of(history).partition("Generate explode")
+    assert (months.count("Exchange"), spans.count("Exchange")) == (0, 1)
+    order = [(row.ticker, row.as_of_date) for row in history.collect()]
+    assert order and order == sorted(order)
+
+
+def test_the_files_of_the_monthly_years_are_in_order_of_month(spark, awkward_dir):
+    files = annual_fundamentals_monthly(spark, awkward_dir).inputFiles()
+    months = [pq.read_table(file)["as_of_date"].to_pylist() for file in files]
+    assert any(months) and months == list(map(sorted, months))
