@@ -5,9 +5,12 @@ substantial run from a line on is a window, and its line with the least hash is
 copy of a substantial run holds the same window, and so the same fingerprint. Fingerprints that
 occur twice are extended both ways to see which runs around them really repeat. Every occurrence
 is measured against the earliest one of each extension, so occurrences are never paired up.
+
+Only positions go through the join on fingerprints. The lines around a match are looked up
+afterwards, in one array of hashes per document.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.llm.tables import (
@@ -41,9 +44,8 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    fingerprints = stored(winnow(docs, min_lines, min_chars))
-    counts = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"))
-    matches = join_groups(fingerprints, stored(counts.where("n_rows > 1")), ["fingerprint"])
+    hashed = stored(hash_lines(docs))
+    matches = _matches(hashed, stored(winnow(hashed, min_lines, min_chars)), min_lines)
     runs = matches.select(*_KEY, F.inline(_extensions(min_lines, min_chars)))
     later = flag_later(runs, ["digest", "check"], [*_KEY, "first"]).where("is_later")
     deleted = later.select(*_KEY, F.explode(F.sequence("first", "last")).alias("number"))
@@ -58,38 +60,52 @@ def remove_repeated_lines(
     return rows.select(with_fields("row", results)).select("row.*")
 
 
-def winnow(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines that are the minimum of a window: their ``fingerprint`` and the lines ``around``.
+def hash_lines(docs: DataFrame) -> DataFrame:
+    """Each row's key and its ``lines`` that are not blank: their hashes, numbers and lengths."""
 
-    ``around`` has the line in its middle, and nulls beyond the ends of the document.
-    """
-    text = F.btrim("content", F.lit(_BLANKS))
-    lines = (
-        docs.select(*document_key(), F.split("text", "\n").alias("contents"))
-        .select(*_KEY, F.posexplode_outer("contents").alias("number", "content"))
-        .where(text != "")
-        .select(
-            *_KEY,
-            "number",
+    def described(text: Column, number: Column) -> Column:
+        return F.struct(
             F.xxhash64(text).alias("hash"),
+            number.alias("number"),
             F.hash(text).alias("check"),
             F.length(text).alias("chars"),
         )
-        .repartition(*_KEY)
-        .distinct()
-    )
-    document = Window.partitionBy(*_KEY).orderBy("number")
-    line = F.struct("hash", "number", "check", "chars")
-    steps = range(1 - min_lines, min_lines)
-    around = F.array(*(F.lead(line, step).over(document) for step in steps))
+
+    texts = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    lines = F.filter(F.transform(texts, described), lambda line: line["chars"] > 0)
+    return docs.select(*document_key(), lines.alias("lines"))
+
+
+def winnow(hashed: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each line that is the minimum of a window: its ``fingerprint`` and ``place`` in ``lines``."""
+    places = F.transform("lines", lambda _, place: place)
+    line = F.col("around")[min_lines - 1]
     minima = [_window_minimum(start, min_lines, min_chars) for start in range(min_lines)]
     return (
-        lines.withColumn("around", around)
-        .where(F.col("number").isin(*(minimum["number"] for minimum in minima)))
-        .select(*_KEY, F.col("hash").alias("fingerprint"), "around")
+        _surroundings(hashed, places, min_lines)
+        .where(line["number"].isin(*(minimum["number"] for minimum in minima)))
+        .select(*_KEY, "place", line["hash"].alias("fingerprint"))
     )
 
 
+def _matches(hashed: DataFrame, fingerprints: DataFrame, min_lines: int) -> DataFrame:
+    """The surroundings of every fingerprint that occurs more than once."""
+    counts = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"))
+    shared = join_groups(fingerprints, stored(counts.where("n_rows > 1")), ["fingerprint"])
+    places = shared.groupBy(*_KEY).agg(F.collect_set("place").alias("places"))
+    return _surroundings(hashed.dropDuplicates(_KEY).join(places, _KEY), F.col("places"), min_lines)
+
+
+def _surroundings(hashed: DataFrame, places: Column, min_lines: int) -> DataFrame:
+    """A row for each ``place``, with the lines ``around`` it; nulls beyond the document's ends."""
+
+    def at(place: Column) -> Column:
+        around = (F.get("lines", place + step) for step in range(1 - min_lines, min_lines))
+        return F.struct(place.alias("place"), F.array(*around).alias("around"))
+
+    return hashed.select(*_KEY, F.inline(F.transform(places, at)))
+
+
 def _run(start: int, length: int) -> list[Column]:
     return [F.col("around")[place] for place in range(start, start + length)]
 
@@ -108,7 +124,10 @@ def _window_minimum(start: int, min_lines: int, min_chars: int) -> Column:
 
 
 def _extensions(min_lines: int, min_chars: int) -> Column:
-    """The substantial runs through a fingerprint. Longer repeats are unions of such runs."""
+    """The substantial runs through a fingerprint that no two overlapping ones make up.
+
+    Every longer repeat is a union of such runs, the blank lines inside it included.
+    """
     middle = min_lines - 1
     runs = [
         _run(middle - above, length)
@@ -124,8 +143,14 @@ def _extensions(min_lines: int, min_chars: int) -> Column:
             run[-1]["number"].alias("last"),
         )
 
-    found = (F.when(_is_substantial(run, min_lines, min_chars), described(run)) for run in runs)
-    return F.array_compact(F.array(*found))
+    def is_needed(run: list[Column]) -> Column:
+        needed = _is_substantial(run, min_lines, min_chars)
+        if len(run) <= 2:
+            return needed
+        upper, lower = (_is_substantial(part, min_lines, min_chars) for part in (run[:-1], run[1:]))
+        return needed & ~(upper & lower)
+
+    return F.array_compact(F.array(*(F.when(is_needed(run), described(run)) for run in runs)))
 
 
 def _remaining_text() -> Column:

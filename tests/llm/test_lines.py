@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from factvintage.llm.lines import remove_repeated_lines, winnow
+from factvintage.llm.lines import hash_lines, remove_repeated_lines, winnow
 from tests.llm.corpus import ODD_TEXTS, counted, rank, table, words
 
 
@@ -43,9 +43,16 @@ def test_a_run_goes_even_if_its_lines_first_occur_apart(spark):
     assert (cut[2].n_lines, cut[2].removed_lines, cut[2].removed) == (6, [1, 2, 3, 4], "extra")
 
 
+def test_blank_lines_go_between_long_lines_only_if_those_repeat_together(spark):
+    a, b, c = (letter * 100 for letter in "abc")
+    texts = [f"{a}\n{b}\n{c}", f"x\n{a}\n\n{b}\n\n{c}\ny", f"v\n{c}\n\n{a}\nw"]
+    cut = remove_repeated_lines(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in cut] == [texts[0], "x\ny", "v\n\nw"]
+
+
 def test_winnowing_picks_a_line_of_every_window_and_about_half_of_all(spark):
     docs = table(spark, [(1, "\n".join(map(str, range(1000))))])
-    picked = sorted(row.around[2].number for row in winnow(docs, 3, 100).collect())
+    picked = sorted(row.place for row in winnow(hash_lines(docs), 3, 100).collect())
     assert max(b - a for a, b in zip([-1, *picked], [*picked, 1000])) <= 3
     assert 450 < len(picked) < 550
 
