@@ -13,7 +13,7 @@ work is then quadratic in the size of a label, though still in bounded tasks.
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, pairwise
+from itertools import count, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.llm.batches import is_run_start
-from factvintage.llm.components import stars, with_component_ids
+from factvintage.llm.components import smallest_reachable, with_component_ids
 from factvintage.llm.tables import join_groups, stored
 
 _VECTOR_KEY = ["digest", "check"]
 _BLOCK_SCHEMA = """
     space long, slice long, number long, low array<double>, high array<double>,
-    nodes array<long>, copies array<long>, units array<double>, points array<double>
+    nodes array<long>, copies array<long>, vectors {vector_type}
 """
 _AXES = 12
+_BLOCK_VALUES = 1 << 20
 _FITTED_COORDINATES = 1024
 _FAN_OUT_BITS = 4
 _LEAF_SIZE = 256
@@ -37,7 +38,7 @@ _ROUNDING_SLACK = 1e-7
 
 
 def embedding_components(
-    vectors: DataFrame, threshold: float = 0.93, block_size: int = 1024
+    vectors: DataFrame, threshold: float = 0.93, block_size: int = 10_000
 ) -> DataFrame:
     """Link the rows of a ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
@@ -47,20 +48,25 @@ def embedding_components(
     A row links with nothing if its label is null, or if its vector is null, zero, or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows are separate
     vectors, linked with each other. A row with a null id is linked like any other, but never kept.
+
+    A block has at most ``block_size`` vectors and about a million components. It is shuffled once
+    for each block near it, so larger blocks cost less; the result is the same.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must lie between -1 and 1")
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING_SLACK
-    rows = stored(_keyed(vectors))
-    copies = rows.where("is_usable").groupBy(*_VECTOR_KEY, "space", "vector")
+    keyed = _keyed(vectors)
+    rows = stored(keyed.select("vec_id", *_VECTOR_KEY))
+    copies = keyed.where("is_usable").groupBy(*_VECTOR_KEY, "space", "vector")
     distinct = stored(
         copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    blocks = _sorted_blocks(distinct, epsilon, block_size)
+    axes = _principal_axes(distinct)
+    blocks = _sorted_blocks(distinct, axes, epsilon, block_size)
     found = stored(
         _block_pairs(blocks, epsilon).mapInArrow(
-            partial(_join_blocks, threshold=threshold, epsilon=epsilon),
+            partial(_join_blocks, axes=axes, threshold=threshold, epsilon=epsilon),
             "node long, neighbours long, centre long",
         )
     )
@@ -68,7 +74,7 @@ def embedding_components(
     links = found.where("centre < node").select("node", "centre").toDF("high", "low")
     nodes = distinct.drop("space", "vector").join(degrees, "node", "left")
     components = with_component_ids(nodes, links)
-    labelled = join_groups(rows.drop("vector"), components, _VECTOR_KEY, "left")
+    labelled = join_groups(rows, components, _VECTOR_KEY, "left")
     component_id = F.coalesce("component_id", "vec_id")
     n_links = F.coalesce("neighbours", F.lit(0)) + F.coalesce(F.col("n_rows") - 1, F.lit(0))
     return labelled.select(
@@ -80,8 +86,12 @@ def embedding_components(
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
-    """Give copies one key, and comparable vectors one ``space``. Unusable rows get keys apart."""
-    vector = F.col("embedding").cast("array<double>")
+    """Give copies one key, and comparable vectors one ``space``. Unusable rows get keys apart.
+
+    Single precision is kept for storage and shuffles. Tasks widen it before they compute.
+    """
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     is_usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     rows = vectors.select(
@@ -95,21 +105,28 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.xxhash64(F.lit(name), *hashed) for name in _VECTOR_KEY})
 
 
-def _spaces(batch: pa.RecordBatch, key: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """The runs of rows with one key, and so one length, each with its unit vectors."""
-    for start, end in pairwise([*np.flatnonzero(is_run_start(key)).tolist(), len(batch)]):
-        rows = batch[start:end]
-        values = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-        # Scaling by a power of two is exact, and keeps the squares from overflowing.
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        yield rows, values / np.linalg.norm(values, axis=1, keepdims=True)
+def _units(values: pa.Array, n_vectors: int) -> np.ndarray:
+    """Vectors of one length that lie end to end, as rows of unit length in double precision."""
+    rows = values.to_numpy().astype(np.float64).reshape(n_vectors, -1)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing.
+    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _runs(*keys: np.ndarray) -> Iterator[slice]:
+    """The runs of rows that agree in all keys."""
+    return starmap(slice, pairwise([*np.flatnonzero(is_run_start(*keys)).tolist(), len(keys[0])]))
+
+
+def _to_width(units: np.ndarray, width: int) -> np.ndarray:
+    """Cut or pad vectors to one width. That never adds to a distance."""
+    return np.pad(units[:, :width], ((0, 0), (0, max(width - units.shape[1], 0))))
 
 
 def _leading_coordinates(vectors: pa.Array, width: int) -> np.ndarray:
-    """Unit vectors of any lengths, cut or padded to one width. That never adds to a distance."""
-    runs = _spaces(pa.record_batch({"vector": vectors}), vectors.value_lengths().to_numpy())
-    cut = (units[:, :width] for _, units in runs)
-    return np.vstack([np.pad(units, ((0, 0), (0, width - units.shape[1]))) for units in cut])
+    """The first coordinates of the unit vectors, whose lengths may differ."""
+    runs = (vectors[rows] for rows in _runs(vectors.value_lengths().to_numpy()))
+    return np.vstack([_to_width(_units(run.flatten(), len(run)), width) for run in runs])
 
 
 def _principal_axes(distinct: DataFrame) -> np.ndarray:
@@ -131,12 +148,13 @@ def _principal_axes(distinct: DataFrame) -> np.ndarray:
     return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :_AXES].copy()
 
 
-def _sorted_blocks(distinct: DataFrame, epsilon: float, block_size: int) -> DataFrame:
+def _sorted_blocks(
+    distinct: DataFrame, axes: np.ndarray, epsilon: float, block_size: int
+) -> DataFrame:
     """Sort into grid order, and cut into blocks of one space with their bounding boxes.
 
     Blocks are in that order by ``slice`` and ``number``. A crowded cell spans many blocks.
     """
-    axes = _principal_axes(distinct)
 
     def cells(vectors: pa.Array) -> pa.Array:
         grid = np.floor(_leading_coordinates(vectors, len(axes)) @ axes / epsilon).astype(np.int32)
@@ -145,9 +163,9 @@ def _sorted_blocks(distinct: DataFrame, epsilon: float, block_size: int) -> Data
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count()
         for batch in batches:
-            ordinal = np.arange(len(batch)) // block_size
-            runs = np.cumsum(is_run_start(batch["space"].to_numpy(), ordinal))
-            for rows, units in _spaces(batch, runs):
+            fitting = _BLOCK_VALUES // batch["vector"].value_lengths().to_numpy()
+            ordinal = np.arange(len(batch)) // fitting.clip(1, block_size)
+            for rows in map(batch.__getitem__, _runs(batch["space"].to_numpy(), ordinal)):
                 points = _leading_coordinates(rows["vector"], len(axes)) @ axes
                 block = {
                     "space": rows["space"][0].as_py(),
@@ -157,8 +175,7 @@ def _sorted_blocks(distinct: DataFrame, epsilon: float, block_size: int) -> Data
                     "high": points.max(axis=0),
                     "nodes": rows["node"].to_numpy(),
                     "copies": rows["n_rows"].to_numpy(),
-                    "units": units.reshape(-1),
-                    "points": points.reshape(-1),
+                    "vectors": rows["vector"].flatten().to_numpy(),
                 }
                 yield pa.RecordBatch.from_pylist([block])
 
@@ -167,7 +184,8 @@ def _sorted_blocks(distinct: DataFrame, epsilon: float, block_size: int) -> Data
     gridded = stored(distinct.select("space", cell, "node", "n_rows", "vector"))
     ordered = gridded.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = ordered.withColumn("slice", F.spark_partition_id())
-    return stored(sliced.mapInArrow(cut, _BLOCK_SCHEMA))
+    schema = _BLOCK_SCHEMA.format(vector_type=dict(distinct.dtypes)["vector"])
+    return stored(sliced.mapInArrow(cut, schema))
 
 
 def _block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
@@ -176,7 +194,7 @@ def _block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
     per_slice = (last_number or 0) + 1
     blocks = blocks.withColumn("address", F.col("slice") * per_slice + F.col("number"))
     pairs = near_intervals(blocks, ((last_slice or 0) + 1) * per_slice, epsilon)
-    content = F.struct("address", "nodes", "copies", "units", "points")
+    content = F.struct("address", "nodes", "copies", "vectors")
     for side in ("one", "other"):
         contents = blocks.select(F.col("address").alias(f"{side}_address"), content.alias(side))
         pairs = pairs.withColumnRenamed(side, f"{side}_address").join(contents, f"{side}_address")
@@ -217,44 +235,61 @@ def near_intervals(blocks: DataFrame, addresses: int, epsilon: float) -> DataFra
 
 
 def _join_blocks(
-    batches: Iterable[pa.RecordBatch], threshold: float, epsilon: float
+    batches: Iterable[pa.RecordBatch], axes: np.ndarray, threshold: float, epsilon: float
 ) -> Iterator[pa.RecordBatch]:
     """For the linked vectors of each pair of blocks: their neighbours' rows, and a star centre."""
     for batch in batches:
-        for pair in zip(batch["one"], batch["other"]):
-            one, other = map(_unpacked, pair)
-            found = [(np.empty(0, int), np.empty(0, int))]
-            for rows, columns in _near_leaves(one["points"], other["points"], epsilon):
-                hits = np.nonzero(one["units"][rows] @ other["units"][columns].T >= threshold)
-                found.append((hits[0] + rows.start, hits[1] + columns.start))
-            left, right = (np.concatenate(side) for side in zip(*found))
-            if pair[0]["address"] == pair[1]["address"]:
-                left, right = left[left < right], right[left < right]
-            ends = one["nodes"][left, 0], other["nodes"][right, 0]
-            nodes, index = np.unique(np.concatenate(ends), return_inverse=True)
-            opposite = np.concatenate([other["copies"][right, 0], one["copies"][left, 0]])
-            neighbours = np.bincount(index, opposite).astype(np.int64)
-            centres, (members, their_centres) = nodes.copy(), stars(*ends)
-            centres[np.searchsorted(nodes, members)] = their_centres
-            yield pa.record_batch({"node": nodes, "neighbours": neighbours, "centre": centres})
-
-
-def _unpacked(block: pa.StructScalar) -> dict[str, np.ndarray]:
-    """A block's arrays, with a row for each vector."""
-    names, size = ("nodes", "copies", "units", "points"), len(block["nodes"])
-    return {name: block[name].values.to_numpy().reshape(size, -1) for name in names}
+        for one, other in zip(batch["one"], batch["other"]):
+            blocks = [one] if one["address"] == other["address"] else [one, other]
+            nodes, copies, values = (
+                pa.concat_arrays([block[name].values for block in blocks])
+                for name in ("nodes", "copies", "vectors")
+            )
+            units, end = _units(values, len(nodes)), len(nodes)
+            intervals = slice(0, len(one["nodes"])), slice(end - len(other["nodes"]), end)
+            leaves = _near_leaves(_to_width(units, len(axes)) @ axes, *intervals, epsilon)
+            links = (_links(units, rows, columns, threshold) for rows, columns in leaves)
+            yield _summarized(links, nodes.to_numpy(), copies.to_numpy())
+
+
+def _links(
+    units: np.ndarray, rows: slice, columns: slice, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the similar vectors of two intervals, the smaller place on the left."""
+    left, right = np.nonzero(units[rows] @ units[columns].T >= threshold)
+    left, right = left + rows.start, right + columns.start
+    return left[left < right], right[left < right]
+
+
+def _summarized(
+    links: Iterable[tuple[np.ndarray, np.ndarray]], nodes: np.ndarray, copies: np.ndarray
+) -> pa.RecordBatch:
+    """Fold each leaf's links into counts and components at once, so that none pile up."""
+    neighbours, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in links:
+        np.add.at(neighbours, left, copies[right])
+        np.add.at(neighbours, right, copies[left])
+        if (apart := roots[left] != roots[right]).any():
+            roots = smallest_reachable(len(nodes), roots[left[apart]], roots[right[apart]])[roots]
+    smallest = nodes.copy()
+    np.minimum.at(smallest, roots, nodes)
+    summary = pa.record_batch({"node": nodes, "neighbours": neighbours, "centre": smallest[roots]})
+    return summary.filter(pa.array(neighbours > 0))
 
 
 def _near_leaves(
-    one: np.ndarray, other: np.ndarray, epsilon: float
+    points: np.ndarray, one: slice, other: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:
-    """Halve the longer of two intervals of points until both are short or provably far apart."""
-    pending = [(slice(0, len(one)), slice(0, len(other)))]
+    """Halve the longer of two intervals of points until both are short or provably far apart.
+
+    Where the first lies wholly behind the second, the pair is met the other way round.
+    """
+    pending = [(one, other)]
     while pending:
         rows, columns = pending.pop()
-        a, b = one[rows], other[columns]
+        a, b = points[rows], points[columns]
         gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
-        if np.linalg.norm(gaps.clip(min=0)) > epsilon:
+        if rows.start >= columns.stop or np.linalg.norm(gaps.clip(min=0)) > epsilon:
             continue
         if max(len(a), len(b)) <= _LEAF_SIZE:
             yield rows, columns

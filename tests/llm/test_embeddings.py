@@ -50,6 +50,15 @@ def test_the_recursion_inside_a_block_loses_no_link(spark):
     assert [row.n_links for row in found] == (close.sum(axis=1) - 1).tolist()
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(12)
+    on_the_edge = np.outer(rng.uniform(1, 9, 300), [0.93, math.sqrt(1 - 0.93**2)])
+    vectors = np.vstack([[1, 0], on_the_edge, -on_the_edge]).astype(np.float32).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate([*vectors, [math.inf, 1.0], [1.0, None]])]
+    found = embedding_components(table(spark, rows, SCHEMA.replace("double", "float")))
+    assert counted(found, *found.columns) == by_all_pairs(rows)
+
+
 def test_distant_blocks_are_never_paired(spark):
     along_a_line = spark.range(100).selectExpr(
         "0L AS space", "id AS address", "array(id + 0D) AS low", "array(id + 0.9D) AS high"
