@@ -17,13 +17,7 @@ from factvintage.models.fundamentals import (
     build_fundamentals,
     reported_fundamentals,
 )
-from factvintage.models.placement import (
-    hot_companies,
-    map_placed,
-    place,
-    settle_placed,
-    version_placed,
-)
+from factvintage.models.placement import map_placed, place, settle_placed, size_up, version_placed
 from factvintage.operators.skew import SkewSplit
 from factvintage.session import materialize
 from factvintage.settings import DEFAULTS, Settings
@@ -80,8 +74,9 @@ class Lineage:
         cls, raw: DataFrame, registrants: DataFrame, lists: TableSource, settings: Settings
     ) -> Lineage:
         """Start from raw facts whose registrants are already resolved and materialized."""
-        facts = staging.key_to_company(raw, registrants)
-        return cls(facts, hot_companies(registrants), lists, settings)
+        hot_ciks, lookup_bytes = size_up(registrants)
+        facts = staging.key_to_company(raw, registrants, lookup_bytes)
+        return cls(facts, hot_ciks, lists, settings)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Lineage:

@@ -11,14 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factvintage.models import mapping, versions
-from factvintage.operators.skew import SkewSplit, hot_keys
+from factvintage.models import mapping, staging, versions
+from factvintage.operators.skew import SkewSplit, measure_groups
 from factvintage.settings import Settings
 
 
-def hot_companies(registrants: DataFrame) -> list[str]:
-    """The ciks that have more rows for a single period end than one task should take."""
-    return hot_keys(registrants, F.col("cik"), weight="raw_rows", peak="peak_rows")
+def size_up(registrants: DataFrame) -> tuple[list[str], int]:
+    """The hot ciks, and the bytes of the lookup that keys facts to companies, from one job.
+
+    A cik is hot if it has more rows for a single period end than one task should take.
+    """
+    lookup = staging.rekeying_bytes(registrants)
+    hot, sums = measure_groups(registrants, F.col("cik"), "raw_rows", "peak_rows", lookup=lookup)
+    return hot, sums["lookup"]
 
 
 def place(facts: DataFrame, hot_ciks: Sequence[str]) -> SkewSplit:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factvintage.functions.identifiers import is_amendment, surrogate_key
 from factvintage.functions.periods import period_days
-from factvintage.operators.joins import lookup_join
+from factvintage.operators.joins import lookup_join, row_bytes
 from factvintage.operators.selection import keep_first
 from factvintage.sources.directory import predecessor_pairs
 from factvintage.sources.validation import REPORTED_VALUE, accepted
@@ -57,15 +57,22 @@ def resolve_registrants(counts: DataFrame, predecessors: DataFrame) -> DataFrame
     return flagged.withColumn("cik", F.coalesce(current, "filer_cik")).drop("is_former")
 
 
-def key_to_company(raw: DataFrame, registrants: DataFrame) -> DataFrame:
+def rekeying_bytes(registrants: DataFrame) -> Column:
+    """What each registrant adds to the lookup of ``key_to_company``; null if it is not in it."""
+    return F.when(_is_rekeyed(), row_bytes(registrants.select(*REGISTRANT, "cik")))
+
+
+def key_to_company(
+    raw: DataFrame, registrants: DataFrame, lookup_bytes: int | None = None
+) -> DataFrame:
     """The accepted raw facts under their company's ``cik``; ``filer_cik`` is the one that filed.
 
     Only the few registrants whose number changes are looked up, so the facts are not shuffled.
     """
-    rekeyed = registrants.where(F.col("cik") != F.col("filer_cik")).select(*REGISTRANT, "cik")
+    rekeyed = registrants.where(_is_rekeyed()).select(*REGISTRANT, "cik")
     facts = accepted(raw).withColumnRenamed("cik", "filer_cik")
     return (
-        lookup_join(facts, rekeyed, REGISTRANT, spread_by=("accession_number", "concept"))
+        lookup_join(facts, rekeyed, REGISTRANT, ("accession_number", "concept"), lookup_bytes)
         .withColumn("cik", F.coalesce("cik", "filer_cik"))
         .selectExpr(*KEYED_COLUMNS)
     )
@@ -107,3 +114,7 @@ def describe(keyed: DataFrame, *further: str) -> DataFrame:
         is_amendment(F.col("form")).alias("is_amendment"),
         *further,
     )
+
+
+def _is_rekeyed() -> Column:
+    return F.col("cik") != F.col("filer_cik")

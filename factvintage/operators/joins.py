@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -20,12 +20,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table against the broadcast limit. This runs a job."""
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much each of the rows adds to a broadcast."""
     varying = (StringType, ArrayType, MapType, StructType)
     texts = [rows[f.name].cast("string") for f in rows.schema if isinstance(f.dataType, varying)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
+
+
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Hold a table against the broadcast limit. Unless its ``size`` is known, this runs a job."""
+    if size is None:
+        size = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -34,14 +40,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Left-join a lookup table to rows, static or streaming, in which one key may dominate.
 
     A lookup that is too large to broadcast is replicated instead, and each key's rows are
-    salted with the hash of their ``spread_by`` columns.
+    salted with the hash of their ``spread_by`` columns. The lookup is measured here unless
+    ``lookup_bytes`` gives its size.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(keys), "left")
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_LOOKUP_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1))))

@@ -21,13 +21,19 @@ DEFAULT_HOT_ROWS = 250_000
 _GROUP_SALTS = 4096
 
 
-def hot_keys(
-    rows: DataFrame, key: Column, weight: str | None = None, peak: str | None = None
-) -> list:
+def hot_keys(rows: DataFrame, key: Column) -> list:
     """The values of ``key`` whose groups are hot. This runs a job.
 
     A group is hot if it outweighs an average shuffle partition and has more rows than
     ``spark.factvintage.hotGroupRows``. So there are fewer hot groups than shuffle partitions.
+    """
+    return measure_groups(rows, key)[0]
+
+
+def measure_groups(
+    rows: DataFrame, key: Column, weight: str | None = None, peak: str | None = None, **sums: Column
+) -> tuple[list, dict[str, int]]:
+    """The hot values of ``key`` and, from the same job, any ``sums`` over all the rows.
 
     Where each row summarizes several, ``weight`` names the column that counts them, and ``peak``
     the one that says how many of them, at most, have to meet in one task.
@@ -41,10 +47,15 @@ def hot_keys(
         F.grouping_id().alias("is_total"),
         size.alias("size"),
         (F.sum(peak) if peak else size).alias("peak"),
+        *(F.sum(term).alias(name) for name, term in sums.items()),
     )
-    large = sizes.where(F.col("peak") > floor).orderBy(F.desc("is_total"), F.desc("peak"))
-    largest = large.take(partitions + 1)
-    return [group["_key"] for group in largest[1:] if group.peak > largest[0].size / partitions]
+    large = sizes.where((F.col("is_total") == 1) | (F.col("peak") > floor))
+    largest = large.orderBy(F.desc("is_total"), F.desc("peak")).take(partitions + 1)
+    if not largest:
+        return [], dict.fromkeys(sums, 0)
+    total, *candidates = largest
+    hot = [group["_key"] for group in candidates if group.peak > total.size / partitions]
+    return hot, {name: total[name] or 0 for name in sums}
 
 
 @dataclass(frozen=True)
