@@ -5,7 +5,7 @@ and a unique id column. A damaged one may pile any number of rows on one fact, s
 that walk a fact's rows take the history split by group size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.logic import any_of, first_label
@@ -14,9 +14,12 @@ from factvintage.functions.validity import ends_after, is_empty_window
 from factvintage.operators.sequences import with_neighbours
 from factvintage.operators.skew import SkewSplit
 from factvintage.operators.versioning import version_history
+from factvintage.quality.rules import RowRule, Rule, TableRule
 
 FACT_KEY = ("fact_key",)
 
+_BREAKS = ("misnumbered", "empty_window", "broken_link")
+
 
 def facts_without_one_current(history: DataFrame) -> DataFrame:
     """The facts that have no current version or several, with their ``current_versions``."""
@@ -26,15 +29,34 @@ def facts_without_one_current(history: DataFrame) -> DataFrame:
 
 def timeline_breaks(history: SkewSplit, row_id: str) -> DataFrame:
     """The versions that are misnumbered, empty, or do not end where the next one begins."""
-    next_start = F.col("next_valid_from")
-    flags = {
-        "misnumbered": F.coalesce(F.col("version_number") != F.col("position"), F.lit(False)),
-        "empty_window": is_empty_window(),
-        "broken_link": next_start.isNotNull() & ~next_start.eqNullSafe(F.col("valid_to")),
-    }
-    expected = F.col("position").cast("int").alias("expected_version")
-    broken = _in_time_order(history, row_id).withColumns(flags).where(any_of(map(F.col, flags)))
-    return broken.select(row_id, *FACT_KEY, expected, next_start, *flags)
+    return _timeline(history, row_id).where(any_of(map(F.col, _BREAKS)))
+
+
+def timeline_rules(row_id: str, small_facts: bool) -> list[Rule]:
+    """The rules that a fact has ``one_current`` version, and that its windows are ``contiguous``.
+
+    Where every fact is known to have few versions, one shuffle serves both. Otherwise the facts
+    are measured first, and no large one is brought together in a task.
+    """
+
+    def measured_breaks(history: DataFrame) -> DataFrame:
+        return timeline_breaks(SkewSplit.measure(history, FACT_KEY), row_id)
+
+    def counted_timeline(history: DataFrame) -> DataFrame:
+        current = F.count_if("is_current").over(Window.partitionBy(*FACT_KEY))
+        timeline = _timeline(SkewSplit(history), row_id, "is_current")
+        return timeline.withColumn("current_versions", current)
+
+    if not small_facts:
+        return [
+            TableRule("one_current", facts_without_one_current),
+            TableRule("contiguous", measured_breaks),
+        ]
+    is_first = F.col("expected_version") == 1
+    return [
+        RowRule("one_current", is_first & (F.col("current_versions") != 1), view=counted_timeline),
+        RowRule("contiguous", any_of(map(F.col, _BREAKS)), view=counted_timeline),
+    ]
 
 
 def ambiguous_windows(history: SkewSplit, row_id: str) -> DataFrame:
@@ -84,6 +106,21 @@ def repair_history(
     return repaired, history.where(~is_usable)
 
 
+def _timeline(history: SkewSplit, row_id: str, *further: str) -> DataFrame:
+    """Each version's place in its fact's timeline, and a flag for each way to break that."""
+    next_start = F.col("next_valid_from")
+    return _in_time_order(history, row_id).select(
+        row_id,
+        *FACT_KEY,
+        F.col("position").cast("int").alias("expected_version"),
+        next_start,
+        F.coalesce(F.col("version_number") != F.col("position"), F.lit(False)).alias("misnumbered"),
+        is_empty_window().alias("empty_window"),
+        (next_start.isNotNull() & ~next_start.eqNullSafe(F.col("valid_to"))).alias("broken_link"),
+        *further,
+    )
+
+
 def _in_time_order(history: SkewSplit, row_id: str) -> DataFrame:
     order = [F.asc_nulls_last("valid_from"), row_id]
     return with_neighbours(history, FACT_KEY, order, "valid_from")

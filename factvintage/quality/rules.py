@@ -16,11 +16,15 @@ from factvintage.sources.inputs import TableSource
 
 @dataclass(frozen=True)
 class RowRule:
-    """A rule that a row breaks on its own. All row rules of a table share one scan."""
+    """A rule that a row breaks on its own, in the table or in a ``view`` derived from it.
+
+    All row rules with the same view share one pass over it.
+    """
 
     name: str
     broken: Column
     columns: tuple[str, ...] = ()
+    view: Callable[[DataFrame], DataFrame] | None = None
     parent: ClassVar[None] = None
 
 
@@ -97,9 +101,10 @@ def find_violations(rows: DataFrame, rules: Sequence[Rule], parents: TableSource
     found = F.to_json(F.struct("*")).alias("found")
     parts = []
     row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
-    if row_rules:
-        broken = F.array_compact(F.array(*(F.when(rule.broken, _tag(rule)) for rule in row_rules)))
-        offenders = rows.where(any_of(rule.broken for rule in row_rules))
+    for view in dict.fromkeys(rule.view for rule in row_rules):
+        sharing = [rule for rule in row_rules if rule.view is view]
+        broken = F.array_compact(F.array(*(F.when(rule.broken, _tag(rule)) for rule in sharing)))
+        offenders = (view(rows) if view else rows).where(any_of(rule.broken for rule in sharing))
         parts.append(offenders.select(F.inline(broken), found))
     for rule in rules:
         if isinstance(rule, TableRule):
