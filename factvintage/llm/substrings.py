@@ -123,7 +123,7 @@ def _find_stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[
 
 
 def _windows(placed: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """Break stretches up into their single windows."""
+    """Break stretches up into their single windows; equal ones that overlap stay together."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -132,7 +132,8 @@ def _windows(placed: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
             counts = end - start - window + 1
             start = start + text.bounds[asked.value_parent_indices().to_numpy()]
             starts = np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            yield text.stretches(starts, starts + window, np.repeat(anchors, counts))
+            windows = text.stretches(starts, starts + window, np.repeat(anchors, counts))
+            yield _chained(windows, starts, window)
 
     asked = stretches.groupBy(*_KEY).agg(
         F.collect_set(F.struct("start", "end", "anchor")).alias("stretches")
@@ -141,6 +142,20 @@ def _windows(placed: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(split, _STRETCH_SCHEMA)
 
 
+def _chained(windows: pa.RecordBatch, starts: np.ndarray, window: int) -> pa.RecordBatch:
+    """One row for each chain of equal windows that overlap, given their ``starts`` in the batch.
+
+    Such windows lie in one document and share their fate. A periodic run thus gives one row for
+    each word of its period, however long it is, and cannot flood the task that holds its digest.
+    """
+    order = np.lexsort((starts, windows["digest"].to_numpy()))
+    windows = windows.take(order)
+    is_first = is_run_start(windows["digest"].to_numpy(), windows["anchor"].to_numpy())
+    is_first[1:] |= np.diff(starts[order]) >= window
+    ends = windows["end"].filter(np.roll(is_first, -1))
+    return windows.filter(is_first).set_column(windows.schema.get_field_index("end"), "end", ends)
+
+
 def _cut(keep_layout: bool) -> Column:
     def cut_text(text: bytes, starts: Sequence[int] | None, ends: Sequence[int] | None) -> tuple:
         words = _WORD_WITH_SPACE.findall(text) if keep_layout else text.split()

@@ -66,6 +66,13 @@ def test_removal_matches_a_comparison_of_all_windows(spark, window):
     assert found == Counter(by_every_window(rows, window))
 
 
+def test_periodic_runs_go_whole_and_the_words_between_them_stay(spark):
+    texts = ["a a a b c b c", "x a a a a a y a a a z", "a a a a", "a a a a q b c b c b c b r c b c"]
+    cut = remove_repeated_passages(table(spark, list(enumerate(texts))), 3).orderBy("doc_id")
+    spans = [row.removed_spans for row in cut.collect()]
+    assert spans == [[], [(1, 6), (7, 10)], [(0, 4)], [(0, 4), (5, 12), (13, 16)]]
+
+
 def test_layout_spans_and_other_columns_survive(spark):
     docs = table(spark, [(1, " a b\tc\n"), (2, "x\n\na b c y\nz")])
     first, second = remove_repeated_passages(docs, 3).orderBy("doc_id").collect()
