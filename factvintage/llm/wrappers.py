@@ -23,7 +23,7 @@ from factvintage.llm import dom
 from factvintage.llm.batches import text_slices
 from factvintage.llm.tables import join_groups, let, stored
 from factvintage.llm.urls import host_and_path
-from factvintage.operators.joins import lookup_join
+from factvintage.operators.joins import fits_broadcast, lookup_join
 
 _SLOT_TYPE = pa.struct(
     {
@@ -35,12 +35,14 @@ _SLOT_TYPE = pa.struct(
         "heading": "int32",
         "chars": "int64",
         "link_chars": "int64",
+        "is_new": "bool",
     }
 )
 _BLOCK_TYPE = pa.struct({"slot": "int64", "digest": "int64", "chars": "int32", "is_new": "bool"})
 _ALIGNED_TYPE = pa.struct(
     {
         "edition": "int64",
+        "layout": "int64",
         "slots": pa.list_(_SLOT_TYPE),
         "blocks": pa.list_(_BLOCK_TYPE),
         "texts": pa.list_(pa.string()),
@@ -49,7 +51,6 @@ _ALIGNED_TYPE = pa.struct(
 _CONTAINERS = frozenset("article body center div form html main td".split())
 _HEADLINE_LEVELS = {"h1": 1, "h2": 2}
 
-_MIN_SLOT_SHARE = 0.01
 _MIN_VARYING_SHARE = 0.2
 _MAX_LINK_SHARE = 0.6
 _FIXED_TEXT_SHARE = 0.8
@@ -68,6 +69,7 @@ class Slot(NamedTuple):
     heading: int | None = None
     chars: int = 0
     link_chars: int = 0
+    is_new: bool = True
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -78,14 +80,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     article does not become template by being repeated.
     """
     aligned = align_pages(pages)
-    wrapped = lookup_join(aligned, stored(induce_wrappers(aligned)), ["host"], ["page_id", "url"])
+    slots = judge_slots(aligned)
+    wrappers = stored(induce_wrappers(aligned, slots))
+    if fits_broadcast(wrappers):
+        wrapped = aligned.join(F.broadcast(wrappers), "layout")
+    else:
+        wrapped = join_groups(aligned, wrappers, ["layout"])
     return wrapped.select("page_id", "url", _content().alias("text"))
 
 
 def align_pages(pages: DataFrame) -> DataFrame:
     """Parse each page, and align it with the page of its host that has the least hash.
 
-    Returns its ``slots``, its ``blocks`` and their ``texts``. Copies share an ``edition``.
+    Returns its ``slots``, its ``blocks`` and their ``texts``. Copies share an ``edition``, and
+    pages of a host with the same slots outside their furniture share a ``layout``.
     """
     html = F.coalesce("html", F.lit("")).alias("html")
     pages = pages.select("page_id", "url", host_and_path("url")[0], html)
@@ -98,80 +106,120 @@ def align_pages(pages: DataFrame) -> DataFrame:
     return stored(seeded.mapInArrow(_align, schema))
 
 
-def induce_wrappers(aligned: DataFrame) -> DataFrame:
-    """For each ``host``: its nested content ``regions``, ``template`` slots and ``fixed`` texts.
+def judge_slots(aligned: DataFrame) -> DataFrame:
+    """A row for every ``slot``: whether it ``is_template``, and its ``fixed`` texts.
 
-    Only slots on a hundredth of the pages count, so a wrapper's size does not grow with its host.
+    A slot is judged on the distinct pages that have it, however many others its host has.
+    ``fixed`` lists the texts that nearly all of those pages have among the slot's varying ones.
     """
-    slots = _slot_statistics(aligned)
+    page = F.min(F.struct("slots", "blocks")).alias("page")
+    editions = stored(aligned.groupBy("host", "edition").agg(page).select("host", "page.*"))
+    blocks = editions.select(F.inline("blocks")).where("is_new")
+    values = stored(blocks.groupBy("slot", "digest", "chars").agg(F.count("*").alias("seen")))
+    slots = stored(_slot_statistics(editions, values))
+
+    frequent = values.where(F.col("seen") >= _CONVINCING_PAGES).withColumnRenamed("chars", "length")
+    sizes = slots.select("slot", "pages", "chars", F.col("values").alias("n_rows"))
+    is_minor = 2 * F.sum(F.col("length") * F.col("seen")) < F.max("chars")
+    fixed = (
+        join_groups(frequent, sizes, ["slot"])
+        .where(F.col("seen") >= _FIXED_TEXT_SHARE * F.col("pages"))
+        .groupBy("slot")
+        .agg(F.when(is_minor, F.collect_list("digest")).alias("fixed"))
+    )
+
     recurs = F.col("unique_chars") < _MIN_VARYING_SHARE * F.col("distinct_chars")
-    host = Window.partitionBy("host")
     # Inside a declared article, recurrence more likely means that two pages share a text.
-    article_chars = F.sum(F.when(F.col("in_article") & ~F.col("is_furniture"), F.col("chars")))
     is_notice = (F.col("pages") >= _CONVINCING_PAGES) & F.col("heading").isNull()
-    is_notice &= 2 * F.col("chars") < article_chars.over(host)
+    is_notice &= 2 * F.col("chars") < F.col("article_chars")
     is_links = F.col("link_chars") > _MAX_LINK_SHARE * F.col("chars")
     is_links &= ~F.col("heading").eqNullSafe(1)
     is_template = (recurs | is_links) & (~F.col("in_article") | is_notice)
-    slots = slots.withColumn("is_template", is_template)
-
-    content = slots.where("NOT is_template AND NOT is_furniture")
-    containers = content.select("*", F.posexplode("regions").alias("depth", "region"))
-    weight, heading = F.sum("unique_chars"), F.min("heading")
-    is_main = weight > _REGION_SHARE * F.max(weight).over(host)
-    is_main &= heading.eqNullSafe(F.min(heading).over(host))
-    main = containers.groupBy("host", "depth", "region").agg(is_main.alias("is_main"))
-    innermost_first = F.sort_array(F.collect_list(F.struct("depth", "region")), asc=False)
-    regions = main.where("is_main").groupBy("host").agg(innermost_first["region"].alias("regions"))
-    constants = slots.groupBy("host").agg(
-        F.collect_list(F.when(F.col("is_template"), F.col("slot"))).alias("template"),
-        F.flatten(F.collect_list("fixed")).alias("fixed"),
-    )
-    return constants.join(regions, "host", "left")
+    return stored(slots.withColumn("is_template", is_template).join(fixed, "slot", "left"))
 
 
-def _slot_statistics(aligned: DataFrame) -> DataFrame:
-    """Count each slot's text over the distinct pages of its host.
+def induce_wrappers(aligned: DataFrame, slots: DataFrame) -> DataFrame:
+    """For each ``layout``: its host's main ``regions``, its ``template`` slots and ``fixed`` texts.
 
-    ``fixed`` lists texts that nearly all pages have among the varying ones of a slot.
+    A wrapper lists only the slots of its own layout, so its size does not grow with its host.
     """
-    page = F.min(F.struct("slots", "blocks")).alias("page")
-    editions = stored(aligned.groupBy("host", "edition").agg(page).select("host", "page.*"))
-    hosts = stored(editions.groupBy("host").agg(F.count("*").alias("n_rows")))
-    blocks = editions.select(F.inline("blocks")).where("is_new")
-    values = stored(blocks.groupBy("slot", "digest", "chars").agg(F.count("*").alias("seen")))
+    candidates = F.array_distinct(F.filter("slots", lambda s: ~s.is_furniture)["slot"])
+    layouts = stored(
+        aligned.groupBy("host", "layout").agg(
+            F.count("*").alias("layout_pages"), F.first(candidates).alias("slots")
+        )
+    )
+    used = layouts.select("host", "layout", "layout_pages", F.explode_outer("slots").alias("slot"))
+    verdicts = slots.select("slot", "is_template", "fixed", F.col("pages").alias("n_rows"))
+    constants = stored(
+        join_groups(used, verdicts, ["slot"], "left")
+        .groupBy("host", "layout", "layout_pages")
+        .agg(
+            F.collect_list(F.when(F.col("is_template"), F.col("slot"))).alias("template"),
+            F.flatten(F.collect_list("fixed")).alias("fixed"),
+        )
+    )
+    return join_groups(constants, _main_regions(slots, layouts), ["host"]).select(
+        "layout", "regions", "template", "fixed", F.col("layout_pages").alias("n_rows")
+    )
+
+
+def _slot_statistics(editions: DataFrame, values: DataFrame) -> DataFrame:
+    """Count each slot's text, and as ``article_chars`` that of the articles on its pages."""
     variety = values.groupBy("slot").agg(
         F.count("*").alias("values"),
         F.sum("chars").alias("distinct_chars"),
         F.sum(F.when(F.col("seen") == 1, F.col("chars")).otherwise(0)).alias("unique_chars"),
     )
+    article = F.filter("slots", lambda s: s.in_article & ~s.is_furniture)
+    article_chars = F.aggregate(article, F.lit(0).cast("long"), lambda total, s: total + s.chars)
     slots = (
-        editions.select("host", F.inline("slots"))
-        .groupBy("host", "slot", "regions", "in_article", "heading")
+        editions.withColumn("article_chars", article_chars)
+        .select("host", "article_chars", F.inline("slots"))
+        .groupBy("host", "slot")
         .agg(
-            F.count("*").alias("pages"),
+            F.count_if("is_new").alias("pages"),
+            F.sum(F.when(F.col("is_new"), F.col("article_chars"))).alias("article_chars"),
             F.bool_and("is_furniture").alias("is_furniture"),
+            *(F.max(name).alias(name) for name in ("regions", "in_article", "heading")),
             *(F.sum(name).alias(name) for name in ("chars", "link_chars")),
         )
     )
-    common = stored(
-        join_groups(stored(slots.join(variety, "slot")), hosts, ["host"])
-        .where(F.col("pages") >= _MIN_SLOT_SHARE * F.col("n_rows"))
-        .withColumns({"host_pages": F.col("n_rows"), "n_rows": F.col("values")})
+    return slots.join(variety, "slot")
+
+
+def _main_regions(slots: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each host's ``regions`` with most of its varying text and its usual headline, inside out."""
+
+    def if_usual(level: int) -> Column:
+        headed = F.sum(F.when(F.col("heading") == level, F.col("pages")))
+        return F.when(2 * headed > F.max("pages"), level)
+
+    content = slots.where("NOT is_template AND NOT is_furniture")
+    usual = F.least(*map(if_usual, _HEADLINE_LEVELS.values())).alias("usual")
+    containers = stored(
+        content.select("*", F.posexplode("regions").alias("depth", "region"))
+        .groupBy("host", "depth", "region")
+        .agg(F.sum("unique_chars").alias("weight"), F.min("heading").alias("heading"), usual)
     )
-    frequent = values.where(F.col("seen") >= _CONVINCING_PAGES).withColumnRenamed("chars", "length")
-    is_minor = 2 * F.sum(F.col("length") * F.col("seen")) < F.max("chars")
-    fixed = (
-        join_groups(frequent, common.select("slot", "n_rows", "host_pages", "chars"), ["slot"])
-        .where(F.col("seen") >= _FIXED_TEXT_SHARE * F.col("host_pages"))
-        .groupBy("slot")
-        .agg(F.when(is_minor, F.collect_list("digest")).alias("fixed"))
+    n_rows, level = F.count("*").alias("n_rows"), F.min_by("usual", "depth").alias("level")
+    hosts = stored(containers.groupBy("host").agg(n_rows, level, F.max("weight").alias("most")))
+    nested = F.sort_array(F.collect_list(F.struct("depth", "region", "heading")), asc=False)
+    regions = (
+        join_groups(containers, hosts, ["host"])
+        .where(F.col("weight") > _REGION_SHARE * F.col("most"))
+        .where("level IS NULL OR heading <= level")
+        .groupBy("host")
+        .agg(nested.alias("regions"))
     )
-    return stored(common.join(fixed, "slot", "left"))
+    return stored(layouts.groupBy("host").agg(n_rows).join(regions, "host", "left"))
 
 
 def _content() -> Column:
-    """Apply a wrapper. A page with another layout takes the innermost region that it has."""
+    """Apply a wrapper. A page takes the innermost region that it has and that holds its headline.
+
+    So an unusual headline widens the region of its own page, and not that of the others.
+    """
 
     def unlisted(listing: str, value: Column) -> Column:
         return ~F.coalesce(F.array_contains(listing, value), F.lit(False))
@@ -180,7 +228,9 @@ def _content() -> Column:
         def inside(main: Column) -> Column:
             return F.filter(varying, lambda s: main.isNull() | F.array_contains(s.regions, main))
 
-        innermost = F.get(F.array_intersect("regions", F.flatten(varying["regions"])), 0)
+        level = F.array_min(varying["heading"])
+        headed = F.filter("regions", lambda r: level.isNull() | (r.heading <= level))["region"]
+        innermost = F.get(F.array_intersect(headed, F.flatten(varying["regions"])), 0)
         return let(innermost, inside)["slot"]
 
     def text_of(content: Column) -> Column:
@@ -217,7 +267,7 @@ def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _align_page(host: str, html: str, seed: dom.Node) -> tuple:
     """A matched node takes its partner's slot. Any other gets one from its label and parent."""
     root, texts = dom.parse(html)
-    slots, blocks, content, digests = [], [None] * len(texts), [], set()
+    slots, blocks, content, digests, filled = [], [None] * len(texts), [], set(), set()
 
     def visit(node: dom.Node, name: object, mapping: dict, parent: Slot) -> None:
         slot_id = _digest(f"{parent.slot} {name}")
@@ -231,9 +281,11 @@ def _align_page(host: str, html: str, seed: dom.Node) -> tuple:
             _HEADLINE_LEVELS.get(node.tag),
             sum(len(texts[number]) for number in node.blocks),
             node.link_chars,
+            slot_id not in filled,
         )
         if node.blocks:
             slots.append(slot)
+            filled.add(slot_id)
             content.extend(() if slot.is_furniture else node.blocks)
         for number in node.blocks:
             digest = _digest(texts[number]) ^ slot_id
@@ -243,7 +295,9 @@ def _align_page(host: str, html: str, seed: dom.Node) -> tuple:
             visit(child, *mapping.get(place, ((child.tag, child.names), {})), slot)
 
     visit(root, host, dom.match(root, seed)[1], Slot(0))
-    return _digest("\n".join(texts[number] for number in sorted(content))), slots, blocks, texts
+    edition = _digest("\n".join(texts[number] for number in sorted(content)))
+    layout = _digest(f"{host} {sorted({slot.slot for slot in slots if not slot.is_furniture})}")
+    return edition, layout, slots, blocks, texts
 
 
 def _digest(text: str) -> int:

@@ -32,6 +32,14 @@ def bare_page(rng, title, paragraphs):
         <div>Made in {rng.random()} seconds</div><div>All rights reserved</div>"""
 
 
+def section_page(rng, title, paragraphs):
+    """A page that shares no slot with the other layouts."""
+    links = "".join(f'<dd><a href="/{word}">{word}</a></dd>' for word in words(rng, 2))
+    return f"""<body><center><h3>Garden corner</h3><dl>{links}</dl><h1>{title}</h1>
+        <blockquote><p>{"<p>".join(paragraphs)}<p>Happy digging</blockquote>
+        <address>Write to the gardener</address></center>"""
+
+
 def site(rng, layout, count):
     for number in range(count):
         title, *paragraphs = (" ".join(words(rng, 30)) for _ in range(rng.randint(2, 12)))
@@ -68,6 +76,30 @@ def test_exactly_the_article_is_extracted(request, session, sites):
     assert [(url, text[:60], text[-90:]) for _, url, text in wrong] == []
 
 
+def wrong_texts(spark, pages):
+    rows = [(number, "http://large.test/", html) for number, (html, _) in enumerate(pages)]
+    found = extract_main_text(table(spark, rows, SCHEMA)).collect()
+    assert sorted(row.page_id for row in found) == list(range(len(pages)))
+    return [row.text for row in found if row.text != pages[row.page_id][1]]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_small_section_of_a_large_host_loses_its_template(request, session):
+    rng = random.Random(3)
+    pages = [*site(rng, bare_page, 1500), *site(rng, section_page, 6)]
+    assert wrong_texts(request.getfixturevalue(session), pages) == []
+
+
+def test_odd_pages_of_a_large_host_keep_their_text_and_leave_the_others_alone(spark):
+    rng = random.Random(4)
+    pages = [(html.replace("h1>", "h2>"), text) for html, text in site(rng, bare_page, 900)]
+    html, text = next(site(rng, bare_page, 1))
+    pages.append((html.replace("h1>", "h4>"), text))
+    story = " ".join(words(rng, 80))
+    pages += [(f"<article><h1>Take {n}</h1><p>{story}", f"Take {n} {story}") for n in range(6)]
+    assert wrong_texts(spark, pages) == []
+
+
 def test_matching_skips_an_optional_sibling():
     page, _ = dom.parse("<div>Sale</div><div>Menu</div><div><p>one<p>two</div><div>End</div>")
     seed, _ = dom.parse("<div>Menu</div><div><p>other</div><div class=x>End</div>")
