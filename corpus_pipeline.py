@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factvintage.llm import language, lines, mixing, packing, simhash
-from factvintage.llm.queries import SOURCE_WEIGHTS, is_held_out, read_table, tokenizer_file
+from factvintage.llm.queries import (
+    MIN_REPEATED_LINES,
+    SOURCE_WEIGHTS,
+    is_held_out,
+    read_table,
+    tokenizer_file,
+)
 from factvintage.llm.tables import stored
 
 
@@ -20,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before. Emptied copies fall to the next stage."""
-    trimmed = lines.remove_repeated_lines(docs, report=False)
+    """Delete the lines that occurred before. Emptied copies fall to the next stage."""
+    trimmed = lines.remove_repeated_lines(docs, MIN_REPEATED_LINES, report=False)
     return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 

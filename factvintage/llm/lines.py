@@ -35,7 +35,7 @@ def remove_repeated_lines(
     Before means in a document with a smaller id, or higher up in the same one. So the first
     occurrence of any line stays, and a short line goes only as part of a longer repeat. Lines are
     compared without the white space around them. Blank lines are passed over, and go only from
-    inside a deleted run.
+    inside a deleted run. With ``min_lines=1``, every later copy of a line goes, however short.
 
     Returns every row with its ``text`` cut down. With ``report``, it adds ``n_lines`` and
     ``removed_lines``, numbered from 0. A null text stays null and has no lines; a text may end up
@@ -100,19 +100,25 @@ def _surroundings(hashed: DataFrame, places: Column, min_lines: int) -> DataFram
     """A row for each ``place``, with the lines ``around`` it; nulls beyond the document's ends."""
 
     def at(place: Column) -> Column:
-        around = (F.get("lines", place + step) for step in range(1 - min_lines, min_lines))
+        steps = range(1 - min_lines, _longest_run(min_lines))
+        around = (F.get("lines", place + step) for step in steps)
         return F.struct(place.alias("place"), F.array(*around).alias("around"))
 
     return hashed.select(*_KEY, F.inline(F.transform(places, at)))
 
 
+def _longest_run(min_lines: int) -> int:
+    """It takes a run of two lines to tell whether the blank lines between them go."""
+    return max(min_lines, 2)
+
+
 def _run(start: int, length: int) -> list[Column]:
     return [F.col("around")[place] for place in range(start, start + length)]
 
 
 def _is_substantial(run: list[Column], min_lines: int, min_chars: int) -> Column:
     """Null if the run reaches beyond the document."""
-    return sum(line["chars"] for line in run) >= (0 if len(run) == min_lines else min_chars)
+    return sum(line["chars"] for line in run) >= (0 if len(run) >= min_lines else min_chars)
 
 
 def _window_minimum(start: int, min_lines: int, min_chars: int) -> Column:
@@ -131,8 +137,8 @@ def _extensions(min_lines: int, min_chars: int) -> Column:
     middle = min_lines - 1
     runs = [
         _run(middle - above, length)
-        for length in range(1, min_lines + 1)
-        for above in range(length)
+        for length in range(1, _longest_run(min_lines) + 1)
+        for above in range(min(length, min_lines))
     ]
 
     def described(run: list[Column]) -> Column:

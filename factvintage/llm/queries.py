@@ -12,6 +12,9 @@ from factvintage.llm.substrings import remove_repeated_passages
 # The weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Boilerplate mostly is one short line between lines that do not repeat.
+MIN_REPEATED_LINES = 1
+
 URL_RULES = (
     (urls.ALLOW, "org", "/"),
     (urls.BLOCK, "example.org", "/es/"),
@@ -54,9 +57,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before."""
+    """Each document without the lines that occurred before."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    cut = lines.remove_repeated_lines(docs)
+    cut = lines.remove_repeated_lines(docs, MIN_REPEATED_LINES)
     n_removed = F.array_size("removed_lines").cast("long").alias("n_removed")
     return cut.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 

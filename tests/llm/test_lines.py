@@ -3,7 +3,9 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from factvintage.llm.lines import hash_lines, remove_repeated_lines, winnow
+from factvintage.llm.queries import repeated_lines
 from tests.llm.corpus import ODD_TEXTS, counted, rank, table, words
 
 
@@ -23,7 +25,7 @@ def by_every_run(rows, min_lines, min_chars):
     return Counter((doc_id, results[doc_id, text]) for doc_id, text in rows)
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 100), (4, 10**6)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(3, 100), (4, 10**6), (1, 100)])
 def test_deletion_matches_a_comparison_of_all_runs(spark, min_lines, min_chars):
     rng = random.Random(min_lines)
     pool = ["", " \r", *(" ".join(words(rng, size)) for size in (1, 1, 1, 2, 3, 9, 12, 12, 30))]
@@ -50,6 +52,16 @@ def test_blank_lines_go_between_long_lines_only_if_those_repeat_together(spark):
     assert [row.text for row in cut] == [texts[0], "x\ny", "v\n\nw"]
 
 
+def test_the_query_and_the_pipeline_keep_only_the_first_copy_of_a_lone_short_line(spark, tmp_path):
+    texts = [f"Home\nstory {n}\nAll rights reserved.\nend {n}" for n in range(250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    wanted = [texts[0], *(f"story {n}\nend {n}" for n in range(1, 250))]
+    staged = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    for cut in (repeated_lines(spark, str(tmp_path)), staged):
+        assert [row.text for row in cut.orderBy("doc_id").collect()] == wanted
+
+
 def test_winnowing_picks_a_line_of_every_window_and_about_half_of_all(spark):
     docs = table(spark, [(1, "\n".join(map(str, range(1000))))])
     picked = sorted(row.place for row in winnow(hash_lines(docs), 3, 100).collect())
