@@ -8,6 +8,9 @@ import pytest
 
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
+from tests.builders import frame, tuples
+
+PAIRS = "key string, value int"
 
 
 @pytest.fixture
@@ -15,6 +18,16 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "table"), ["key"])
 
 
+@pytest.fixture
+def shuffled(capsys):
+    def columns_of_each_shuffle(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput.*?: (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return columns_of_each_shuffle
+
+
 def shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     return {file for top in folders.localDirsString() for file in Path(top).glob("*/shuffle_*")}
@@ -48,3 +61,14 @@ def test_writes_leave_the_session_settings_as_they_were(spark):
     session.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
     with releasing_shuffles(session):
         assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_the_actions_of_a_merge_take_no_second_shuffle(strained, tmp_path, shuffled):
+    table = StoredTable(strained, str(tmp_path / "table"), ["key"])
+    table.replace(frame(strained, PAIRS, [("a", 1), ("b", 2)]))
+    table.upsert(frame(strained, PAIRS, [("b", 3)]), "first")
+    merged = table.read_with_actions("first")
+    assert sum("value" in columns for columns in shuffled(merged)) == 1
+    assert tuples(merged) == [("a", 1, None), ("b", 3, "upserted")]
+    table.upsert(frame(strained, PAIRS, [("a", 4), ("b", 5)]), "second")
+    assert tuples(table.read_with_actions("first")) == [("a", 4, None), ("b", 5, "upserted")]
