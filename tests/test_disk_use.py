@@ -4,11 +4,14 @@ import re
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from factvintage.models.lineage import Lineage
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
-from tests.builders import frame, tuples
+from tests.builders import fact, frame, inputs_of, tuples
+from tests.comparison import assert_same_rows
 
 PAIRS = "key string, value int"
 
@@ -72,3 +75,11 @@ def test_the_actions_of_a_merge_take_no_second_shuffle(strained, tmp_path, shuff
     assert tuples(merged) == [("a", 1, None), ("b", 3, "upserted")]
     table.upsert(frame(strained, PAIRS, [("a", 4), ("b", 5)]), "second")
     assert tuples(table.read_with_actions("first")) == [("a", 4, None), ("b", 5, "upserted")]
+
+
+def test_reused_versions_are_kept_in_columns_and_without_their_ids(spark):
+    lineage = Lineage.of(inputs_of(spark, [fact(1, "2023-02-01"), fact(2, "2023-03-01")]))
+    kept = lineage.reusable_versions
+    columns = {name for file in kept.inputFiles() for name in pq.read_table(file).column_names}
+    assert "value" in columns and not columns & {"version_id", "fact_key"}
+    assert_same_rows(kept, lineage.fact_versions.select(*kept.columns))
