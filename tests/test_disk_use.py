@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from factvintage.models.lineage import Lineage
+from factvintage.operators.changes import Scope
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
 from tests.builders import fact, frame, inputs_of, tuples
@@ -83,3 +84,13 @@ def test_reused_versions_are_kept_in_columns_and_without_their_ids(spark):
     columns = {name for file in kept.inputFiles() for name in pq.read_table(file).column_names}
     assert "value" in columns and not columns & {"version_id", "fact_key"}
     assert_same_rows(kept, lineage.fact_versions.select(*kept.columns))
+
+
+def test_a_scope_is_selected_before_its_rows_meet_the_merges(spark, table, capsys):
+    table.replace(frame(spark, PAIRS, [("a", 1), ("b", 1), ("c", 2)]))
+    table.upsert(frame(spark, PAIRS, [("b", 2), ("d", 1)]), "batch")
+    scoped = table.read_scope(Scope.of(frame(spark, PAIRS, [("a", 1)]), ["value"]))
+    scoped.explain()
+    last_join, first_join = re.findall(r"Join \[.*", capsys.readouterr().out)
+    assert "_group" in first_join and "_group" not in last_join
+    assert tuples(scoped) == [("a", 1), ("d", 1)]
