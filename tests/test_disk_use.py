@@ -9,6 +9,7 @@ import pytest
 
 from factvintage.models.lineage import Lineage
 from factvintage.operators.changes import Scope
+from factvintage.quality.rules import repeated
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
 from tests.builders import fact, frame, inputs_of, tuples
@@ -94,3 +95,13 @@ def test_a_scope_is_selected_before_its_rows_meet_the_merges(spark, table, capsy
     last_join, first_join = re.findall(r"Join \[.*", capsys.readouterr().out)
     assert "_group" in first_join and "_group" not in last_join
     assert tuples(scoped) == [("a", 1), ("d", 1)]
+
+
+def test_unique_keys_are_not_shuffled_to_prove_it(spark, shuffled):
+    assert shuffled(repeated(spark.range(50).selectExpr("md5(string(id)) AS key"), ["key"])) == []
+
+
+def test_keys_that_only_share_a_hash_are_not_repeated(strained):
+    keys = frame(strained, "key array<int>", [([1, None],), ([None, 1],), ([2],), ([2],)])
+    assert keys.selectExpr("xxhash64(key)").distinct().count() == 2
+    assert tuples(repeated(keys, ["key"])) == [([2], 2)]
