@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from factvintage.models.lineage import Lineage
-from factvintage.operators.changes import Scope
+from factvintage.operators.changes import Scope, count_changes
 from factvintage.quality.rules import repeated
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
@@ -105,3 +105,12 @@ def test_keys_that_only_share_a_hash_are_not_repeated(strained):
     keys = frame(strained, "key array<int>", [([1, None],), ([None, 1],), ([2],), ([2],)])
     assert keys.selectExpr("xxhash64(key)").distinct().count() == 2
     assert tuples(repeated(keys, ["key"])) == [([2], 2)]
+
+
+def test_changes_are_counted_without_shuffling_whole_rows(spark, shuffled):
+    schema, nan = "key string, a double, b double", float("nan")
+    before = [("x", 1.0, None), ("x", 1.0, None), ("x", nan, 0.0), (None, None, None)]
+    after = [("x", None, 1.0), ("x", nan, -0.0), (None, None, None), ("y", 1.0, None)]
+    counts = count_changes(frame(spark, schema, before), frame(spark, schema, after), "key")
+    assert not set.union(*shuffled(counts)) & {"a", "b"}
+    assert tuples(counts) == [(None, 1, 1, 0), ("x", 3, 2, 2), ("y", 0, 1, 0)]
