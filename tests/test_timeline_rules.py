@@ -1,10 +1,18 @@
 import json
+import random
 from datetime import date
 
 import pytest
 
-from factvintage.quality.history import timeline_rules
+from factvintage.operators.skew import SkewSplit
+from factvintage.quality.history import (
+    ambiguous_windows,
+    possibly_ambiguous,
+    possibly_broken,
+    timeline_rules,
+)
 from factvintage.quality.rules import find_violations
+from tests.builders import frame, tuples
 
 SCHEMA = """
     row_id int, fact_key string, version_number int, valid_from date, valid_to date,
@@ -41,3 +49,39 @@ def test_each_fault_is_reported_once(strained, small_facts):
 def test_small_facts_are_shuffled_once_for_both_rules(spark, capsys):
     violations(spark, small_facts=True).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_sound_facts_are_cleared_without_their_ids(spark):
+    history = frame(spark, SCHEMA, VERSIONS)
+    assert tuples(possibly_broken(history), "row_id") == [(3,), (4,), (5,), (6,), (7,)]
+    assert possibly_ambiguous(history).isEmpty()
+
+
+def test_two_broken_facts_with_one_hash_do_not_pass_as_one_sound_fact(spark):
+    halves = [(1, [7, None], 1, JANUARY, MARCH, False), (2, [None, 7], 2, MARCH, None, True)]
+    history = frame(spark, SCHEMA.replace("string", "array<int>"), halves)
+    assert history.selectExpr("xxhash64(fact_key)").distinct().count() == 1
+    assert possibly_broken(history).count() == 2
+
+
+def test_clearing_facts_first_hides_no_fault(strained):
+    # Sound histories with damage that is made up for the test.
+    chance, days, rows = random.Random(7), (JANUARY, MARCH, MAY, None), []
+    for fact in range(400):
+        for sound in VERSIONS[:2] if fact % 2 else [(0, "", 1, MAY, None, True)]:
+            fields = zip((str(fact), *sound[2:]), (("0", None), (1, 2, None), days, days, (0, 1)))
+            key, number, start, end, current = (
+                chance.choice(others) if chance.random() < 0.15 else own for own, others in fields
+            )
+            rows.append((len(rows), key, number, start, end, bool(current)))
+    history = frame(strained, SCHEMA, rows)
+    plain, cleared = (
+        tuples(find_violations(history, timeline_rules("row_id", True, mostly_sound), {}))
+        for mostly_sound in (False, True)
+    )
+    assert plain and cleared == plain
+    plain, cleared = (
+        tuples(ambiguous_windows(SkewSplit(part), "row_id"))
+        for part in (history, possibly_ambiguous(history))
+    )
+    assert plain and cleared == plain
