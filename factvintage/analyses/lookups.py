@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factvintage.functions.identifiers import surrogate_key
@@ -14,7 +14,7 @@ from factvintage.models.derived import trusted
 from factvintage.models.mapping import FACT
 from factvintage.operators.as_of import as_of_join
 from factvintage.operators.intervals import each_day, latest_over_time, split_at_changes
-from factvintage.operators.joins import join_null_safe
+from factvintage.operators.skew import deal
 from factvintage.settings import Settings
 
 DEFAULT_AS_OF_DATE = date(2023, 3, 1)
@@ -40,24 +40,35 @@ def annual_figures_on(
     )
 
 
-def answer_requests(requests: DataFrame, fundamentals: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, fundamentals: DataFrame, work_rows: int = 0) -> DataFrame:
     """Answer each request with the version that was public on its own ``as_of_date``.
 
     A request without a ``period_end`` asks for the latest period known then. So every version
-    competes in two timelines: that of its own period, and that of the latest period.
+    competes in two timelines: that of its own period, and that of the latest period. Both lie in
+    its series, so it is shuffled once for the two, into tasks sized for ``work_rows``.
     """
-    question = ["ticker", "metric", "period_grain", "asked_period"]
+    series = ["ticker", "metric", "period_grain"]
+    question = [*series, "asked_period"]
+    answer = ["version_id", "period_end", "value", "published", "is_derived"]
     asked = requests.withColumnRenamed("period_end", "asked_period")
     candidates = (
         trusted(fundamentals)
-        .withColumn("asked_period", F.explode(F.array("period_end", F.lit(None))))
         .withColumn("published", F.col("valid_from"))
+        .select(*series, *answer, "valid_from", "valid_to", F.lit(False).alias("is_request"))
+    )
+    wanted = requests.select(*series, "period_end").distinct().withColumn("is_request", F.lit(True))
+    own, with_latest = F.array("period_end"), F.array("period_end", F.lit(None))
+    periods = F.when(F.col("is_request"), own).otherwise(with_latest)
+    relevant = (
+        deal(candidates.unionByName(wanted, allowMissingColumns=True), series, work_rows)
+        .withColumn("asked_period", F.explode(periods))
+        .withColumn("is_asked", F.bool_or("is_request").over(Window.partitionBy(*question)))
+        .where("is_asked AND NOT is_request")
+        .drop("is_asked", "is_request")
     )
-    relevant = join_null_safe(candidates, asked.select(*question).distinct(), question, "semi")
     timelines = latest_over_time(
-        relevant, question, "period_end", ties=[F.desc("published"), "version_id"]
+        relevant, question, "period_end", ties=[F.desc("published"), "version_id"], placed=True
     )
-    answer = ["version_id", "period_end", "value", "published", "is_derived"]
     answered = as_of_join(asked, timelines, question, "as_of_date", answer)
     return answered.select("request_id", *answer).withColumnRenamed("published", "valid_from")
 

@@ -55,7 +55,8 @@ def as_of_lookup(
 def bulk_as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a whole table of questions, each with what was public on its own date."""
     inputs = Inputs(spark, data_dir)
-    return lookups.answer_requests(inputs["lookup_requests"], Lineage.of(inputs).fundamentals)
+    requests, lineage = inputs["lookup_requests"], Lineage.of(inputs)
+    return lookups.answer_requests(requests, lineage.fundamentals, lineage.work_rows)
 
 
 def daily_known_values(

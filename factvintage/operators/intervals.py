@@ -78,14 +78,16 @@ def split_at_month_ends(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_over_time(
-    rows: DataFrame, keys: Sequence[str], latest: str, ties: Ordering
+    rows: DataFrame, keys: Sequence[str], latest: str, ties: Ordering, placed: bool = False
 ) -> DataFrame:
     """For each group and day, the valid row with the greatest date in column ``latest``.
 
     The result has disjoint windows per group. Copy ``valid_from`` to another column first if
-    ``ties`` or the caller need its original value.
+    ``ties`` or the caller need its original value. Rows that are ``placed`` by some of the keys
+    are not shuffled again.
     """
-    pieces = split_at_changes(_trim_outranked(rows.repartition(*keys), keys, latest), keys)
+    grouped = rows if placed else rows.repartition(*keys)
+    pieces = split_at_changes(_trim_outranked(grouped, keys, latest), keys)
     return keep_first(pieces, [*keys, "valid_from"], [F.desc(latest), *ties])
 
 

@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from factvintage.analyses.lookups import answer_requests
 from factvintage.models.lineage import Lineage
 from factvintage.operators.changes import Scope, count_changes
 from factvintage.quality.rules import repeated
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
-from tests.builders import fact, frame, inputs_of, tuples
+from tests.builders import day, fact, frame, inputs_of, tuples
 from tests.comparison import assert_same_rows
 
 PAIRS = "key string, value int"
@@ -114,3 +115,19 @@ def test_changes_are_counted_without_shuffling_whole_rows(spark, shuffled):
     counts = count_changes(frame(spark, schema, before), frame(spark, schema, after), "key")
     assert not set.union(*shuffled(counts)) & {"a", "b"}
     assert tuples(counts) == [(None, 1, 1, 0), ("x", 3, 2, 2), ("y", 0, 1, 0)]
+
+
+def test_a_version_is_shuffled_once_for_both_its_timelines(strained, shuffled):
+    schema = """
+        ticker string, metric string, period_grain string, period_end date, version_id string,
+        value double, valid_from date, valid_to date, is_derived boolean, is_scale_error boolean
+    """
+    series = ("ACME", None, "annual")
+    versions = [(*series, day(n), f"v{n}", 1.0, day(n + 5), None, False, False) for n in (0, 10)]
+    requests = [(n, *series, end, day(20)) for n, end in enumerate((day(0), None, day(1)))]
+    answers = answer_requests(
+        frame(strained, "lookup_requests", requests), frame(strained, schema, versions)
+    )
+    carriers = [names for names in shuffled(answers) if {"version_id", "valid_to"} <= names]
+    assert len(carriers) == 1 and "asked_period" not in carriers[0]
+    assert tuples(answers, "request_id", "version_id") == [(0, "v0"), (1, "v10"), (2, None)]
