@@ -1,20 +1,20 @@
 """Which tags measure the same thing, judged by filings that report both.
 
 A statement is what one filing says about one period in one unit; it has each tag of the taxonomy
-once at most. Its tags are never paired each with each. Agreeing values are found by a join on
-bands of magnitude, and co-occurrences are counted only for the pairs that will be reported.
+once at most. Its tags are never paired each with each. The few values with a close neighbour are
+joined on bands of magnitude, and co-occurrences are counted only for the pairs to be reported.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.analyses.tags import tag_metrics
 from factvintage.functions.numbers import differs
 from factvintage.operators.graphs import connected_components
 from factvintage.operators.joins import join_null_safe, lookup_join
-from factvintage.session import materialize
+from factvintage.session import materialize, set_aside
 
 _STATEMENT = ("cik", "accession_number", "unit", "period_start", "period_end")
 _PAIR = ["concept_a", "concept_b"]
@@ -22,8 +22,9 @@ _PAIR = ["concept_a", "concept_b"]
 
 def pair_agreement(staged: DataFrame, concept_map: DataFrame, tolerance: float) -> DataFrame:
     """How often two tags meet and agree, for the pairs that ever agree or share a metric."""
-    values = materialize(staged.where("value != 0").select(*_STATEMENT, "concept", "value"))
-    layouts = materialize(_layouts(values))
+    statements = set_aside(_statements(staged, tolerance))
+    layouts = materialize(_layouts(statements))
+    values = statements.select(*_STATEMENT, F.inline("close")).drop("magnitude")
     agreements = _agreeing(values, tolerance).groupBy(*_PAIR).agg(F.count("*").alias("agreements"))
     pairs = agreements.join(_mapped_pairs(concept_map), _PAIR, "full").fillna(
         {"agreements": 0, "same_metric": False}
@@ -69,11 +70,32 @@ def equivalent_tags(
     )
 
 
+def _statements(staged: DataFrame, tolerance: float) -> DataFrame:
+    """Each statement with its ``concepts``, and its values that are ``close`` to another one.
+
+    A value that agrees with any other is at least as close to its neighbour by magnitude.
+    """
+    entry = F.struct(F.ln(F.abs("value")).alias("magnitude"), "concept", "value")
+    by_statement = staged.where("value != 0").groupBy(*_STATEMENT)
+    listed = by_statement.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+    def is_close(own: Column, place: Column) -> Column:
+        below, above = (F.get("entries", place + step)["magnitude"] for step in (-1, 1))
+        return F.least(own["magnitude"] - below, above - own["magnitude"]) <= _band_width(tolerance)
+
+    concepts = F.sort_array("entries.concept").alias("concepts")
+    return listed.select(*_STATEMENT, concepts, F.filter("entries", is_close).alias("close"))
+
+
+def _band_width(tolerance: float) -> float:
+    """Twice the greatest distance between the logarithms of two values that agree."""
+    return max(-2 * math.log1p(-tolerance), 1e-9)
+
+
 def _agreeing(values: DataFrame, tolerance: float) -> DataFrame:
     """A row for each two tags whose values agree in a statement."""
     # Two values that agree fall into the same logarithmic band or into neighbouring ones.
-    band_width = max(-2 * math.log1p(-tolerance), 1e-9)
-    band = F.floor(F.ln(F.abs("value")) / band_width)
+    band = F.floor(F.ln(F.abs("value")) / _band_width(tolerance))
     first = values.withColumn("band", band).toDF(*_STATEMENT, "concept_a", "a", "band")
     second = values.withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
     second = second.toDF(*_STATEMENT, "concept_b", "b", "band")
@@ -81,14 +103,12 @@ def _agreeing(values: DataFrame, tolerance: float) -> DataFrame:
     return near.where("concept_a < concept_b").where(~differs(F.col("a"), F.col("b"), tolerance))
 
 
-def _layouts(values: DataFrame) -> DataFrame:
+def _layouts(statements: DataFrame) -> DataFrame:
     """Count each company's ``statements`` that have the same tags.
 
     Companies keep their layout from filing to filing, so this is far smaller than the facts.
     """
-    concepts = F.sort_array(F.collect_list("concept")).alias("concepts")
-    alike = values.groupBy(*_STATEMENT).agg(concepts).groupBy("cik", "concepts")
-    layouts = alike.agg(F.count("*").alias("statements"))
+    layouts = statements.groupBy("cik", "concepts").agg(F.count("*").alias("statements"))
     return layouts.withColumn("layout", F.monotonically_increasing_id())
 
 

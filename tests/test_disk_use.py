@@ -3,10 +3,12 @@
 import re
 import time
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from factvintage.analyses import equivalence
 from factvintage.analyses.lookups import answer_requests
 from factvintage.models.lineage import Lineage
 from factvintage.operators.changes import Scope, count_changes
@@ -131,3 +133,13 @@ def test_a_version_is_shuffled_once_for_both_its_timelines(strained, shuffled):
     carriers = [names for names in shuffled(answers) if {"version_id", "valid_to"} <= names]
     assert len(carriers) == 1 and "asked_period" not in carriers[0]
     assert tuples(answers, "request_id", "version_id") == [(0, "v0"), (1, "v10"), (2, None)]
+
+
+def test_only_values_with_a_close_neighbour_are_paired(spark):
+    amounts = {"a": 100, "b": -100.001, "c": 100.002, "d": 5, "e": 900, "f": 0}
+    inputs = inputs_of(spark, [fact(value, concept=tag) for tag, value in amounts.items()])
+    staged = Lineage.of(inputs).staged_facts
+    with patch.object(equivalence, "_agreeing", wraps=equivalence._agreeing) as pairing:
+        pairs = equivalence.pair_agreement(staged, inputs["concept_map"], 0.0001)
+    assert tuples(pairing.call_args.args[0], "concept") == [("a",), ("b",), ("c",)]
+    assert tuples(pairs) == [("a", "c", False, 1, 1, 1)]
