@@ -83,7 +83,10 @@ def draft_impact(lineage: Lineage, drafts: DataFrame) -> DataFrame:
         .distinct()
         .select(F.col("recipe").alias("metric"), "priority", "tag.*")
     )
-    versions = replace(lineage, lists={"concept_map": recipe_map}).fact_versions
+    # A fact is sorted once for each recipe that has its tag.
+    uses = recipe_map.groupBy("source_concept", "unit").count().agg(F.max("count")).first()[0]
+    lists, work_rows = {"concept_map": recipe_map}, lineage.work_rows * (uses or 1)
+    versions = replace(lineage, lists=lists, work_rows=work_rows).fact_versions
     counts = counts_by_metric(versions).select(F.col("metric").alias("recipe"), *figures)
     measured = materialize(recipes.join(counts, "recipe").select("draft", "metric", *figures))
     live = (

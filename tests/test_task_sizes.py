@@ -1,11 +1,14 @@
 """Tasks stay the same size as the input grows. All companies and figures are made up."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from factvintage.analyses import tags
 from factvintage.models.lineage import Lineage
 from factvintage.operators.skew import TASK_ROWS_SETTING
-from tests.builders import fact, inputs_of
+from tests.builders import fact, frame, inputs_of
 
 TASK_ROWS = 20
 FACTS = [fact(ticker=f"T{number}", cik=f"{number:010d}") for number in range(600)]
@@ -25,3 +28,16 @@ def partition_sizes(rows):
 def test_more_facts_make_more_tasks(small_tasks):
     sizes = partition_sizes(Lineage.of(inputs_of(small_tasks, FACTS)).fact_versions)
     assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
+
+
+def test_more_draft_maps_make_more_tasks(small_tasks):
+    drafts = [
+        (name, tag, "revenue", priority, "USD", "duration")
+        for name in ("one", "two")
+        for priority, tag in enumerate(("revenue", name))
+    ]
+    lineage = Lineage.of(inputs_of(small_tasks, FACTS[:300]))
+    with patch.object(tags, "counts_by_metric", wraps=tags.counts_by_metric) as counting:
+        tags.draft_impact(lineage, frame(small_tasks, "concept_map_drafts", drafts))
+    sizes = partition_sizes(counting.call_args.args[0])
+    assert sum(sizes) == 900 and sum(sizes) / len(sizes) < 1.5 * TASK_ROWS
