@@ -10,9 +10,9 @@ from factvintage.functions.validity import is_empty_window
 from factvintage.models.derived import as_fourth_quarters, flows, quarter_differences
 from factvintage.models.fundamentals import VERSION_COLUMNS
 from factvintage.models.mapping import FACT, with_metric
-from factvintage.models.versions import fact_history
+from factvintage.models.versions import VERSION_IDS, fact_history, with_version_ids
 from factvintage.operators.joins import join_null_safe
-from factvintage.session import materialize
+from factvintage.session import set_aside
 from factvintage.settings import Settings
 
 _COLUMNS = [*(name for name in VERSION_COLUMNS if name != "is_scale_error"), "scale_error_from"]
@@ -32,12 +32,14 @@ def strict_fundamentals(
     in_10k = years.where(is_annual_report(F.col("form")))
     confirmed = in_10k.groupBy(*FACT).agg(F.date_add(F.min("filed_date"), 1).alias("annual_from"))
     exposed = versions.withColumn("scale_error_from", _exposed_on(settings.scale_log_tolerance))
-    known = materialize(
+    dated = set_aside(
         join_null_safe(exposed, confirmed, FACT, "left")
         .withColumn("valid_from", F.greatest("valid_from", "annual_from"))
         .where(~is_empty_window())
         .select(*_COLUMNS)
+        .drop(*VERSION_IDS)
     )
+    known = with_version_ids(dated)
     quarters = known.where(F.col("period_grain") == "quarter")
     displaced = quarters.groupBy(*FACT).agg(F.min("valid_from").alias("reported_from"))
     derived = as_fourth_quarters(

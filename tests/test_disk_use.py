@@ -10,6 +10,7 @@ import pytest
 
 from factvintage.analyses import equivalence
 from factvintage.analyses.lookups import answer_requests
+from factvintage.models import strict
 from factvintage.models.lineage import Lineage
 from factvintage.operators.changes import Scope, count_changes
 from factvintage.quality.rules import repeated
@@ -143,3 +144,12 @@ def test_only_values_with_a_close_neighbour_are_paired(spark):
         pairs = equivalence.pair_agreement(staged, inputs["concept_map"], 0.0001)
     assert tuples(pairing.call_args.args[0], "concept") == [("a",), ("b",), ("c",)]
     assert tuples(pairs) == [("a", "c", False, 1, 1, 1)]
+
+
+def test_strict_versions_get_their_ids_after_the_shuffles(strained, shuffled):
+    lineage = Lineage.of(inputs_of(strained, [fact(1, "2023-02-01"), fact(2, "2023-03-01")]))
+    versions, staged = lineage.fact_versions, lineage.staged_facts
+    with patch.object(strict, "set_aside", wraps=strict.set_aside) as storing:
+        rows = strict.strict_fundamentals(versions, staged, lineage.concept_map, lineage.settings)
+    assert not set.union(*shuffled(storing.call_args.args[0])) & {"version_id", "fact_key"}
+    assert tuples(rows, "version_id", "fact_key") == tuples(versions, "version_id", "fact_key")
