@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factvintage.functions.logic import each_label
+from factvintage.operators.skew import SkewSplit, deal
 from factvintage.sources.directory import listed_ciks, predecessor_pairs
 from factvintage.sources.validation import REPORTED_VALUE, accepted
 
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:
-    """The values that one filing gives several times with different amounts."""
-    copies = accepted(raw).groupBy(*REPORTED_VALUE)
-    spread = copies.agg(
+    """The values that one filing gives several times with different amounts.
+
+    Few values have copies, so grouping them in the scan would hold a whole split in memory to save
+    next to nothing. Only the hot periods of a company are reduced there.
+    """
+    period = ("cik", "period_end")
+    sides = SkewSplit.measure(raw, period).apply(accepted)
+    placed = SkewSplit(deal(sides.ordinary, period, raw.count()), sides.hot)
+    figures = (
         F.count("*").alias("copies"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
+    spread = placed.apply(lambda rows: rows.groupBy(*REPORTED_VALUE).agg(*figures)).union()
     return spread.where(F.col("min_value") != F.col("max_value"))
 
 

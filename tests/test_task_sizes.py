@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factvintage.analyses import tags
 from factvintage.models.lineage import Lineage
 from factvintage.operators.skew import TASK_ROWS_SETTING
+from factvintage.quality.raw_facts import conflicting_copies
 from tests.builders import fact, frame, inputs_of
 
 TASK_ROWS = 20
@@ -41,3 +42,12 @@ def test_more_draft_maps_make_more_tasks(small_tasks):
         tags.draft_impact(lineage, frame(small_tasks, "concept_map_drafts", drafts))
     sizes = partition_sizes(counting.call_args.args[0])
     assert sum(sizes) == 900 and sum(sizes) / len(sizes) < 1.5 * TASK_ROWS
+
+
+def test_copies_are_compared_in_tasks_of_bounded_size(small_tasks, capsys):
+    copies = [*FACTS, *({**row, "value": 1.0} for row in FACTS)]
+    conflicts = conflicting_copies(frame(small_tasks, "raw_facts", copies))
+    conflicts.explain()
+    assert "Aggregate" not in capsys.readouterr().out.partition("Exchange")[2]
+    sizes = partition_sizes(conflicts)
+    assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
