@@ -9,6 +9,7 @@ from factvintage.functions.numbers import differs, is_scale_shift
 from factvintage.models.lineage import Lineage
 from factvintage.models.mapping import with_metric
 from factvintage.models.staging import key_to_ticker
+from factvintage.models.versions import with_version_ids
 from factvintage.operators.changes import Scope
 from factvintage.operators.joins import broadcast_if_small, join_null_safe
 from factvintage.operators.skew import hot_keys
@@ -66,13 +67,15 @@ def raise_alerts(
     """Append to ``restatement_alerts`` each newer report that contradicts a current version.
 
     The versions are fixed when the job starts. A batch reads the buckets that it touches,
-    where a stream-static join would shuffle them all every time.
+    where a stream-static join would shuffle them all every time. Their ids are computed again for
+    the alerts alone.
     """
     current = sink.warehouse.state_table("raise_alerts", "current", company="ticker")
     current.replace(
         versions.where("is_current").select(
             *LIVE_FACT,
-            "version_id",
+            "cik",
+            "version_number",
             "last_confirmed_date",
             F.col("value").alias("old_value"),
             F.col("concept").alias("old_concept"),
@@ -104,5 +107,6 @@ def _contradictions(reports: DataFrame, current: DataFrame, settings: Settings)
         join_null_safe(arrived, current, LIVE_FACT, "inner")
         .where(F.col("filed_date") > F.col("last_confirmed_date"))
         .where(differs(old, new, settings.tolerance))
+        .transform(with_version_ids)
         .select(*_ALERT, "ticker", "metric", "period_end", old, kind.alias("kind"))
     )

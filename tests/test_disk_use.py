@@ -16,7 +16,8 @@ from factvintage.operators.changes import Scope, count_changes
 from factvintage.quality.rules import repeated
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from factvintage.sources.stored_table import StoredTable
-from tests.builders import day, fact, frame, inputs_of, tuples
+from factvintage.streaming.queries import stream_restatement_alerts
+from tests.builders import day, fact, folder_of, frame, inputs_of, tuples
 from tests.comparison import assert_same_rows
 
 PAIRS = "key string, value int"
@@ -153,3 +154,12 @@ def test_strict_versions_get_their_ids_after_the_shuffles(strained, shuffled):
         rows = strict.strict_fundamentals(versions, staged, lineage.concept_map, lineage.settings)
     assert not set.union(*shuffled(storing.call_args.args[0])) & {"version_id", "fact_key"}
     assert tuples(rows, "version_id", "fact_key") == tuples(versions, "version_id", "fact_key")
+
+
+def test_alerts_name_their_version_though_the_state_holds_no_ids(spark, tmp_path, warehouse):
+    loaded = [fact(1, "2023-02-01"), fact(2, "2023-03-01")]
+    folder = folder_of(tmp_path, loaded, fact_feed=[fact(3, "2024-02-01")])
+    alerts = stream_restatement_alerts(spark, folder, warehouse.root)
+    current = Lineage.read(spark, folder).fact_versions.where("is_current")
+    assert tuples(alerts, "version_id") == tuples(current, "version_id")
+    assert "version_id" not in warehouse.state_table("raise_alerts", "current").read().columns
