@@ -11,6 +11,7 @@ from factvintage.models.lineage import Lineage
 from factvintage.models.screen import SCORE_COLUMNS
 from factvintage.operators.intervals import each_month_end
 from factvintage.quality.suite import run_tests
+from factvintage.session import set_aside
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs
 from factvintage.sources.warehouse import Warehouse
@@ -130,7 +131,8 @@ def annual_fundamentals_monthly(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Put each fiscal year, as known at each month-end, into one wide row."""
-    years = annual.monthly_years(Lineage.read(spark, data_dir, settings).year_spans, settings)
+    spans = set_aside(Lineage.read(spark, data_dir, settings).year_spans)
+    years = annual.monthly_years(spans, settings)
     return Warehouse(spark, output).table("annual_fundamentals_monthly").replace(years)
 
 

@@ -2,14 +2,16 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from factvintage.analyses import tags
 from factvintage.models.lineage import Lineage
+from factvintage.models.queries import annual_fundamentals_monthly
 from factvintage.operators.skew import TASK_ROWS_SETTING
 from factvintage.quality.raw_facts import conflicting_copies
-from tests.builders import fact, frame, inputs_of
+from tests.builders import fact, folder_of, frame, inputs_of
 
 TASK_ROWS = 20
 FACTS = [fact(ticker=f"T{number}", cik=f"{number:010d}") for number in range(600)]
@@ -51,3 +53,11 @@ def test_copies_are_compared_in_tasks_of_bounded_size(small_tasks, capsys):
     assert "Aggregate" not in capsys.readouterr().out.partition("Exchange")[2]
     sizes = partition_sizes(conflicts)
     assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
+
+
+def test_monthly_years_are_sorted_in_tasks_sized_by_their_months(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "600")
+    stored = annual_fundamentals_monthly(session, folder_of(tmp_path, FACTS))
+    sizes = [pq.read_table(file).num_rows for file in stored.inputFiles()]
+    assert sum(sizes) == 23 * len(FACTS) and max(sizes) < 2 * 600
