@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factvintage.analyses import tags
+from factvintage.models.annual import years_of_stored
 from factvintage.models.lineage import Lineage
 from factvintage.models.queries import annual_fundamentals_monthly
 from factvintage.operators.skew import TASK_ROWS_SETTING
@@ -61,3 +62,10 @@ def test_monthly_years_are_sorted_in_tasks_sized_by_their_months(spark, tmp_path
     stored = annual_fundamentals_monthly(session, folder_of(tmp_path, FACTS))
     sizes = [pq.read_table(file).num_rows for file in stored.inputFiles()]
     assert sum(sizes) == 23 * len(FACTS) and max(sizes) < 2 * 600
+
+
+def test_more_companies_make_more_tasks_for_their_years_and_scores(small_tasks):
+    lineage = Lineage.of(inputs_of(small_tasks, FACTS))
+    years = years_of_stored(lineage.reusable_versions, lineage.settings)
+    for sizes in map(partition_sizes, (years, lineage.screen_spans)):
+        assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
