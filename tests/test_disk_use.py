@@ -163,3 +163,29 @@ def test_alerts_name_their_version_though_the_state_holds_no_ids(spark, tmp_path
     current = Lineage.read(spark, folder).fact_versions.where("is_current")
     assert tuples(alerts, "version_id") == tuples(current, "version_id")
     assert "version_id" not in warehouse.state_table("raise_alerts", "current").read().columns
+
+
+def test_names_are_found_without_shuffling_the_facts(spark, shuffled):
+    names = Lineage.of(inputs_of(spark, [fact(), fact(concept="capex")])).names_used
+    assert not any("concept" in columns for columns in shuffled(names))
+    assert tuples(names, "entity_name") == [("Acme",)]
+
+
+def test_a_name_on_dropped_copies_alone_is_not_used(spark):
+    facts = [
+        fact(frame="CY2022"),
+        fact(entity_name="Dropped"),
+        fact(concept="capex", entity_name=None),
+        fact(filed_date="2023-05-01", entity_name="Later"),
+    ]
+    names = Lineage.of(inputs_of(spark, facts)).names_used
+    assert tuples(names, "entity_name") == [(None,), ("Acme",), ("Later",)]
+
+
+def test_a_table_is_put_into_buckets_only_for_a_read_that_skips_some(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["key"], "key")
+    rows = table.replace(spark.range(200).selectExpr("id AS key"))
+    assert table.read_scope(Scope.of(rows, ["key"])).count() == 200
+    assert not list(tmp_path.glob("*.compaction.*"))
+    assert tuples(table.read_scope(Scope.of(rows.where("key = 7"), ["key"]))) == [(7,)]
+    assert list(tmp_path.glob("*.compaction.*"))
