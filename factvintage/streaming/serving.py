@@ -16,6 +16,7 @@ from factvintage.models.mapping import flow_tags, with_metric
 from factvintage.operators.changes import Scope
 from factvintage.operators.joins import broadcast_if_small
 from factvintage.operators.selection import keep_first
+from factvintage.operators.skew import SkewSplit, deal, measure_groups
 from factvintage.sources.stored_table import StoredTable
 from factvintage.sources.validation import accepted
 from factvintage.streaming.sink import Sink
@@ -25,6 +26,7 @@ LIVE_FACT = ("ticker", "metric", "period_start", "period_end")
 REPORT = ("value", "concept", "accession_number", "filed_date")
 
 _FISCAL_YEAR = ["ticker", "metric", "period_start"]
+_PERIOD = ("ticker", "period_end")
 
 
 def mapped_reports(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
@@ -66,10 +68,14 @@ def serve_fourth_quarters(feed: DataFrame, concept_map: DataFrame, sink: Sink) -
 
 
 def _keep_latest(table: StoredTable, reports: DataFrame, label: str) -> None:
-    """Upsert the reports that outrank what is stored; an old filing that comes late does not."""
+    """Upsert the reports that outrank what is stored; an old filing that comes late does not.
+
+    Rows are looked up and dealt out by company and period end. A batch has far fewer of those than
+    facts, so they fit a broadcast for much longer. Only hot periods are ranked in the scan too.
+    """
     candidates = reports.withColumn("is_new", F.lit(True))
     if table.exists():
-        stored = table.read_scope(Scope.of(reports, LIVE_FACT))
+        stored = table.read_scope(Scope.of(reports, _PERIOD))
         candidates = candidates.unionByName(stored.withColumn("is_new", F.lit(False)))
     rank = [
         F.desc("filed_date"),
@@ -80,7 +86,12 @@ def _keep_latest(table: StoredTable, reports: DataFrame, label: str) -> None:
         "value",
         "is_new",
     ]
-    table.upsert(keep_first(candidates, LIVE_FACT, rank).where("is_new").drop("is_new"), label)
+    period = F.xxhash64(*_PERIOD)
+    hot, sums = measure_groups(candidates, period, candidates=F.lit(1))
+    split = SkewSplit.of(candidates, period, hot)
+    placed = SkewSplit(deal(split.ordinary, _PERIOD, sums["candidates"]), split.hot)
+    latest = placed.apply(lambda rows: keep_first(rows, LIVE_FACT, rank)).union()
+    table.upsert(latest.where("is_new").drop("is_new"), label)
 
 
 def _fourth_quarters(latest: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from factvintage.models.lineage import Lineage
 from factvintage.models.queries import annual_fundamentals_monthly
 from factvintage.operators.skew import TASK_ROWS_SETTING
 from factvintage.quality.raw_facts import conflicting_copies
-from tests.builders import fact, folder_of, frame, inputs_of
+from factvintage.streaming.queries import stream_current_values
+from tests.builders import fact, folder_of, frame, inputs_of, tuples
 
 TASK_ROWS = 20
 FACTS = [fact(ticker=f"T{number}", cik=f"{number:010d}") for number in range(600)]
@@ -69,3 +70,11 @@ def test_more_companies_make_more_tasks_for_their_years_and_scores(small_tasks):
     years = years_of_stored(lineage.reusable_versions, lineage.settings)
     for sizes in map(partition_sizes, (years, lineage.screen_spans)):
         assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
+
+
+def test_more_reports_make_more_tasks_for_the_current_values(small_tasks, tmp_path):
+    folder = folder_of(tmp_path, FACTS, fact_feed=[fact(7, "2023-06-01", ticker="T1")])
+    current = stream_current_values(small_tasks, folder, str(tmp_path / "warehouse"))
+    assert tuples(current.groupBy("value").count()) == [(7, 1), (100, len(FACTS) - 1)]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.load.*/*.parquet")]
+    assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
