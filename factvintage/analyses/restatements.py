@@ -20,13 +20,21 @@ SHARE_COUNT_METRIC = "diluted_shares"
 _SPLIT_TOLERANCE = 0.01
 
 
-def counts_by_metric(versions: DataFrame) -> DataFrame:
-    """Per metric, the number of facts and of each kind of version."""
+def counts_by_metric(versions: DataFrame, is_stored: bool = False) -> DataFrame:
+    """Per metric, the number of facts and of each kind of version.
+
+    Stored versions are cheap to read twice, so only those of restated facts are shuffled.
+    """
     restates, switches = F.col("is_restatement"), F.col("is_tag_switch")
     corrects = F.col("corrects_scale")
     follows_error = F.lag("is_scale_error", default=False).over(fact_history())
-    metrics = versions.withColumn("corrects_scale", follows_error).groupBy("metric")
-    return metrics.agg(
+    if is_stored:
+        is_alone = F.col("is_current") & ~restates
+        alone = versions.where(is_alone).withColumn("corrects_scale", F.lit(False))
+        marked = versions.where(~is_alone).withColumn("corrects_scale", follows_error).union(alone)
+    else:
+        marked = versions.withColumn("corrects_scale", follows_error)
+    return marked.groupBy("metric").agg(
         F.count_if(F.col("version_number") == 1).alias("facts"),
         F.count_if(F.col("version_number") == 2).alias("facts_restated"),
         F.count_if(restates).alias("restatements"),

@@ -19,6 +19,7 @@ from factvintage.models.fundamentals import (
 )
 from factvintage.models.placement import map_placed, place, settle_placed, size_up, version_placed
 from factvintage.models.versions import VERSION_IDS, with_version_ids
+from factvintage.operators.joins import lookup_join
 from factvintage.operators.skew import SkewSplit
 from factvintage.session import materialize, set_aside
 from factvintage.settings import DEFAULTS, Settings
@@ -40,6 +41,8 @@ class Lineage:
         hot_ciks: The companies that take the plans for hot groups.
         lists: Where to find ``concept_map`` and ``company_universe``.
         work_rows: About how many rows the models have to sort; 0 leaves the task size to Spark.
+        registrants: The cik under which each registrant's facts are kept.
+        reused: Another lineage, and per cik the ``first_changed`` period end that may differ.
     """
 
     facts: DataFrame
@@ -52,6 +55,8 @@ class Lineage:
     filed_before: date | None = None
     narrow_early: bool = True
     work_rows: int = 0
+    registrants: DataFrame | None = None
+    reused: tuple[Lineage, DataFrame] | None = None
 
     @classmethod
     def of(
@@ -80,7 +85,7 @@ class Lineage:
         """Start from raw facts whose registrants are already resolved and materialized."""
         hot_ciks, lookup_bytes = size_up(registrants)
         facts = staging.key_to_company(raw, registrants, lookup_bytes)
-        return cls(facts, hot_ciks, lists, settings)
+        return cls(facts, hot_ciks, lists, settings, registrants=registrants)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Lineage:
@@ -120,6 +125,28 @@ class Lineage:
         """The warehouse as it would be built from the staged facts filed before a day."""
         return replace(self, filed_before=day)
 
+    def reusing(self, other: Lineage, differences: DataFrame) -> Lineage:
+        """Take over the ``reusable_versions`` that are the same in another lineage. Runs a job.
+
+        A version depends only on the facts of its company and period end. ``differences`` has the
+        ``cik`` and ``period_end`` of every fact that the two lineages do not share, and a company
+        is versioned again from the earliest of them on. Tag maps and tolerances must be equal.
+        """
+        starts = differences.groupBy("cik").agg(F.min("period_end").alias("first_changed"))
+        return replace(self, reused=(other, materialize(starts)))
+
+    def following(self, earlier: Lineage, news: DataFrame) -> Lineage:
+        """Reuse a lineage that lacks only the raw facts ``news``.
+
+        Where these give a company another cik, all periods differ under the old and the new one.
+        """
+        keys = list(staging.REGISTRANT)
+        former = earlier.registrants.select(*keys, F.col("cik").alias("was"))
+        moves = self.registrants.join(former, keys).where("cik != was")
+        moved = moves.selectExpr("explode(array(cik, was))", f"DATE '{date.min}'")
+        arrived = staging.key_to_company(news, self.registrants).select("cik", "period_end")
+        return self.reusing(earlier, arrived.union(moved))
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -164,6 +191,11 @@ class Lineage:
     @cached_property
     def reusable_versions(self) -> DataFrame:
         """The main columns of the versions, computed now, for plans that read them repeatedly."""
+        if self.reused is not None:
+            other, starts = self.reused
+            fresh = replace(self, facts=_periods(self.facts, starts, changed=True), reused=None)
+            kept = _periods(other.reusable_versions, starts, changed=False)
+            return kept.unionByName(fresh.reusable_versions)
         versions = set_aside(self.fact_versions.selectExpr(*VERSION_COLUMNS).drop(*VERSION_IDS))
         return with_version_ids(versions).selectExpr(*VERSION_COLUMNS)
 
@@ -225,6 +257,13 @@ class Lineage:
         """The monthly screen."""
         return screen.monthly_screen(self.named_spans, self.settings)
 
+    @cached_property
+    def screen_of_reusable_versions(self) -> DataFrame:
+        """The monthly screen for jobs that need all versions anyway. No fact is mapped again."""
+        years = annual.years_of_stored(reported_fundamentals(self.reusable_versions), self.settings)
+        spans = screen.screen_spans(years, self.work_rows)
+        return screen.monthly_screen(screen.with_company(spans, self.dim_company), self.settings)
+
     @cached_property
     def _tag_map(self) -> DataFrame:
         tags = self.lists["concept_map"]
@@ -242,3 +281,11 @@ class Lineage:
             return placed
         was_known = F.col("filed_date") < self.filed_before
         return placed.apply(lambda rows: staging.drop_copies(rows).where(was_known))
+
+
+def _periods(rows: DataFrame, starts: DataFrame, changed: bool) -> DataFrame:
+    """The rows from their company's ``first_changed`` period end on, or else all the others."""
+    is_changed = F.coalesce(F.col("period_end") >= F.col("first_changed"), F.lit(False))
+    spread_by = [name for name in ("period_end", "accession_number") if name in rows.columns]
+    marked = lookup_join(rows, starts, ["cik"], spread_by)
+    return marked.where(is_changed if changed else ~is_changed).selectExpr(*rows.columns)

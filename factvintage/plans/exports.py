@@ -84,9 +84,9 @@ def history_of_spans(named_spans: DataFrame, settings: Settings) -> DataFrame:
     return _with_score_changes(monthly_screen(placed, settings))
 
 
-def restatements_by_metric(versions: DataFrame) -> DataFrame:
+def restatements_by_metric(versions: DataFrame, is_stored: bool = False) -> DataFrame:
     """Restatements per metric, with the artifacts set apart from the genuine revisions."""
-    rows = counts_by_metric(versions).select(
+    rows = counts_by_metric(versions, is_stored).select(
         "metric",
         "facts",
         "facts_restated",
@@ -102,7 +102,7 @@ def restatements_by_metric(versions: DataFrame) -> DataFrame:
 EXPORTS = {
     "screen_latest": (screen_latest, "screening_monthly"),
     "screen_history": (screen_history, "screening_monthly"),
-    "restatements_by_metric": (restatements_by_metric, "fact_versions"),
+    "restatements_by_metric": (partial(restatements_by_metric, is_stored=True), "fact_versions"),
 }
 
 

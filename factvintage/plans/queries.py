@@ -27,7 +27,7 @@ from factvintage.plans.incremental import (
     arrival_batches,
     update_warehouse,
 )
-from factvintage.session import materialize, set_aside
+from factvintage.session import set_aside
 from factvintage.settings import DEFAULTS, Settings
 from factvintage.sources.inputs import Inputs
 from factvintage.sources.warehouse import Warehouse
@@ -229,16 +229,21 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish the exports at their fixed paths, from the full load and then with the feed.
 
-    Without a ``calendar_end``, each edition runs to the day of its latest load.
+    Without a ``calendar_end``, each edition runs to the day of its latest load. All exports of an
+    edition share one version history, and the second keeps the periods that the feed leaves alone.
     """
     inputs, warehouse, report = Inputs(spark, data_dir), Warehouse(spark, output), []
     asked = replace(DEFAULTS, calendar_end=calendar_end or DEFAULTS.calendar_end)
-    loaded = inputs["raw_facts"]
-    for number, raw in enumerate((loaded, loaded.unionByName(inputs["fact_feed"])), 1):
+    loaded, feed, earlier = inputs["raw_facts"], inputs["fact_feed"], None
+    for number, raw in enumerate((loaded, loaded.unionByName(feed)), 1):
         settings = resolve_calendar(raw, asked, follow_data=calendar_end is None)
         lineage = Lineage.of(inputs.replacing(raw_facts=raw), settings)
-        screen = materialize(lineage.screening_monthly)
-        tables = {"screening_monthly": screen, "fact_versions": lineage.fact_versions}
+        earlier = lineage = lineage if earlier is None else lineage.following(earlier, feed)
+        first_filed = F.date_sub("valid_from", 1)
+        tables = {
+            "fact_versions": lineage.reusable_versions.withColumn("first_filed_date", first_filed),
+            "screening_monthly": set_aside(lineage.screen_of_reusable_versions),
+        }
         for name, edition in exports.publish_all(warehouse, tables=tables).items():
             report.append((number, name, settings.calendar_end, *edition[1:]))
     return spark.createDataFrame(report, _EDITION_SCHEMA)
