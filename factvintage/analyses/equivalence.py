@@ -19,6 +19,9 @@ from factvintage.session import materialize, set_aside
 _STATEMENT = ("cik", "accession_number", "unit", "period_start", "period_end")
 _PAIR = ["concept_a", "concept_b"]
 
+# Bands this many times wider than a value's reach put only one value in four into a second band.
+_BAND_REACHES = 8
+
 
 def pair_agreement(staged: DataFrame, concept_map: DataFrame, tolerance: float) -> DataFrame:
     """How often two tags meet and agree, for the pairs that ever agree or share a metric."""
@@ -81,23 +84,24 @@ def _statements(staged: DataFrame, tolerance: float) -> DataFrame:
 
     def is_close(own: Column, place: Column) -> Column:
         below, above = (F.get("entries", place + step)["magnitude"] for step in (-1, 1))
-        return F.least(own["magnitude"] - below, above - own["magnitude"]) <= _band_width(tolerance)
+        return F.least(own["magnitude"] - below, above - own["magnitude"]) <= _reach(tolerance)
 
     concepts = F.sort_array("entries.concept").alias("concepts")
     return listed.select(*_STATEMENT, concepts, F.filter("entries", is_close).alias("close"))
 
 
-def _band_width(tolerance: float) -> float:
+def _reach(tolerance: float) -> float:
     """Twice the greatest distance between the logarithms of two values that agree."""
     return max(-2 * math.log1p(-tolerance), 1e-9)
 
 
 def _agreeing(values: DataFrame, tolerance: float) -> DataFrame:
     """A row for each two tags whose values agree in a statement."""
-    # Two values that agree fall into the same logarithmic band or into neighbouring ones.
-    band = F.floor(F.ln(F.abs("value")) / _band_width(tolerance))
-    first = values.withColumn("band", band).toDF(*_STATEMENT, "concept_a", "a", "band")
-    second = values.withColumn("band", F.explode(F.array(band - 1, band, band + 1)))
+    # A value's partners lie in the logarithmic bands that are within its reach.
+    place = F.ln(F.abs("value")) / _reach(tolerance)
+    lowest, own, highest = (F.floor((place + step) / _BAND_REACHES) for step in (-1, 0, 1))
+    first = values.withColumn("band", own).toDF(*_STATEMENT, "concept_a", "a", "band")
+    second = values.withColumn("band", F.explode(F.sequence(lowest, highest)))
     second = second.toDF(*_STATEMENT, "concept_b", "b", "band")
     near = join_null_safe(first, second, [*_STATEMENT, "band"], "inner")
     return near.where("concept_a < concept_b").where(~differs(F.col("a"), F.col("b"), tolerance))

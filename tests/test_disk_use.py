@@ -189,3 +189,12 @@ def test_a_table_is_put_into_buckets_only_for_a_read_that_skips_some(spark, tmp_
     assert not list(tmp_path.glob("*.compaction.*"))
     assert tuples(table.read_scope(Scope.of(rows.where("key = 7"), ["key"]))) == [(7,)]
     assert list(tmp_path.glob("*.compaction.*"))
+
+
+def test_few_values_are_copied_to_a_second_band_and_all_partners_are_found(spark):
+    statement = [f"id AS {name}" for name in equivalence._STATEMENT]
+    sides = "stack(2, 'a', exp(id / 77), 'b', exp(id / 77) * if(id % 2 = 0, 1.00009, 0.99991))"
+    values = spark.range(1000).selectExpr(*statement, f"{sides} AS (concept, value)")
+    with patch.object(equivalence, "join_null_safe", wraps=equivalence.join_null_safe) as join:
+        assert equivalence._agreeing(values, 0.0001).count() == 1000
+    assert join.call_args.args[1].count() < 1.5 * 2000
