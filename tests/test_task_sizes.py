@@ -11,7 +11,10 @@ from factvintage.models.annual import years_of_stored
 from factvintage.models.lineage import Lineage
 from factvintage.models.queries import annual_fundamentals_monthly
 from factvintage.operators.skew import TASK_ROWS_SETTING
+from factvintage.quality import rules
 from factvintage.quality.raw_facts import conflicting_copies
+from factvintage.quality.suite import table_rules
+from factvintage.settings import DEFAULTS
 from factvintage.streaming.queries import stream_current_values
 from tests.builders import fact, folder_of, frame, inputs_of, tuples
 
@@ -78,3 +81,11 @@ def test_more_reports_make_more_tasks_for_the_current_values(small_tasks, tmp_pa
     assert tuples(current.groupBy("value").count()) == [(7, 1), (100, len(FACTS) - 1)]
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.load.*/*.parquet")]
     assert sum(sizes) == len(FACTS) and max(sizes) < 2 * TASK_ROWS
+
+
+def test_more_ids_make_more_tasks_for_their_uniqueness_test(small_tasks):
+    ids = small_tasks.range(600).selectExpr("md5(string(id % 599)) AS metric_fact_id")
+    (rule,) = (rule for rule in table_rules(DEFAULTS)["mapped_facts"] if rule.name == "unique")
+    with patch.object(rules, "suspect_rows", wraps=rules.suspect_rows) as search:
+        assert tuples(rule.find(ids), "count") == [(2,)]
+    assert search.call_args.args[2].rdd.getNumPartitions() >= 600 / TASK_ROWS
