@@ -93,7 +93,8 @@ def retroactive_knowledge_audit(
 ) -> DataFrame:
     """Compare an as-of read with a warehouse built from only the filings known on that day."""
     lineage = Lineage.read(spark, data_dir)
-    replayed = lineage.known_before(as_of_date).fundamentals
+    filed_later = lineage.facts.where(lineage.facts["filed_date"] >= as_of_date)
+    replayed = lineage.known_before(as_of_date).reusing(lineage, filed_later).fundamentals
     return lookups.retroactive_changes(lineage.fundamentals, replayed, as_of_date)
 
 

@@ -5,10 +5,11 @@ from unittest.mock import patch
 
 import pytest
 
+from factvintage.analyses.queries import retroactive_knowledge_audit
 from factvintage.models import lineage as lineage_module
 from factvintage.models.lineage import Lineage
 from factvintage.session import set_aside
-from tests.builders import annual_report, fact, frame, inputs_of, tuples
+from tests.builders import annual_report, fact, folder_of, frame, inputs_of, tuples
 from tests.comparison import assert_same_rows
 
 TWO_YEARS = [*annual_report(2020, revenue=1), *annual_report(2021, revenue=2)]
@@ -31,3 +32,10 @@ def test_new_facts_rebuild_only_their_periods_and_the_companies_they_move(spark,
     versions = later.reusable_versions
     assert computed() == [*[("ACME", date(2021, 12, 31))] * 2, ("MOVED", date(2022, 12, 31))]
     assert_same_rows(versions, rebuilt.reusable_versions)
+
+
+def test_an_audit_replays_only_the_periods_with_later_filings(spark, tmp_path, computed):
+    folder = folder_of(tmp_path, [*TWO_YEARS, *annual_report(2021, "2023-03-01", revenue=2000)])
+    findings = retroactive_knowledge_audit(spark, folder, date(2023, 3, 1))
+    assert computed() == [("ACME", date(2021, 12, 31))]
+    assert tuples(findings, "value", "finding") == [(2, "flagged_later")]
