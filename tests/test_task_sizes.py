@@ -11,7 +11,7 @@ from factvintage.models.annual import years_of_stored
 from factvintage.models.lineage import Lineage
 from factvintage.models.queries import annual_fundamentals_monthly
 from factvintage.operators.skew import TASK_ROWS_SETTING
-from factvintage.quality import rules
+from factvintage.quality import history, rules
 from factvintage.quality.raw_facts import conflicting_copies
 from factvintage.quality.suite import table_rules
 from factvintage.settings import DEFAULTS
@@ -89,3 +89,17 @@ def test_more_ids_make_more_tasks_for_their_uniqueness_test(small_tasks):
     with patch.object(rules, "suspect_rows", wraps=rules.suspect_rows) as search:
         assert tuples(rule.find(ids), "count") == [(2,)]
     assert search.call_args.args[2].rdd.getNumPartitions() >= 600 / TASK_ROWS
+
+
+@pytest.mark.parametrize("doubtful", [history.possibly_broken, history.possibly_ambiguous])
+def test_more_versions_make_more_tasks_for_their_timeline_tests(small_tasks, doubtful):
+    versions = small_tasks.range(600).selectExpr(
+        "string(id % 599) AS fact_key",
+        "1 AS version_number",
+        "true AS is_current",
+        "DATE '2020-01-01' AS valid_from",
+        "date(NULL) AS valid_to",
+    )
+    with patch.object(history, "suspect_rows", wraps=history.suspect_rows) as search:
+        assert tuples(doubtful(versions), "fact_key") == [("0",), ("0",)]
+    assert search.call_args.args[2].rdd.getNumPartitions() >= 600 / TASK_ROWS
