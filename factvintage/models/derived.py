@@ -17,6 +17,8 @@ from factvintage.models.versions import FIGURE
 from factvintage.operators.intervals import join_overlapping
 from factvintage.session import materialize
 
+_QUARTER_END = ("cik", "metric", "period_end")
+
 
 def trusted(versions: DataFrame) -> DataFrame:
     """The versions that calculations may use: all but the scale errors."""
@@ -45,7 +47,7 @@ def as_fourth_quarters(differences: DataFrame) -> DataFrame:
             "derivation": F.lit("q4"),
         }
     )
-    history = Window.partitionBy("cik", "metric", "period_end").orderBy("valid_from", "version_id")
+    history = Window.partitionBy(*_QUARTER_END).orderBy("valid_from", "version_id")
     return quarters.withColumn("version_number", F.row_number().over(history)).select(
         "version_id",
         surrogate_key(*FACT, "derivation").alias("fact_key"),
@@ -120,16 +122,21 @@ def ratios(fundamentals: DataFrame, numerator: str, denominator: str) -> DataFra
     )
 
 
-def quarter_differences(usable: DataFrame, is_long: Column, is_short: Column) -> DataFrame:
-    """Differences of two periods with one start that end a quarter apart."""
+def quarter_differences(
+    usable: DataFrame, is_long: Column, is_short: Column, source: str = "version_id"
+) -> DataFrame:
+    """Differences of two periods with one start that end a quarter apart.
+
+    Each names its two versions in ``long_<source>`` and ``short_<source>``.
+    """
     return join_overlapping(
         usable.where(is_long),
         usable.where(is_short),
         _same("cik", "metric", "period_start")
         & days_apart("right.period_end", "left.period_end", QUARTER_DAYS),
         [
-            F.col("left.version_id").alias("long_version_id"),
-            F.col("right.version_id").alias("short_version_id"),
+            F.col(f"left.{source}").alias(f"long_{source}"),
+            F.col(f"right.{source}").alias(f"short_{source}"),
             "left.ticker",
             "left.cik",
             "left.metric",
@@ -144,9 +151,22 @@ def quarter_differences(usable: DataFrame, is_long: Column, is_short: Column) ->
 def _unreported_quarters(
     versions: DataFrame, concept_map: DataFrame, is_long: Column, is_short: Column
 ) -> DataFrame:
-    """The differences of trusted versions, but for quarters that were ever reported directly."""
-    differences = quarter_differences(flows(trusted(versions), concept_map), is_long, is_short)
-    return differences.join(versions.where(F.col("period_grain") == "quarter"), list(FACT), "anti")
+    """The differences of trusted versions, but for quarters that were ever reported directly.
+
+    Version numbers stand in for the far larger ids until the last shuffle. That one leaves out the
+    period start, so that it also serves to number the quarters' versions.
+    """
+    usable = flows(trusted(versions), concept_map)
+    differences = quarter_differences(usable, is_long, is_short, "version_number")
+    placed = differences.repartition(*_QUARTER_END).alias("left")
+    reported = versions.where(F.col("period_grain") == "quarter").alias("right")
+    same_start = F.datediff("left.period_start", "right.period_start") == 0
+    quarters = placed.join(reported, _same(*_QUARTER_END) & same_start, "anti")
+    for side, end in (("long", "period_end"), ("short", "date_sub(period_start, 1)")):
+        keyed = quarters.withColumn("_key", surrogate_key("cik", "metric", "year_start", end))
+        version_id = surrogate_key("_key", f"{side}_version_number")
+        quarters = keyed.withColumn(f"{side}_version_id", version_id).drop("_key")
+    return quarters
 
 
 def _same(*columns: str) -> Column:

@@ -198,3 +198,14 @@ def test_few_values_are_copied_to_a_second_band_and_all_partners_are_found(spark
     with patch.object(equivalence, "join_null_safe", wraps=equivalence.join_null_safe) as join:
         assert equivalence._agreeing(values, 0.0001).count() == 1000
     assert join.call_args.args[1].count() < 1.5 * 2000
+
+
+def test_fourth_quarters_get_their_ids_after_the_last_shuffle(strained, shuffled):
+    facts = [fact(100), fact(70, "2022-11-01", period_end="2022-09-30", form="10-Q")]
+    lineage = Lineage.of(inputs_of(strained, facts))
+    quarters = lineage.q4_derived_versions
+    assert not any("version_id" in name for columns in shuffled(quarters) for name in columns)
+    ids = dict(tuples(lineage.reusable_versions, "value", "version_id"))
+    assert tuples(quarters, "value", "annual_version_id", "nine_month_version_id") == [
+        (30, ids[100], ids[70])
+    ]
