@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factvintage.functions.logic import first_label
 from factvintage.functions.periods import wall_time
-from factvintage.session import materialize
+from factvintage.session import materialize, set_aside
 from factvintage.sources.documents import (
     FILE_SUFFIX,
     document_facts,
@@ -35,7 +35,8 @@ def load_documents(
     documents: DataFrame, concept_map: DataFrame, warehouse: Warehouse, label: str | None = None
 ) -> LoadReport:
     """Replace the raw table with the documents' facts, and quarantine unreadable documents."""
-    parsed = materialize(mapped_lists(parse_documents(documents), concept_map))
+    # Of its three readers, only the last needs the entries.
+    parsed = set_aside(mapped_lists(parse_documents(documents), concept_map))
     files, readable = (
         parsed.where("opens_document").agg(F.count("*"), F.count_if("is_readable")).first()
     )

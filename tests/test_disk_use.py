@@ -15,9 +15,11 @@ from factvintage.models.lineage import Lineage
 from factvintage.operators.changes import Scope, count_changes
 from factvintage.quality.rules import repeated
 from factvintage.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
+from factvintage.sources import ingestion
+from factvintage.sources.documents import unreadable_documents
 from factvintage.sources.stored_table import StoredTable
 from factvintage.streaming.queries import stream_restatement_alerts
-from tests.builders import day, fact, folder_of, frame, inputs_of, tuples
+from tests.builders import CONCEPT_MAP, day, fact, folder_of, frame, inputs_of, tuples
 from tests.comparison import assert_same_rows
 
 PAIRS = "key string, value int"
@@ -209,3 +211,13 @@ def test_fourth_quarters_get_their_ids_after_the_last_shuffle(strained, shuffled
     assert tuples(quarters, "value", "annual_version_id", "nine_month_version_id") == [
         (30, ids[100], ids[70])
     ]
+
+
+def test_unreadable_documents_are_found_without_reading_any_entries(spark, warehouse, capsys):
+    # The failed download is made up for the test.
+    documents = frame(spark, "filer_documents", [("GOOD.json", "{}"), ("CUT.json", "{")])
+    with patch.object(ingestion, "unreadable_documents", wraps=unreadable_documents) as search:
+        ingestion.load_documents(documents, frame(spark, "concept_map", CONCEPT_MAP), warehouse)
+    unreadable_documents(search.call_args.args[0]).explain("formatted")
+    assert "entries" not in capsys.readouterr().out
+    assert tuples(warehouse["unreadable_documents"], "file_name") == [("CUT.json",)]
